@@ -1,0 +1,19 @@
+"""Jobs: each reads a workload folder of Parquet tables and returns one DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridweave.operators.allocate import surrogate
+from gridweave.plans import common as C
+from gridweave.sources.tables import Tables
+
+
+def polygon_weighted(spark: SparkSession, tables_dir: str, grid: str = C.DEFAULT_GRID, code: int = 201,
+                     weight: str = "pop2016") -> DataFrame:
+    """Residents surrogate: block-group population per county and cell, spread by area."""
+    t = Tables(spark, tables_dir)
+    g = C.load_grid(t, grid)
+    bg = C.projected_block_groups(t).withColumnRenamed("bg_fid", "feature_id")
+    return surrogate(bg, g, code, regions=C.regions(t, "USA"), weight=weight, mode="total")
