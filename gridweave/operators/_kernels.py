@@ -179,24 +179,36 @@ def tile_pieces(rings: list[np.ndarray], lattice: tuple[float, float, float, flo
         return
     cols = np.arange(c0, c1 + 1)
     centers_x = tx + (cols + 0.5) * tdx
-    # Even-odd state of each tile centre, one ray per tile row.
-    center_in = {}
-    for rr in range(r0, r1 + 1):
-        cy = ty + (rr + 0.5) * tdy
-        center_in[rr] = _ray_parity(rings, cy, centers_x)
+    center_in: dict[int, np.ndarray] = {}
+
+    def inside_center(rr: int, ci: int) -> bool:
+        # Even-odd state of a tile centre, one ray per tile row, computed on demand.
+        if rr not in center_in:
+            center_in[rr] = _ray_parity(rings, ty + (rr + 0.5) * tdy, centers_x)
+        return bool(center_in[rr][ci])
+
     for ci, c in enumerate(cols):
         xa, xb = tx + c * tdx, tx + (c + 1) * tdx
         strip = [s for s in (clip_rect(r, xa, -np.inf, xb, np.inf) for r in rings) if len(s) >= 3]
+        if strip:
+            sv = np.concatenate(strip)
+            sr0, sr1 = tile_range(sv[:, 1].min(), sv[:, 1].max(), ty, tdy)
+        else:
+            sr0, sr1 = r0 - 1, r0 - 2
         for rr in range(r0, r1 + 1):
             ya, yb = ty + rr * tdy, ty + (rr + 1) * tdy
-            if not strip:
-                if center_in[rr][ci]:
+            if rr < sr0 or rr > sr1:
+                # The boundary never enters this tile: it is wholly inside or outside.
+                if inside_center(rr, ci):
                     yield int(c), rr, True, []
                 continue
-            piece = [s for s in (clip_rect(r, xa, ya, xb, yb) for r in strip) if len(s) >= 3]
+            if sr0 == sr1:
+                piece = strip
+            else:
+                piece = [s for s in (clip_rect(r, -np.inf, ya, np.inf, yb) for r in strip) if len(s) >= 3]
             if any(_has_interior_edge(p, xa, ya, xb, yb) for p in piece):
                 yield int(c), rr, False, piece
-            elif center_in[rr][ci]:
+            elif inside_center(rr, ci):
                 yield int(c), rr, True, []
 
 
@@ -311,7 +323,6 @@ def slab_areas(polys: list[list[np.ndarray]], lattice: tuple[float, float, float
     width = np.diff(xs)
     s0 = np.searchsorted(xs, x0, side="left")
     s1 = np.searchsorted(xs, x1, side="left")
-    s1 = np.where((s1 < len(xs)) & (xs[np.minimum(s1, len(xs) - 1)] == x1), s1, s1)
     s0 = np.clip(s0, 0, len(xs) - 1)
     s1 = np.clip(s1, 0, len(xs) - 1)
     ns = np.maximum(s1 - s0, 0)

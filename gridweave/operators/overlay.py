@@ -180,6 +180,20 @@ def measure_whole(df: DataFrame, grid: Grid | None, keep: list[str], geom: str =
     return df.mapInArrow(run, out_schema)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a layer over all task slots before a per-record Python step.
+
+    A small layer stored in one file would otherwise be measured by one task.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, key)
+
+
+def region_pieces(regions: DataFrame, lattice: TileLattice) -> DataFrame:
+    """Region rows cut into tile pieces, with the work spread over all task slots."""
+    return polygon_tiles(spread(regions.select("region_id", "geom"), "region_id"), lattice)
+
+
 def cut_polygons(features: DataFrame, regions: DataFrame, lattice: TileLattice,
                  grid: Grid | None = None, feature_cols: list[str] | None = None) -> DataFrame:
     """Overlay polygon features with regions (and optionally a grid).
@@ -192,7 +206,7 @@ def cut_polygons(features: DataFrame, regions: DataFrame, lattice: TileLattice,
     feature_cols = feature_cols or ["feature_id"]
     fp = (polygon_tiles(features.select(*feature_cols, "geom"), lattice)
           .withColumnRenamed("full", "f_full").withColumnRenamed("piece", "f_piece"))
-    rp = (polygon_tiles(regions.select("region_id", "geom"), lattice)
+    rp = (region_pieces(regions, lattice)
           .withColumnRenamed("full", "r_full").withColumnRenamed("piece", "r_piece"))
     pairs = fp.join(rp, ["tc", "tr"], "inner")
     return measure_pairs(pairs, lattice, grid, [("f_piece", "f_full"), ("r_piece", "r_full")],
