@@ -16,6 +16,12 @@ def _next_vertices(ring: Column) -> Column:
     return F.concat(F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(0))), F.slice(ring, 1, 1))
 
 
+def ring_edges(ring: Column) -> Column:
+    """Edges of a closed ring as ``array<struct<ax, ay, bx, by>>`` (the closing edge included)."""
+    return F.zip_with(ring, _next_vertices(ring), lambda a, b: F.struct(
+        a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")))
+
+
 def ring_signed_area(ring: Column) -> Column:
     """Signed shoelace area of one ring (counter-clockwise positive); 0 for fewer than 3 vertices."""
     origin = F.get(ring, 0)

@@ -12,7 +12,6 @@ The kind of a layer is read from the nesting depth of its ``geom`` column.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -138,12 +137,6 @@ class Grid:
     def on_grid(self, col: Column, row: Column) -> Column:
         return col.between(1, self.ncols) & row.between(1, self.nrows)
 
-    def tiles(self, target_size: float = 60_000.0) -> "TileLattice":
-        """A tile lattice aligned with this grid, each tile a block of whole cells."""
-        kx = max(1, int(round(target_size / self.xcell)))
-        ky = max(1, int(round(target_size / self.ycell)))
-        return TileLattice(self.xorig, self.yorig, kx * self.xcell, ky * self.ycell)
-
     @staticmethod
     def from_spec(row) -> "Grid":
         """Build a grid from a ``grid_specs`` row (dict or Row)."""
@@ -167,21 +160,15 @@ class TileLattice:
     dx: float
     dy: float
 
-    def key(self, tc: Column, tr: Column) -> Column:
-        return (tc.cast("long") * F.lit(1 << 31)) + tr.cast("long")
-
-
-def default_lattice(size: float = 100_000.0) -> TileLattice:
-    return TileLattice(0.0, 0.0, size, size)
-
-
-def grid_lattice(grid: Grid | None, size: float = 60_000.0) -> TileLattice:
-    return grid.tiles(size) if grid is not None else default_lattice(size)
-
+    def tile_col(self, x: Column) -> Column:
+        return F.floor((x - F.lit(self.x0)) / F.lit(self.dx)).cast("int")
 
-def lattice_kx(lattice: TileLattice, grid: Grid) -> tuple[int, int]:
-    return int(round(lattice.dx / grid.xcell)), int(round(lattice.dy / grid.ycell))
+    def tile_row(self, y: Column) -> Column:
+        return F.floor((y - F.lit(self.y0)) / F.lit(self.dy)).cast("int")
 
 
-def deg(value: float) -> float:
-    return math.radians(value)
+#: The tile lattice of all overlays: 60 km squares. Its seams sit at odd
+#: offsets, off every grid line of a grid with whole-metre origin and cell
+#: sizes, so a feature lying on a grid line never lies on a seam. Keeping one
+#: lattice for every grid lets prepared region pieces serve all grids.
+OVERLAY_LATTICE = TileLattice(-1234.5678, -4321.0987, 60_000.0, 60_000.0)

@@ -386,3 +386,104 @@ def slab_areas(polys: list[list[np.ndarray]], lattice: tuple[float, float, float
 
 def polygon_area_evenodd(rings: list[np.ndarray]) -> float:
     return slab_areas([rings])[0]
+
+
+# --------------------------------------------------------------------------- line cutting
+
+# Sub-segments are classified by two probe points this far (metres) either
+# side of their midpoint: both inside a polygon means its interior, one
+# inside means its border.
+PROBE = 1e-6
+
+
+def _even_odd(rings: list[np.ndarray], px: np.ndarray, py: np.ndarray) -> np.ndarray:
+    """Even-odd membership of many points in one polygon (all rings), by +x rays."""
+    count = np.zeros(len(px), dtype=np.int64)
+    for r in rings:
+        a = r
+        b = np.roll(r, -1, axis=0)
+        ay, by_ = a[:, 1][None, :], b[:, 1][None, :]
+        straddle = (ay > py[:, None]) != (by_ > py[:, None])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            xat = a[:, 0][None, :] + (py[:, None] - ay) * (b[:, 0] - a[:, 0])[None, :] / (by_ - ay)
+        count += np.sum(straddle & (px[:, None] < xat), axis=1)
+    return (count % 2) == 1
+
+
+def _segment_cuts(ax, ay, bx, by, rings: list[np.ndarray]) -> np.ndarray:
+    """Parameters ``t`` in [0, 1] where segment a→b meets any ring edge (touching included)."""
+    out = []
+    dx, dy = bx - ax, by - ay
+    for r in rings:
+        c = r
+        d = np.roll(r, -1, axis=0)
+        ex, ey = d[:, 0] - c[:, 0], d[:, 1] - c[:, 1]
+        den = dx * ey - dy * ex
+        ok = den != 0
+        if not ok.any():
+            continue
+        cx, cy = c[ok, 0] - ax, c[ok, 1] - ay
+        t = (cx * ey[ok] - cy * ex[ok]) / den[ok]
+        u = (cx * dy - cy * dx) / den[ok]
+        hit = (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
+        out.append(t[hit])
+        # Ring vertices lying on the segment (collinear runs start and end there).
+        vx, vy = c[:, 0] - ax, c[:, 1] - ay
+        seg2 = dx * dx + dy * dy
+        on = np.abs(vx * dy - vy * dx) <= 1e-9 * max(seg2, 1.0)
+        tv = (vx * dx + vy * dy) / seg2
+        out.append(tv[on & (tv >= 0) & (tv <= 1)])
+    return np.concatenate(out) if out else np.zeros(0)
+
+
+def _grid_cuts(ax, ay, bx, by, x0, dx, y0, dy) -> list[np.ndarray]:
+    out = []
+    for a, b, o, s in ((ax, bx, x0, dx), (ay, by, y0, dy)):
+        if a == b:
+            continue
+        k0 = math.ceil((min(a, b) - o) / s)
+        k1 = math.floor((max(a, b) - o) / s)
+        if k1 >= k0:
+            out.append((o + np.arange(k0, k1 + 1) * s - a) / (b - a))
+    return out
+
+
+def cut_segment(ax: float, ay: float, bx: float, by: float, tile: tuple[float, float, float, float],
+                rings: list[np.ndarray] | None, grid: tuple[float, float, float, float] | None):
+    """Cut segment a→b inside one tile by a region piece's edges and the grid lines.
+
+    ``rings`` is the region clipped to the tile (None when the tile is wholly
+    inside the region). Returns per sub-segment: length, the number of probe
+    points inside the region (0, 1 or 2), and the 0-based grid cells of the two
+    probes (equal when the sub-segment is inside one cell, different when it
+    runs along a grid line).
+    """
+    length = math.hypot(bx - ax, by - ay)
+    tx0, ty0, tx1, ty1 = tile
+    cuts = [np.array([0.0, 1.0])]
+    cuts += _grid_cuts(ax, ay, bx, by, tx0, tx1 - tx0, ty0, ty1 - ty0)
+    if rings:
+        cuts.append(_segment_cuts(ax, ay, bx, by, rings))
+    if grid is not None:
+        cuts += _grid_cuts(ax, ay, bx, by, *grid)
+    t = np.unique(np.clip(np.concatenate(cuts), 0.0, 1.0))
+    t0, t1 = t[:-1], t[1:]
+    tm = (t0 + t1) * 0.5
+    mx, my = ax + tm * (bx - ax), ay + tm * (by - ay)
+    keep = (t1 > t0) & (mx >= tx0) & (mx <= tx1) & (my >= ty0) & (my <= ty1)
+    t0, t1, mx, my = t0[keep], t1[keep], mx[keep], my[keep]
+    nx, ny = -(by - ay) / length * PROBE, (bx - ax) / length * PROBE
+    if rings is None:
+        inside = np.full(len(mx), 2, dtype=np.int64)
+    else:
+        inside = (_even_odd(rings, mx + nx, my + ny).astype(np.int64)
+                  + _even_odd(rings, mx - nx, my - ny).astype(np.int64))
+    if grid is not None:
+        gx, dx, gy, dy = grid
+        ca = np.floor((mx + nx - gx) / dx).astype(np.int64)
+        ra = np.floor((my + ny - gy) / dy).astype(np.int64)
+        cb = np.floor((mx - nx - gx) / dx).astype(np.int64)
+        rb = np.floor((my - ny - gy) / dy).astype(np.int64)
+    else:
+        ca = ra = cb = rb = np.zeros(len(mx), dtype=np.int64)
+    return (t1 - t0) * length, inside, ca, ra, cb, rb

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridweave.model import Grid, TileLattice, geometry_kind
+from gridweave.model import OVERLAY_LATTICE, Grid, TileLattice, geometry_kind
 from gridweave.operators import layers as L
 from gridweave.operators import lines as LN
 from gridweave.operators import overlay as O
@@ -59,7 +59,7 @@ def surrogate(weights: DataFrame, grid: Grid, code: int | None, regions: DataFra
     layer = layer.select(*cols).where(valid_weight(F.col("k")) & (F.col("k") != 0))
     if region_key is not None:
         layer = layer.where(F.col("region_id").isNotNull())
-    lattice = lattice or grid.tiles()
+    lattice = lattice or OVERLAY_LATTICE
     if kind == "polygon":
         if region_key is not None:
             pieces = O.measure_whole(layer, grid, ["feature_id", "k", "region_id"] + keys)

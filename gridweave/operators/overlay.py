@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -189,9 +190,22 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(n, key)
 
 
+_PREPARED: dict[tuple, DataFrame] = {}
+
+
 def region_pieces(regions: DataFrame, lattice: TileLattice) -> DataFrame:
-    """Region rows cut into tile pieces, with the work spread over all task slots."""
-    return polygon_tiles(spread(regions.select("region_id", "geom"), "region_id"), lattice)
+    """Region rows cut into tile pieces, with the work spread over all task slots.
+
+    Regions are cut once per session and kept (memory, spilling to disk): every
+    surrogate, for every grid, reuses the same pieces. Lost blocks are rebuilt
+    from the region scan.
+    """
+    src = regions.select("region_id", "geom")
+    spark = src.sparkSession
+    key = (id(spark.sparkContext), src.semanticHash(), lattice)
+    if key not in _PREPARED:
+        _PREPARED[key] = polygon_tiles(spread(src, "region_id"), lattice).persist(StorageLevel.MEMORY_AND_DISK)
+    return _PREPARED[key]
 
 
 def cut_polygons(features: DataFrame, regions: DataFrame, lattice: TileLattice,

@@ -1,5 +1,127 @@
-"""Point overlay (filled in below)."""
+"""Point overlay: strict containment of (multi)point sites in regions and grid cells.
 
+A site (one row, one or more member points) lies in a region or a cell when
+no member is outside it and at least one member is strictly inside. A member
+on a border is not outside, but not strictly inside either, so a site sitting
+on a border belongs to neither side.
 
-def point_terms(layer, grid, regions, lattice, keys):
-    raise NotImplementedError
+Everything here is a Spark expression: members are exploded, tagged with
+their tile, equi-joined to the region pieces of that tile, and tested with a
+ray-crossing count over the piece's edges written as array functions, so no
+Python runs per point.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridweave.functions.measure import ring_edges
+from gridweave.model import Grid, TileLattice
+from gridweave.operators.overlay import region_pieces
+
+# A member closer than this (metres) to a region edge lies on the border.
+ON_EDGE = 1e-6
+
+
+def member_status(px: Column, py: Column, piece: Column, full: Column) -> Column:
+    """2 when ``(px, py)`` is strictly inside a region piece, 1 on its border, 0 outside.
+
+    Membership is even-odd over all rings of the piece, so holes and ring
+    direction need no special care.
+    """
+    edges = F.flatten(F.transform(F.flatten(piece), ring_edges))
+
+    def on_edge(e: Column) -> Column:
+        ex, ey = e["bx"] - e["ax"], e["by"] - e["ay"]
+        cross = ex * (py - e["ay"]) - ey * (px - e["ax"])
+        dot = (px - e["ax"]) * ex + (py - e["ay"]) * ey
+        return (F.abs(cross) <= F.lit(ON_EDGE) * F.hypot(ex, ey)) & (dot >= 0) & (dot <= ex * ex + ey * ey)
+
+    def crossing(e: Column) -> Column:
+        straddles = (e["ay"] > py) != (e["by"] > py)
+        x_at = e["ax"] + (py - e["ay"]) * (e["bx"] - e["ax"]) / F.when(straddles, e["by"] - e["ay"])
+        return F.when(straddles & (px < x_at), 1).otherwise(0)
+
+    crossings = F.aggregate(edges, F.lit(0), lambda acc, e: acc + crossing(e))
+    return (F.when(full, 2)
+            .when(F.exists(edges, on_edge), 1)
+            .when(crossings % 2 == 1, 2)
+            .otherwise(0))
+
+
+def site_regions(sites: DataFrame, regions: DataFrame, lattice: TileLattice,
+                 carry: list[str] | None = None) -> DataFrame:
+    """The region strictly containing each site: ``feature_id, region_id`` plus ``carry`` columns.
+
+    ``sites`` needs ``feature_id`` and a ``Points`` column ``geom``; ``regions``
+    needs ``region_id, geom``. Where several regions contain a site the
+    smallest key wins. Empty and null sites get no row.
+    """
+    carry = carry or []
+    members = (sites.where(F.size("geom") > 0)
+               .select("feature_id", *carry, F.size("geom").alias("n_members"),
+                       F.posexplode("geom").alias("member", "p")))
+    members = members.withColumns({"tc": lattice.tile_col(F.col("p.x")), "tr": lattice.tile_row(F.col("p.y"))})
+    pieces = region_pieces(regions, lattice)
+    tagged = (members.join(pieces, ["tc", "tr"], "inner")
+              .select("feature_id", *carry, "n_members", "member", "region_id",
+                      member_status(F.col("p.x"), F.col("p.y"), F.col("piece"), F.col("full")).alias("status"))
+              .where(F.col("status") > 0)
+              # One shuffle on the site: every grouping below is then local.
+              .repartition("feature_id"))
+    group = ["feature_id", *carry, "n_members", "region_id"]
+    per_member = tagged.groupBy(*group, "member").agg(F.max("status").alias("status"))
+    per_region = (per_member.groupBy(*group)
+                  .agg(F.count("*").alias("n_ok"), F.max("status").alias("best"))
+                  .where((F.col("n_ok") == F.col("n_members")) & (F.col("best") == 2)))
+    return per_region.groupBy("feature_id", *carry).agg(F.min("region_id").alias("region_id"))
+
+
+def site_cell(geom: Column, grid: Grid) -> Column:
+    """``struct(col, row)`` of the grid cell strictly containing a site, else null.
+
+    Members on a cell edge are not outside the cell; at least one member must
+    be strictly inside, all in one cell, and the cell must be on the grid.
+    """
+    def fx(p: Column) -> Column:
+        return (p["x"] - F.lit(grid.xorig)) / F.lit(grid.xcell)
+
+    def fy(p: Column) -> Column:
+        return (p["y"] - F.lit(grid.yorig)) / F.lit(grid.ycell)
+
+    def strict_cell(p: Column) -> Column:
+        on_line = (fx(p) == F.floor(fx(p))) | (fy(p) == F.floor(fy(p)))
+        return F.when(~on_line, F.struct((F.floor(fx(p)) + 1).cast("int").alias("col"),
+                                         (F.floor(fy(p)) + 1).cast("int").alias("row")))
+
+    cells = F.array_distinct(F.filter(F.transform(geom, strict_cell), lambda c: c.isNotNull()))
+    cell = F.get(cells, 0)
+
+    def within(p: Column) -> Column:
+        return (fx(p).between(cell["col"] - 1, cell["col"]) & fy(p).between(cell["row"] - 1, cell["row"]))
+
+    ok = (F.size(cells) == 1) & F.forall(geom, within) & grid.on_grid(cell["col"], cell["row"])
+    return F.when(ok, cell)
+
+
+def point_terms(layer: DataFrame, grid: Grid, regions: DataFrame | None, lattice: TileLattice,
+                keys: list[str] | None = None) -> DataFrame:
+    """Weighted terms ``keys, region_id, col, row, w`` of a point layer (null ``col``: region total).
+
+    ``layer`` has ``feature_id, k, geom`` and either ``region_id`` (a trusted
+    key) or, with ``regions``, is placed by containment.
+    """
+    keys = keys or []
+    cell = site_cell(F.col("geom"), grid)
+    layer = layer.withColumns({"col": cell["col"], "row": cell["row"]})
+    if regions is not None:
+        placed = site_regions(layer, regions, lattice, carry=["k", "col", "row"] + keys)
+    else:
+        placed = layer.where(F.size("geom") > 0).select("feature_id", "k", "col", "row", "region_id", *keys)
+    both = F.array(F.struct(F.lit(None).cast("int").alias("c"), F.lit(None).cast("int").alias("r")),
+                   F.struct(F.col("col").alias("c"), F.col("row").alias("r")))
+    return (placed.select(*keys, "region_id", "k", F.posexplode(both).alias("i", "cell"))
+            .where((F.col("i") == 0) | F.col("cell.c").isNotNull())
+            .select(*keys, "region_id", F.col("cell.c").alias("col"), F.col("cell.r").alias("row"),
+                    F.col("k").alias("w")))

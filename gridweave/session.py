@@ -40,3 +40,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Folder for the files a job writes: ``spark.gridweave.output.dir`` if set, else beside the checkpoints.
+
+    Only a session with neither setting (a local test) falls back to a fresh
+    temporary folder.
+    """
+    base = spark.conf.get("spark.gridweave.output.dir", None)
+    if not base:
+        ckpt = checkpoint_dir(spark)
+        if ckpt:
+            base = os.path.join(ckpt.removeprefix("file:"), "gridweave-output")
+    if not base:
+        base = tempfile.mkdtemp(prefix="gridweave-output-")
+    path = os.path.join(base, name)
+    os.makedirs(path, exist_ok=True)
+    return path
