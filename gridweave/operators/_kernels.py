@@ -356,6 +356,8 @@ def slab_areas(polys: list[list[np.ndarray]], lattice: tuple[float, float, float
     h = yhi_i - ylo_i
     good = h > MIN_INTERVAL
     take, ylo_i, yhi_i, h = take[good], ylo_i[good], yhi_i[good], h[good]
+    if len(take) == 0:
+        return empty
     w = width[s[take]]
     total = float(np.sum(w * h))
     if lattice is None:

@@ -60,6 +60,7 @@ def surrogate(weights: DataFrame, grid: Grid, code: int | None, regions: DataFra
     if region_key is not None:
         layer = layer.where(F.col("region_id").isNotNull())
     lattice = lattice or OVERLAY_LATTICE
+    layer = O.spread(layer)
     if kind == "polygon":
         if region_key is not None:
             pieces = O.measure_whole(layer, grid, ["feature_id", "k", "region_id"] + keys)

@@ -46,23 +46,26 @@ def _grid_cut_params(a: Column, b: Column, origin: float, size: float) -> Column
     lo = F.ceil((F.least(a, b) - F.lit(origin)) / F.lit(size))
     hi = F.floor((F.greatest(a, b) - F.lit(origin)) / F.lit(size))
     ks = F.sequence(lo, F.greatest(lo, hi))
-    ts = F.transform(ks, lambda k: (F.lit(origin) + k * F.lit(size) - a) / F.when(a != b, b - a))
+    ts = F.transform(ks, lambda k: F.try_divide(F.lit(origin) + k * F.lit(size) - a, F.when(a != b, b - a)))
     return F.filter(ts, lambda t: t.isNotNull() & (t >= 0) & (t <= 1))
 
 
-def grid_sub_segments(grid: Grid) -> Column:
-    """Sub-segments of a segment cut by the grid, as Spark expressions.
+def with_grid_sub_segments(segs: DataFrame, grid: Grid, name: str = "subs") -> DataFrame:
+    """Add the sub-segments of each segment cut by the grid, as Spark expressions.
 
-    Each is ``struct(len, ca, ra, cb, rb)`` with the 1-based cells of the two probes.
+    Each is ``struct(len, ca, ra, cb, rb)`` with the 1-based cells of the two
+    probes. Cut parameters, length and probe offset are materialized as
+    columns first so the per-sub-segment lambda reads them instead of
+    recomputing them.
     """
     ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
-    length = F.hypot(bx - ax, by - ay)
-    ts = F.array_sort(F.array_distinct(F.concat(
-        F.array(F.lit(0.0), F.lit(1.0)),
-        _grid_cut_params(ax, bx, grid.xorig, grid.xcell),
-        _grid_cut_params(ay, by, grid.yorig, grid.ycell))))
-    nx = -(by - ay) / length * F.lit(K.PROBE)
-    ny = (bx - ax) / length * F.lit(K.PROBE)
+    staged = segs.withColumn("_len", F.hypot(bx - ax, by - ay)).withColumn("_ts", F.array_sort(F.array_distinct(
+        F.concat(F.array(F.lit(0.0), F.lit(1.0)),
+                 _grid_cut_params(ax, bx, grid.xorig, grid.xcell),
+                 _grid_cut_params(ay, by, grid.yorig, grid.ycell)))))
+    staged = (staged.withColumn("_nx", F.try_divide(-(by - ay), F.col("_len")) * F.lit(K.PROBE))
+              .withColumn("_ny", F.try_divide(bx - ax, F.col("_len")) * F.lit(K.PROBE)))
+    ts, length, nx, ny = F.col("_ts"), F.col("_len"), F.col("_nx"), F.col("_ny")
 
     def sub(i: Column) -> Column:
         t0, t1 = F.get(ts, i - 1), F.get(ts, i)
@@ -73,7 +76,8 @@ def grid_sub_segments(grid: Grid) -> Column:
             grid.col_of(mx + nx).alias("ca"), grid.row_of(my + ny).alias("ra"),
             grid.col_of(mx - nx).alias("cb"), grid.row_of(my - ny).alias("rb"))
 
-    return F.transform(F.sequence(F.lit(1), F.size(ts) - 1), sub)
+    return (staged.withColumn(name, F.transform(F.sequence(F.lit(1), F.size(ts) - 1), sub))
+            .drop("_len", "_ts", "_nx", "_ny"))
 
 
 SUB_FIELDS = [
@@ -176,7 +180,8 @@ def line_pieces(layer: DataFrame, grid: Grid | None, regions: DataFrame | None,
                                F.hypot(F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")).alias("len"),
                                F.lit(2).alias("inside"), *[F.lit(0).alias(c) for c in ("ca", "ra", "cb", "rb")])
         else:
-            subs = (segs.select(*keys, "feature_id", "k", "region_id", F.explode(grid_sub_segments(grid)).alias("s"))
+            subs = (with_grid_sub_segments(segs, grid)
+                    .select(*keys, "feature_id", "k", "region_id", F.explode("subs").alias("s"))
                     .select(*keys, "feature_id", "k", "region_id", "s.*", F.lit(2).alias("inside")))
     return settle(subs, keys)
 

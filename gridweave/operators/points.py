@@ -24,13 +24,18 @@ from gridweave.operators.overlay import region_pieces
 ON_EDGE = 1e-6
 
 
-def member_status(px: Column, py: Column, piece: Column, full: Column) -> Column:
+def piece_edges(piece: Column) -> Column:
+    """All edges of all rings of a ``Polygons`` value."""
+    return F.flatten(F.transform(F.flatten(piece), ring_edges))
+
+
+def member_status(px: Column, py: Column, edges: Column, full: Column) -> Column:
     """2 when ``(px, py)`` is strictly inside a region piece, 1 on its border, 0 outside.
 
-    Membership is even-odd over all rings of the piece, so holes and ring
-    direction need no special care.
+    ``edges`` are the piece's edges (see ``piece_edges``). Membership is
+    even-odd over all rings of the piece, so holes and ring direction need no
+    special care.
     """
-    edges = F.flatten(F.transform(F.flatten(piece), ring_edges))
 
     def on_edge(e: Column) -> Column:
         ex, ey = e["bx"] - e["ax"], e["by"] - e["ay"]
@@ -65,8 +70,9 @@ def site_regions(sites: DataFrame, regions: DataFrame, lattice: TileLattice,
     members = members.withColumns({"tc": lattice.tile_col(F.col("p.x")), "tr": lattice.tile_row(F.col("p.y"))})
     pieces = region_pieces(regions, lattice)
     tagged = (members.join(pieces, ["tc", "tr"], "inner")
+              .withColumn("edges", piece_edges(F.col("piece")))
               .select("feature_id", *carry, "n_members", "member", "region_id",
-                      member_status(F.col("p.x"), F.col("p.y"), F.col("piece"), F.col("full")).alias("status"))
+                      member_status(F.col("p.x"), F.col("p.y"), F.col("edges"), F.col("full")).alias("status"))
               .where(F.col("status") > 0)
               # One shuffle on the site: every grouping below is then local.
               .repartition("feature_id"))
