@@ -489,3 +489,50 @@ def cut_segment(ax: float, ay: float, bx: float, by: float, tile: tuple[float, f
     else:
         ca = ra = cb = rb = np.zeros(len(mx), dtype=np.int64)
     return (t1 - t0) * length, inside, ca, ra, cb, rb
+
+
+def grid_cut_batch(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray,
+                   grid: tuple[float, float, float, float]):
+    """Cut many segments at the grid lines at once (vectorized over the whole batch).
+
+    ``grid`` is ``(x0, dx, y0, dy)``. Returns ``(seg, length, ca, ra, cb, rb)``
+    per sub-segment: the index of its segment, its length and the 0-based
+    cells of its two probes.
+    """
+    gx, dx, gy, dy = grid
+    n = len(ax)
+    seg_len = np.hypot(bx - ax, by - ay)
+    ts_seg = [np.arange(n), np.arange(n)]
+    ts_val = [np.zeros(n), np.ones(n)]
+    for a, b, o, s in ((ax, bx, gx, dx), (ay, by, gy, dy)):
+        lo = np.ceil((np.minimum(a, b) - o) / s)
+        hi = np.floor((np.maximum(a, b) - o) / s)
+        cnt = np.where(a != b, np.maximum(hi - lo + 1, 0), 0).astype(np.int64)
+        total = int(cnt.sum())
+        if total:
+            idx = np.repeat(np.arange(n), cnt)
+            start = np.cumsum(cnt) - cnt
+            k = lo[idx] + (np.arange(total) - np.repeat(start, cnt))
+            t = (o + k * s - a[idx]) / (b[idx] - a[idx])
+            ok = (t > 0) & (t < 1)
+            ts_seg.append(idx[ok])
+            ts_val.append(t[ok])
+    seg = np.concatenate(ts_seg)
+    t = np.concatenate(ts_val)
+    order = np.lexsort((t, seg))
+    seg, t = seg[order], t[order]
+    same = seg[1:] == seg[:-1]
+    s_idx = seg[:-1][same]
+    t0, t1 = t[:-1][same], t[1:][same]
+    keep = t1 > t0
+    s_idx, t0, t1 = s_idx[keep], t0[keep], t1[keep]
+    tm = (t0 + t1) * 0.5
+    sx, sy = bx[s_idx] - ax[s_idx], by[s_idx] - ay[s_idx]
+    mx, my = ax[s_idx] + tm * sx, ay[s_idx] + tm * sy
+    ln = seg_len[s_idx]
+    nx, ny = -sy / ln * PROBE, sx / ln * PROBE
+    ca = np.floor((mx + nx - gx) / dx).astype(np.int64)
+    ra = np.floor((my + ny - gy) / dy).astype(np.int64)
+    cb = np.floor((mx - nx - gx) / dx).astype(np.int64)
+    rb = np.floor((my - ny - gy) / dy).astype(np.int64)
+    return s_idx, (t1 - t0) * ln, ca, ra, cb, rb

@@ -12,22 +12,23 @@ either side, but only if the same feature also enters that region's or
 cell's interior somewhere. A line running only along a border therefore gets
 nothing there.
 
-Without regions the cutting is pure arithmetic and runs in Spark
-expressions; with regions, segments meet region pieces by a tile equi-join
-and a small NumPy step cuts each (segment, piece) pair.
+Without regions the cutting is pure arithmetic, vectorized with NumPy over
+whole Arrow batches of segments; with regions, segments meet region pieces
+by a tile equi-join and a small NumPy step cuts each (segment, piece) pair.
+All grouping and the border rule are Spark aggregations.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridweave.model import Grid, TileLattice
 from gridweave.operators import _kernels as K
-from gridweave.operators.overlay import region_pieces
+from gridweave.operators.overlay import meet, region_pieces, tagged
 
 
 def segments(layer: DataFrame, carry: list[str]) -> DataFrame:
@@ -41,43 +42,26 @@ def segments(layer: DataFrame, carry: list[str]) -> DataFrame:
     return out.where((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
 
 
-def _grid_cut_params(a: Column, b: Column, origin: float, size: float) -> Column:
-    """Parameters t in [0, 1] where the segment coordinate a→b crosses grid lines."""
-    lo = F.ceil((F.least(a, b) - F.lit(origin)) / F.lit(size))
-    hi = F.floor((F.greatest(a, b) - F.lit(origin)) / F.lit(size))
-    ks = F.sequence(lo, F.greatest(lo, hi))
-    ts = F.transform(ks, lambda k: F.try_divide(F.lit(origin) + k * F.lit(size) - a, F.when(a != b, b - a)))
-    return F.filter(ts, lambda t: t.isNotNull() & (t >= 0) & (t <= 1))
+def cut_by_grid(segs: DataFrame, grid: Grid, carry: list[str]) -> DataFrame:
+    """Sub-segments of every segment cut at the grid lines: ``carry`` plus ``len, inside, ca, ra, cb, rb``.
 
+    Arithmetic only, vectorized with NumPy over each Arrow batch of segments
+    (``inside`` is always 2: no region cuts the lines).
+    """
+    out_schema = T.StructType([segs.schema[c] for c in carry] + SUB_FIELDS)
+    gt = (grid.xorig, grid.xcell, grid.yorig, grid.ycell)
 
-def with_grid_sub_segments(segs: DataFrame, grid: Grid, name: str = "subs") -> DataFrame:
-    """Add the sub-segments of each segment cut by the grid, as Spark expressions.
+    def run(batches):
+        for b in batches:
+            xy = [b.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in ("ax", "ay", "bx", "by")]
+            idx, length, ca, ra, cb, rb = K.grid_cut_batch(*xy, gt)
+            take = pa.array(idx, pa.int64())
+            arrays = [b.column(c).take(take) for c in carry]
+            arrays += [pa.array(length, pa.float64()), pa.array(np.full(len(idx), 2), pa.int32())]
+            arrays += [pa.array(v + 1, pa.int32()) for v in (ca, ra, cb, rb)]
+            yield pa.RecordBatch.from_arrays(arrays, names=carry + [f.name for f in SUB_FIELDS])
 
-    Each is ``struct(len, ca, ra, cb, rb)`` with the 1-based cells of the two
-    probes. Cut parameters, length and probe offset are materialized as
-    columns first so the per-sub-segment lambda reads them instead of
-    recomputing them.
-    """
-    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
-    staged = segs.withColumn("_len", F.hypot(bx - ax, by - ay)).withColumn("_ts", F.array_sort(F.array_distinct(
-        F.concat(F.array(F.lit(0.0), F.lit(1.0)),
-                 _grid_cut_params(ax, bx, grid.xorig, grid.xcell),
-                 _grid_cut_params(ay, by, grid.yorig, grid.ycell)))))
-    staged = (staged.withColumn("_nx", F.try_divide(-(by - ay), F.col("_len")) * F.lit(K.PROBE))
-              .withColumn("_ny", F.try_divide(bx - ax, F.col("_len")) * F.lit(K.PROBE)))
-    ts, length, nx, ny = F.col("_ts"), F.col("_len"), F.col("_nx"), F.col("_ny")
-
-    def sub(i: Column) -> Column:
-        t0, t1 = F.get(ts, i - 1), F.get(ts, i)
-        tm = (t0 + t1) / 2.0
-        mx, my = ax + tm * (bx - ax), ay + tm * (by - ay)
-        return F.struct(
-            ((t1 - t0) * length).alias("len"),
-            grid.col_of(mx + nx).alias("ca"), grid.row_of(my + ny).alias("ra"),
-            grid.col_of(mx - nx).alias("cb"), grid.row_of(my - ny).alias("rb"))
-
-    return (staged.withColumn(name, F.transform(F.sequence(F.lit(1), F.size(ts) - 1), sub))
-            .drop("_len", "_ts", "_nx", "_ny"))
+    return segs.mapInArrow(run, out_schema)
 
 
 SUB_FIELDS = [
@@ -101,7 +85,10 @@ def cut_by_regions(segs: DataFrame, regions: DataFrame, lattice: TileLattice, gr
     tr0, tr1 = lattice.tile_row(F.least("ay", "by")), lattice.tile_row(F.greatest("ay", "by"))
     tiled = (segs.withColumn("tc", F.explode(F.sequence(tc0, tc1)))
              .withColumn("tr", F.explode(F.sequence(tr0, tr1))))
-    pairs = tiled.join(region_pieces(regions, lattice), ["tc", "tr"], "inner")
+    tiled = tiled.withColumns({"s_x0": F.least("ax", "bx"), "s_x1": F.greatest("ax", "bx"),
+                               "s_y0": F.least("ay", "by"), "s_y1": F.greatest("ay", "by")})
+    pairs = meet(tiled, "s", tagged(region_pieces(regions, lattice), "r"), "r")
+    pairs = pairs.withColumnsRenamed({"r_piece": "piece", "r_full": "full"})
     keep = carry + ["region_id"]
     out_schema = T.StructType([pairs.schema[c] for c in keep] + SUB_FIELDS)
     lat = (lattice.x0, lattice.y0, lattice.dx, lattice.dy)
@@ -180,9 +167,7 @@ def line_pieces(layer: DataFrame, grid: Grid | None, regions: DataFrame | None,
                                F.hypot(F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")).alias("len"),
                                F.lit(2).alias("inside"), *[F.lit(0).alias(c) for c in ("ca", "ra", "cb", "rb")])
         else:
-            subs = (with_grid_sub_segments(segs, grid)
-                    .select(*keys, "feature_id", "k", "region_id", F.explode("subs").alias("s"))
-                    .select(*keys, "feature_id", "k", "region_id", "s.*", F.lit(2).alias("inside")))
+            subs = cut_by_grid(segs, grid, keys + ["feature_id", "k", "region_id"])
     return settle(subs, keys)
 
 

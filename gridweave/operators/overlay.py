@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,12 @@ PIECE_FIELDS = [
     T.StructField("tr", T.IntegerType()),
     T.StructField("full", T.BooleanType()),
     T.StructField("piece", POLYGONS),
+    T.StructField("x0", T.DoubleType()),
+    T.StructField("y0", T.DoubleType()),
+    T.StructField("x1", T.DoubleType()),
+    T.StructField("y1", T.DoubleType()),
 ]
+PIECE_COLUMNS = [f.name for f in PIECE_FIELDS]
 
 
 def _arrow_type(dtype: T.DataType) -> pa.DataType:
@@ -49,9 +54,11 @@ def _grid_tuple(grid: Grid) -> tuple[float, float, float, float]:
 
 
 def polygon_tiles(df: DataFrame, lattice: TileLattice, geom: str = "geom") -> DataFrame:
-    """Cut every polygon row into tile pieces: all other columns plus ``tc, tr, full, piece``.
+    """Cut every polygon row into tile pieces: all other columns plus ``tc, tr, full, piece, x0, y0, x1, y1``.
 
-    Rows with null or empty geometry produce no pieces.
+    ``x0 .. y1`` bound the piece (the whole tile when ``full``), so joins can
+    skip pairs of pieces that share a tile but cannot meet. Rows with null or
+    empty geometry produce no pieces.
     """
     keep = [f for f in df.schema.fields if f.name != geom]
     out_schema = T.StructType(keep + PIECE_FIELDS)
@@ -62,7 +69,7 @@ def polygon_tiles(df: DataFrame, lattice: TileLattice, geom: str = "geom") -> Da
     def run(batches):
         for b in batches:
             rows = K.polygons_column(b.column(geom))
-            idx, tcs, trs, fulls, pieces = [], [], [], [], []
+            idx, tcs, trs, fulls, pieces, boxes = [], [], [], [], [], []
             for i, rings in enumerate(rows):
                 if not rings:
                     continue
@@ -72,11 +79,19 @@ def polygon_tiles(df: DataFrame, lattice: TileLattice, geom: str = "geom") -> Da
                     trs.append(tr)
                     fulls.append(full)
                     pieces.append(piece)
+                    if full:
+                        boxes.append((lat[0] + tc * lat[2], lat[1] + tr * lat[3],
+                                      lat[0] + (tc + 1) * lat[2], lat[1] + (tr + 1) * lat[3]))
+                    else:
+                        v = np.concatenate(piece)
+                        boxes.append((v[:, 0].min(), v[:, 1].min(), v[:, 0].max(), v[:, 1].max()))
             take = pa.array(idx, pa.int64())
+            box = np.array(boxes, dtype=np.float64).reshape(-1, 4)
             cols = [b.column(n).take(take) for n in names]
             cols += [pa.array(tcs, pa.int32()), pa.array(trs, pa.int32()), pa.array(fulls, pa.bool_()),
                      K.rings_to_arrow(pieces).cast(piece_type)]
-            yield pa.RecordBatch.from_arrays(cols, names=names + ["tc", "tr", "full", "piece"])
+            cols += [pa.array(box[:, j], pa.float64()) for j in range(4)]
+            yield pa.RecordBatch.from_arrays(cols, names=names + PIECE_COLUMNS)
 
     return df.mapInArrow(run, out_schema)
 
@@ -223,10 +238,26 @@ def cut_polygons(features: DataFrame, regions: DataFrame, lattice: TileLattice,
     others area(feature ∩ region row ∩ cell).
     """
     feature_cols = feature_cols or ["feature_id"]
-    fp = (polygon_tiles(features.select(*feature_cols, "geom"), lattice)
-          .withColumnRenamed("full", "f_full").withColumnRenamed("piece", "f_piece"))
-    rp = (region_pieces(regions, lattice)
-          .withColumnRenamed("full", "r_full").withColumnRenamed("piece", "r_piece"))
-    pairs = fp.join(rp, ["tc", "tr"], "inner")
+    fp = tagged(polygon_tiles(features.select(*feature_cols, "geom"), lattice), "f")
+    rp = tagged(region_pieces(regions, lattice), "r")
+    pairs = meet(fp, "f", rp, "r")
     return measure_pairs(pairs, lattice, grid, [("f_piece", "f_full"), ("r_piece", "r_full")],
                          feature_cols + ["region_id"])
+
+
+def tagged(pieces: DataFrame, tag: str) -> DataFrame:
+    """Prefix the piece columns (``full, piece, x0 .. y1``) with ``<tag>_``; keep ``tc, tr``."""
+    return pieces.withColumnsRenamed({c: f"{tag}_{c}" for c in PIECE_COLUMNS if c not in ("tc", "tr")})
+
+
+def boxes_meet(a: str, b: str) -> Column:
+    """Closed bounding boxes of tagged pieces ``a`` and ``b`` intersect."""
+    return ((F.col(f"{a}_x0") <= F.col(f"{b}_x1")) & (F.col(f"{b}_x0") <= F.col(f"{a}_x1"))
+            & (F.col(f"{a}_y0") <= F.col(f"{b}_y1")) & (F.col(f"{b}_y0") <= F.col(f"{a}_y1")))
+
+
+def meet(left: DataFrame, ltag: str, right: DataFrame, rtag: str) -> DataFrame:
+    """Join tagged pieces of the same tile whose bounding boxes meet (an equi-join on the tile)."""
+    r = right.withColumnsRenamed({"tc": "_tc", "tr": "_tr"})
+    cond = (F.col("tc") == F.col("_tc")) & (F.col("tr") == F.col("_tr")) & boxes_meet(ltag, rtag)
+    return left.join(r, cond, "inner").drop("_tc", "_tr")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from gridweave.functions.measure import ring_edges
 from gridweave.model import Grid, TileLattice
-from gridweave.operators.overlay import region_pieces
+from gridweave.operators.overlay import meet, region_pieces
+from gridweave.operators.overlay import tagged as tag_pieces
 
 # A member closer than this (metres) to a region edge lies on the border.
 ON_EDGE = 1e-6
@@ -68,11 +69,13 @@ def site_regions(sites: DataFrame, regions: DataFrame, lattice: TileLattice,
                .select("feature_id", *carry, F.size("geom").alias("n_members"),
                        F.posexplode("geom").alias("member", "p")))
     members = members.withColumns({"tc": lattice.tile_col(F.col("p.x")), "tr": lattice.tile_row(F.col("p.y"))})
-    pieces = region_pieces(regions, lattice)
-    tagged = (members.join(pieces, ["tc", "tr"], "inner")
-              .withColumn("edges", piece_edges(F.col("piece")))
+    pieces = tag_pieces(region_pieces(regions, lattice), "r")
+    members = members.withColumns({"p_x0": F.col("p.x"), "p_x1": F.col("p.x"),
+                                   "p_y0": F.col("p.y"), "p_y1": F.col("p.y")})
+    tagged = (meet(members, "p", pieces, "r")
+              .withColumn("edges", piece_edges(F.col("r_piece")))
               .select("feature_id", *carry, "n_members", "member", "region_id",
-                      member_status(F.col("p.x"), F.col("p.y"), F.col("edges"), F.col("full")).alias("status"))
+                      member_status(F.col("p.x"), F.col("p.y"), F.col("edges"), F.col("r_full")).alias("status"))
               .where(F.col("status") > 0)
               # One shuffle on the site: every grouping below is then local.
               .repartition("feature_id"))
