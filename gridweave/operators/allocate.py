@@ -72,3 +72,45 @@ def surrogate(weights: DataFrame, grid: Grid, code: int | None, regions: DataFra
     else:
         terms = PT.point_terms(layer, grid, regions if region_key is None else None, lattice, keys)
     return assemble(terms, grid, code, keys)
+
+
+def polygon_surrogates(weights: DataFrame, grid: Grid, codes: dict[int, str | Column], regions: DataFrame,
+                       mode: str = "total", where: str | Column | None = None,
+                       lattice: TileLattice | None = None) -> DataFrame:
+    """Several surrogates of one polygon layer, one per (code, weight), from a single overlay.
+
+    The layer is cut by the regions and the grid once; every piece then
+    carries one weighted term per code. Output has the surrogate columns with
+    ``code`` set per row.
+    """
+    layer = L.select_where(weights, where).where(F.col("geom").isNotNull())
+    measure = L.measure_of(layer)
+    ks = {f"k{c}": weight_column(layer, w, mode, measure) for c, w in codes.items()}
+    layer = layer.select(F.col("feature_id"), F.col("geom"), *[k.alias(n) for n, k in ks.items()])
+    any_k = None
+    for n in ks:
+        ok = valid_weight(F.col(n)) & (F.col(n) != 0)
+        any_k = ok if any_k is None else (any_k | ok)
+    layer = O.spread(layer.where(any_k))
+    pieces = O.cut_polygons(layer, regions, lattice or OVERLAY_LATTICE, grid, ["feature_id", *ks])
+    per_code = F.array(*[F.struct(F.lit(int(c)).alias("code"), (F.col(f"k{c}") * F.col("area")).alias("w"))
+                         for c in codes])
+    terms = (pieces.select("region_id", "col", "row", F.explode(per_code).alias("t"))
+             .where(valid_weight(F.col("t.w")))
+             .select(F.col("t.code").alias("code"), "region_id", "col", "row", F.col("t.w").alias("w")))
+    return assemble(terms, grid, None, ["code"])
+
+
+def multi_grid_terms(weights: DataFrame, grids: list[Grid], regions: DataFrame, weight: str | Column | None,
+                     mode: str = "total", lattice: TileLattice | None = None) -> DataFrame:
+    """Weighted terms of a polygon layer for many grids in one overlay pass.
+
+    Returns ``grid, region_id, col, row, w`` where ``grid`` indexes ``grids``;
+    rows with null ``grid`` (and ``col``) are the region totals shared by all grids.
+    """
+    layer = weights.where(F.col("geom").isNotNull())
+    k = weight_column(layer, weight, mode, L.measure_of(layer))
+    layer = O.spread(layer.select("feature_id", "geom", k.alias("k"))
+                     .where(valid_weight(F.col("k")) & (F.col("k") != 0)))
+    pieces = O.cut_polygons(layer, regions, lattice or OVERLAY_LATTICE, grids, ["feature_id", "k"])
+    return pieces.select("grid", "region_id", "col", "row", (F.col("k") * F.col("area")).alias("w"))

@@ -102,7 +102,7 @@ def _tile_ring(lattice, tc: int, tr: int) -> list[np.ndarray]:
     return [np.array([[xa, ya], [xa + dx, ya], [xa + dx, ya + dy], [xa, ya + dy]])]
 
 
-def measure_pairs(pairs: DataFrame, lattice: TileLattice, grid: Grid | None,
+def measure_pairs(pairs: DataFrame, lattice: TileLattice, grid: Grid | list[Grid] | None,
                   pieces: list[tuple[str, str]], keep: list[str]) -> DataFrame:
     """Measure the overlap of the joined pieces of each row.
 
@@ -110,15 +110,19 @@ def measure_pairs(pairs: DataFrame, lattice: TileLattice, grid: Grid | None,
     tile ``tc, tr``. Output: the ``keep`` columns, then ``col, row, area``;
     one row with null ``col`` and ``row`` holds the whole overlap, and with a
     grid one more row per grid lattice cell (1-based, possibly off the grid).
+    Given a list of grids, a ``grid`` column (index in the list, null on the
+    whole-overlap row) is added and every grid is measured in the same pass.
     """
+    multi = isinstance(grid, list)
+    grids = grid if multi else ([grid] if grid is not None else [])
     keep_fields = [pairs.schema[c] for c in keep]
-    out_schema = T.StructType(keep_fields + [
+    out_schema = T.StructType(keep_fields + ([T.StructField("grid", T.IntegerType())] if multi else []) + [
         T.StructField("col", T.IntegerType()),
         T.StructField("row", T.IntegerType()),
         T.StructField("area", T.DoubleType()),
     ])
     lat = _lattice_tuple(lattice)
-    gl = _grid_tuple(grid) if grid is not None else None
+    gls = [_grid_tuple(g) for g in grids]
 
     def run(batches):
         for b in batches:
@@ -126,30 +130,39 @@ def measure_pairs(pairs: DataFrame, lattice: TileLattice, grid: Grid | None,
                        for p, f in pieces]
             tcs = b.column("tc").to_numpy(zero_copy_only=False)
             trs = b.column("tr").to_numpy(zero_copy_only=False)
-            idx, cols, rows, areas = [], [], [], []
+            idx, gis, cols, rows, areas = [], [], [], [], []
             for i in range(b.num_rows):
                 polys = [rings[i] for rings, full in decoded if not full[i]]
                 if any(not p for p in polys):
                     continue
                 if not polys:
                     polys = [_tile_ring(lat, int(tcs[i]), int(trs[i]))]
-                total, ci, ri, ar = K.slab_areas(polys, gl)
+                total, ci, ri, ar = K.slab_areas(polys, gls[0] if gls else None)
                 if total <= K.MIN_AREA:
                     continue
                 idx.append(i)
+                gis.append(None)
                 cols.append(None)
                 rows.append(None)
                 areas.append(total)
-                n = len(ar)
-                if n:
-                    idx.extend([i] * n)
-                    cols.extend((ci + 1).tolist())
-                    rows.extend((ri + 1).tolist())
-                    areas.extend(ar.tolist())
+                for gi, gl in enumerate(gls):
+                    if gi > 0:
+                        _, ci, ri, ar = K.slab_areas(polys, gl)
+                    n = len(ar)
+                    if n:
+                        idx.extend([i] * n)
+                        gis.extend([gi] * n)
+                        cols.extend((ci + 1).tolist())
+                        rows.extend((ri + 1).tolist())
+                        areas.extend(ar.tolist())
             take = pa.array(idx, pa.int64())
             out = [b.column(c).take(take) for c in keep]
+            names = list(keep)
+            if multi:
+                out.append(pa.array(gis, pa.int32()))
+                names.append("grid")
             out += [pa.array(cols, pa.int32()), pa.array(rows, pa.int32()), pa.array(areas, pa.float64())]
-            yield pa.RecordBatch.from_arrays(out, names=keep + ["col", "row", "area"])
+            yield pa.RecordBatch.from_arrays(out, names=names + ["col", "row", "area"])
 
     return pairs.mapInArrow(run, out_schema)
 
@@ -229,7 +242,7 @@ def region_pieces(regions: DataFrame, lattice: TileLattice) -> DataFrame:
 
 
 def cut_polygons(features: DataFrame, regions: DataFrame, lattice: TileLattice,
-                 grid: Grid | None = None, feature_cols: list[str] | None = None) -> DataFrame:
+                 grid: Grid | list[Grid] | None = None, feature_cols: list[str] | None = None) -> DataFrame:
     """Overlay polygon features with regions (and optionally a grid).
 
     ``features`` needs ``geom`` plus ``feature_cols``; ``regions`` needs

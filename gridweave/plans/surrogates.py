@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweave.operators import layers as L
-from gridweave.operators.allocate import surrogate
+from gridweave.operators.allocate import multi_grid_terms, polygon_surrogates, surrogate
 from gridweave.plans import common as C
 from gridweave.sources.tables import Tables
 
@@ -65,16 +65,26 @@ def polygon_self_weighted(spark: SparkSession, tables_dir: str, grid: str = C.DE
 
 
 def multi_grid_residents(spark: SparkSession, tables_dir: str, code: int = 201) -> DataFrame:
-    """Residents for every grid in the grid table, tagged with the grid name."""
+    """Residents for every grid in the grid table, from one overlay pass measuring all grids.
+
+    Region totals do not depend on the grid, so they are computed once and
+    joined to every grid's cell totals.
+    """
     t = Tables(spark, tables_dir)
+    grids = C.load_grids(t)
     bg = C.projected_block_groups(t).withColumnRenamed("bg_fid", "feature_id")
-    counties = C.regions(t, "USA")
-    out = None
-    for g in C.load_grids(t):
-        part = surrogate(bg, g, code, regions=counties, weight="pop2016", mode="total")
-        part = part.select(F.lit(g.name).alias("grid_name"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    terms = multi_grid_terms(bg, grids, C.regions(t, "USA"), "pop2016", "total")
+    totals = terms.groupBy("grid", "region_id", "col", "row").agg(F.sum("w").alias("v"))
+    denom = totals.where(F.col("grid").isNull()).select("region_id", F.col("v").alias("denom"))
+    names = F.create_map(*[x for i, g in enumerate(grids) for x in (F.lit(i), F.lit(g.name))])
+    on_grid = None
+    for i, g in enumerate(grids):
+        cond = (F.col("grid") == i) & g.on_grid(F.col("col"), F.col("row"))
+        on_grid = cond if on_grid is None else (on_grid | cond)
+    numer = totals.where(F.col("grid").isNotNull() & on_grid).withColumnRenamed("v", "numer")
+    joined = numer.join(denom, "region_id").where((F.col("numer") != 0) & (F.col("denom") != 0))
+    return joined.select(names[F.col("grid")].alias("grid_name"), F.lit(int(code)).alias("code"), "region_id",
+                         "col", "row", (F.col("numer") / F.col("denom")).alias("frac"), "numer", "denom")
 
 
 # ----------------------------------------------------------------------------- land cover
@@ -195,3 +205,12 @@ def line_weighted_rate(spark: SparkSession, tables_dir: str, grid: str = C.DEFAU
                        code: int = 412) -> DataFrame:
     """Rural restricted traffic times length (daily traffic as a rate per metre)."""
     return road_surrogate(spark, tables_dir, code, [2], weight="aadt", mode="rate", grid=grid)
+
+
+def block_group_surrogates(spark: SparkSession, tables_dir: str, codes: dict[int, str],
+                           grid: str = C.DEFAULT_GRID) -> DataFrame:
+    """Several block-group attribute surrogates (code to attribute) from one overlay."""
+    t = Tables(spark, tables_dir)
+    g = C.load_grid(t, grid)
+    bg = C.projected_block_groups(t).withColumnRenamed("bg_fid", "feature_id")
+    return polygon_surrogates(bg, g, codes, C.regions(t, "USA"))
