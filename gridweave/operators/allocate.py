@@ -74,33 +74,6 @@ def surrogate(weights: DataFrame, grid: Grid, code: int | None, regions: DataFra
     return assemble(terms, grid, code, keys)
 
 
-def polygon_surrogates(weights: DataFrame, grid: Grid, codes: dict[int, str | Column], regions: DataFrame,
-                       mode: str = "total", where: str | Column | None = None,
-                       lattice: TileLattice | None = None) -> DataFrame:
-    """Several surrogates of one polygon layer, one per (code, weight), from a single overlay.
-
-    The layer is cut by the regions and the grid once; every piece then
-    carries one weighted term per code. Output has the surrogate columns with
-    ``code`` set per row.
-    """
-    layer = L.select_where(weights, where).where(F.col("geom").isNotNull())
-    measure = L.measure_of(layer)
-    ks = {f"k{c}": weight_column(layer, w, mode, measure) for c, w in codes.items()}
-    layer = layer.select(F.col("feature_id"), F.col("geom"), *[k.alias(n) for n, k in ks.items()])
-    any_k = None
-    for n in ks:
-        ok = valid_weight(F.col(n)) & (F.col(n) != 0)
-        any_k = ok if any_k is None else (any_k | ok)
-    layer = O.spread(layer.where(any_k))
-    pieces = O.cut_polygons(layer, regions, lattice or OVERLAY_LATTICE, grid, ["feature_id", *ks])
-    per_code = F.array(*[F.struct(F.lit(int(c)).alias("code"), (F.col(f"k{c}") * F.col("area")).alias("w"))
-                         for c in codes])
-    terms = (pieces.select("region_id", "col", "row", F.explode(per_code).alias("t"))
-             .where(valid_weight(F.col("t.w")))
-             .select(F.col("t.code").alias("code"), "region_id", "col", "row", F.col("t.w").alias("w")))
-    return assemble(terms, grid, None, ["code"])
-
-
 def multi_grid_terms(weights: DataFrame, grids: list[Grid], regions: DataFrame, weight: str | Column | None,
                      mode: str = "total", lattice: TileLattice | None = None) -> DataFrame:
     """Weighted terms of a polygon layer for many grids in one overlay pass.
@@ -114,3 +87,59 @@ def multi_grid_terms(weights: DataFrame, grids: list[Grid], regions: DataFrame,
                      .where(valid_weight(F.col("k")) & (F.col("k") != 0)))
     pieces = O.cut_polygons(layer, regions, lattice or OVERLAY_LATTICE, grids, ["feature_id", "k"])
     return pieces.select("grid", "region_id", "col", "row", (F.col("k") * F.col("area")).alias("w"))
+
+
+def surrogate_set(weights: DataFrame, grid: Grid, specs: list[tuple[int, str | Column | None, str | None]],
+                  regions: DataFrame | None = None, region_key: str | Column | None = None,
+                  mode: str = "total", lattice: TileLattice | None = None) -> DataFrame:
+    """Many surrogates of one layer from a single overlay: one per ``(code, weight, filter)`` spec.
+
+    Each spec's weight (null for k = 1) applies to the features passing its
+    filter (SQL text or None). The layer is cut by regions and grid once;
+    every piece then carries one weighted term per code, so adding surrogates
+    of the same layer adds no geometry work. Output: surrogate columns with
+    ``code`` per row.
+    """
+    kind = geometry_kind(weights)
+    layer = weights.where(F.col("geom").isNotNull())
+    measure = L.measure_of(layer)
+    kcols = {}
+    for code, weight, where in specs:
+        k = weight_column(layer, weight, mode, measure)
+        if where is not None and str(where).strip():
+            k = F.when(F.coalesce(F.expr(where), F.lit(False)), k)
+        kcols[f"k_{int(code)}"] = k
+    cols = [F.col("feature_id"), F.col("geom")] + [k.alias(n) for n, k in kcols.items()]
+    if region_key is not None:
+        rk = F.expr(region_key) if isinstance(region_key, str) else region_key
+        cols.append(rk.alias("region_id"))
+    layer = layer.select(*cols)
+    any_k = None
+    for n in kcols:
+        ok = valid_weight(F.col(n)) & (F.col(n) != 0)
+        any_k = ok if any_k is None else (any_k | ok)
+    layer = layer.where(any_k)
+    if region_key is not None:
+        layer = layer.where(F.col("region_id").isNotNull())
+    layer = O.spread(layer)
+    lattice = lattice or OVERLAY_LATTICE
+    names = list(kcols)
+    cut_regions = regions if region_key is None else None
+    if kind == "polygon":
+        if region_key is not None:
+            pieces = O.measure_whole(layer, grid, ["feature_id", "region_id", *names])
+        else:
+            pieces = O.cut_polygons(layer, regions, lattice, grid, ["feature_id", *names])
+        measured = pieces.withColumnRenamed("area", "m")
+    elif kind == "line":
+        pieces = LN.line_pieces(layer.withColumn("k", F.lit(1.0)), grid, cut_regions, lattice, names)
+        measured = pieces.withColumnRenamed("length", "m")
+    else:
+        measured = PT.point_terms(layer.withColumn("k", F.lit(1.0)), grid, cut_regions, lattice, names)
+        measured = measured.withColumnRenamed("w", "m")
+    per_code = F.array(*[F.struct(F.lit(int(n[2:])).alias("code"), (F.col(n) * F.col("m")).alias("w"))
+                         for n in names])
+    terms = (measured.select("region_id", "col", "row", F.explode(per_code).alias("t"))
+             .where(valid_weight(F.col("t.w")))
+             .select(F.col("t.code").alias("code"), "region_id", "col", "row", F.col("t.w").alias("w")))
+    return assemble(terms, grid, None, ["code"])

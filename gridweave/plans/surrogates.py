@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweave.operators import layers as L
-from gridweave.operators.allocate import multi_grid_terms, polygon_surrogates, surrogate
+from gridweave.operators.allocate import multi_grid_terms, surrogate, surrogate_set
 from gridweave.plans import common as C
 from gridweave.sources.tables import Tables
 
@@ -213,4 +213,4 @@ def block_group_surrogates(spark: SparkSession, tables_dir: str, codes: dict[int
     t = Tables(spark, tables_dir)
     g = C.load_grid(t, grid)
     bg = C.projected_block_groups(t).withColumnRenamed("bg_fid", "feature_id")
-    return polygon_surrogates(bg, g, codes, C.regions(t, "USA"))
+    return surrogate_set(bg, g, [(c, w, None) for c, w in codes.items()], regions=C.regions(t, "USA"))

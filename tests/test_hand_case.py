@@ -143,3 +143,19 @@ def test_prekeyed_lines_are_not_cut(lines):
     cells, denoms = as_table(got)
     assert cells == {("01001", 1, 1): 8, ("01001", 2, 1): 10, ("01001", 3, 1): 2, ("01001", 1, 2): 5}
     assert denoms == {"01001": 31}
+
+
+@pytest.mark.parametrize("lattice", LATTICES)
+def test_surrogate_set_matches_single_surrogates(polygons, lines, points, regions, lattice):
+    from gridweave.operators.allocate import surrogate_set
+
+    for layer, mode, specs in (
+        (polygons, "total", [(1, "weight", None), (2, None, None), (3, None, "gridcode = 21")]),
+        (lines, "rate", [(1, None, None), (2, "weight", None)]),
+        (points, "rate", [(1, None, None), (2, "weight", None)]),
+    ):
+        together = surrogate_set(layer, GRID, specs, regions=regions, mode=mode, lattice=lattice)
+        for code, weight, where in specs:
+            alone = surrogate(layer, GRID, code, regions=regions, weight=weight, mode=mode, where=where,
+                              lattice=lattice)
+            assert as_table(together.where(F.col("code") == code)) == as_table(alone)
