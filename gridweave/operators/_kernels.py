@@ -536,3 +536,181 @@ def grid_cut_batch(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarra
     cb = np.floor((mx - nx - gx) / dx).astype(np.int64)
     rb = np.floor((my - ny - gy) / dy).astype(np.int64)
     return s_idx, (t1 - t0) * ln, ca, ra, cb, rb
+
+
+# --------------------------------------------------------------------------- validity and repair
+
+def _crossings(ring: np.ndarray):
+    """Proper crossings between non-adjacent edges of a closed ring: ``(i, j, ti, tj, x, y)`` arrays."""
+    n = len(ring)
+    a = ring
+    b = np.roll(ring, -1, axis=0)
+    x0, x1 = np.minimum(a[:, 0], b[:, 0]), np.maximum(a[:, 0], b[:, 0])
+    order = np.argsort(x0, kind="stable")
+    end = np.searchsorted(x0[order], x1[order], side="right")
+    counts = np.maximum(end - np.arange(n) - 1, 0)
+    total = int(counts.sum())
+    if total == 0:
+        return None
+    ii = np.repeat(np.arange(n), counts)
+    starts = np.cumsum(counts) - counts
+    jj = ii + 1 + (np.arange(total) - np.repeat(starts, counts))
+    i, j = order[ii], order[jj]
+    adjacent = (np.abs(i - j) == 1) | (np.abs(i - j) == n - 1)
+    i, j = i[~adjacent], j[~adjacent]
+    if len(i) == 0:
+        return None
+    p, r = a[i], b[i] - a[i]
+    q, s = a[j], b[j] - a[j]
+    den = r[:, 0] * s[:, 1] - r[:, 1] * s[:, 0]
+    ok = den != 0
+    qp = q - p
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = (qp[:, 0] * s[:, 1] - qp[:, 1] * s[:, 0]) / den
+        u = (qp[:, 0] * r[:, 1] - qp[:, 1] * r[:, 0]) / den
+    hit = ok & (t > 0) & (t < 1) & (u > 0) & (u < 1)
+    if not hit.any():
+        return None
+    i, j, t, u = i[hit], j[hit], t[hit], u[hit]
+    pts = p[hit] + t[:, None] * r[hit]
+    return i, j, t, u, pts
+
+
+def _split_loops(ring: np.ndarray, cross) -> list[np.ndarray]:
+    """Split a self-crossing ring at its crossing points into simple loops (its lobes)."""
+    i, j, t, u, pts = cross
+    inserts: dict[int, list] = {}
+    for k in range(len(i)):
+        inserts.setdefault(int(i[k]), []).append((float(t[k]), k))
+        inserts.setdefault(int(j[k]), []).append((float(u[k]), k))
+    seq = []
+    for e in range(len(ring)):
+        seq.append((tuple(ring[e]), None))
+        for _, k in sorted(inserts.get(e, [])):
+            seq.append((tuple(pts[k]), k))
+    loops, stack, seen = [], [], {}
+    for xy, k in seq:
+        if k is not None and k in seen:
+            start = seen.pop(k)
+            loop = stack[start:]
+            del stack[start + 1:]
+            for kk in [kk for kk, pos in seen.items() if pos > start]:
+                seen.pop(kk)
+            if len(loop) >= 3:
+                loops.append(np.array(loop))
+            continue
+        if k is not None:
+            seen[k] = len(stack)
+        stack.append(xy)
+    if len(stack) >= 3:
+        loops.append(np.array(stack))
+    return loops
+
+
+def _signed_area(r: np.ndarray) -> float:
+    x, y = r[:, 0] - r[0, 0], r[:, 1] - r[0, 1]
+    return 0.5 * float(np.sum(x * np.roll(y, -1) - np.roll(x, -1) * y))
+
+
+def repair_polygon(parts: list[list[np.ndarray]]):
+    """Check one polygon and repair it if invalid.
+
+    Returns ``(problems, parts)``: the problems found (``unclosed``,
+    ``repeated_vertex``, ``degenerate_ring``, ``self_crossing``) and the
+    repaired parts (the input parts, unchanged, when there is no problem).
+    Repair closes rings, drops repeated vertices and degenerate rings, and
+    splits self-crossing rings into their lobes; shells become
+    counter-clockwise and holes clockwise.
+    """
+    problems: set[str] = set()
+    out = []
+    for rings in parts:
+        fixed_part = []
+        for ri, ring in enumerate(rings):
+            r = np.asarray(ring, dtype=np.float64)
+            if len(r) and not np.array_equal(r[0], r[-1]):
+                problems.add("unclosed")
+            else:
+                r = r[:-1]
+            keep = np.ones(len(r), dtype=bool)
+            if len(r) > 1:
+                keep[1:] = np.any(r[1:] != r[:-1], axis=1)
+                if len(r) > 1 and np.array_equal(r[0], r[-1]):
+                    keep[-1] = False
+            if not keep.all():
+                problems.add("repeated_vertex")
+            r = r[keep]
+            if len(r) < 3 or abs(_signed_area(r)) == 0.0:
+                problems.add("degenerate_ring")
+                continue
+            cross = _crossings(r)
+            lobes = [r]
+            if cross is not None:
+                problems.add("self_crossing")
+                lobes = [lp for lp in _split_loops(r, cross) if abs(_signed_area(lp)) > 0]
+            for lp in lobes:
+                ccw = _signed_area(lp) > 0
+                if (ri == 0) != ccw:
+                    lp = lp[::-1]
+                fixed_part.append((ri == 0, np.vstack([lp, lp[:1]])))
+        shells = [r for is_shell, r in fixed_part if is_shell]
+        holes = [r for is_shell, r in fixed_part if not is_shell]
+        if not shells:
+            continue
+        groups = [[s] for s in shells]
+        for h in holes:
+            target = 0
+            for gi, s in enumerate(shells):
+                if _even_odd([s[:-1]], h[:1, 0], h[:1, 1])[0]:
+                    target = gi
+                    break
+            groups[target].append(h)
+        out.extend(groups)
+    if not problems:
+        return [], parts
+    return sorted(problems), out
+
+
+def polygon_parts_column(arr: pa.Array) -> list[list[list[np.ndarray]] | None]:
+    """Decode an Arrow ``Polygons`` column keeping parts: per row a list of parts, each a list of rings."""
+    if isinstance(arr, pa.ChunkedArray):
+        arr = pa.concat_arrays(arr.chunks) if arr.num_chunks else pa.array([], arr.type)
+    valid = np.asarray(arr.is_valid())
+    po = np.asarray(arr.offsets)
+    parts = arr.values
+    ro = np.asarray(parts.offsets)
+    rings = parts.values
+    vo = np.asarray(rings.offsets)
+    pts = rings.values
+    xs = np.asarray(pts.field("x").to_numpy(zero_copy_only=False), dtype=np.float64)
+    ys = np.asarray(pts.field("y").to_numpy(zero_copy_only=False), dtype=np.float64)
+    out = []
+    for i in range(len(arr)):
+        if not valid[i]:
+            out.append(None)
+            continue
+        out.append([[np.column_stack((xs[vo[r]:vo[r + 1]], ys[vo[r]:vo[r + 1]])) for r in range(ro[p], ro[p + 1])]
+                    for p in range(po[i], po[i + 1])])
+    return out
+
+
+def parts_to_arrow(rows: list[list[list[np.ndarray]] | None]) -> pa.Array:
+    """Encode per-row parts (lists of rings) as an Arrow ``Polygons`` column; None stays null."""
+    part_off, ring_off, vert_off = [0], [0], [0]
+    xs, ys, valid = [], [], []
+    for parts in rows:
+        valid.append(parts is not None)
+        for rings in parts or []:
+            for r in rings:
+                xs.append(r[:, 0])
+                ys.append(r[:, 1])
+                vert_off.append(vert_off[-1] + len(r))
+            ring_off.append(ring_off[-1] + len(rings))
+        part_off.append(part_off[-1] + len(parts or []))
+    x = np.concatenate(xs) if xs else np.zeros(0)
+    y = np.concatenate(ys) if ys else np.zeros(0)
+    pts = pa.StructArray.from_arrays([pa.array(x, pa.float64()), pa.array(y, pa.float64())], names=["x", "y"])
+    ring_arr = pa.ListArray.from_arrays(pa.array(vert_off, pa.int32()), pts)
+    part_arr = pa.ListArray.from_arrays(pa.array(ring_off, pa.int32()), ring_arr)
+    mask = pa.array([not v for v in valid], pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(part_off, pa.int32()), part_arr, mask=mask)

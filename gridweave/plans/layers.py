@@ -6,6 +6,7 @@ work in the JVM, prunes unread columns and pushes filters to the reader.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 
 from gridweave.functions import measure as M
 from gridweave.functions.projection import forward, inverse
-from gridweave.model import LAMBERT_40N97W, LONLAT, Crs
+from gridweave.functions.measure import is_empty
+from gridweave.model import LAMBERT_40N97W, LONLAT, Crs, geometry_kind
 from gridweave.operators import layers as L
+from gridweave.operators.overlay import spread
+from gridweave.operators.repair import repair
 from gridweave.plans import common as C
 from gridweave.plans.recipes import selected
+from gridweave.session import output_dir
 from gridweave.sources.tables import Tables
 
 #: Projection families a catalog row may name.
@@ -217,3 +222,78 @@ FILTER_RULES_SQL = """
 SELECT site_fid FROM point_sites
 WHERE coalesce(layer IN ('mines', 'schools'), false) AND coalesce(dev_stat NOT IN ('Occurrence'), true)
 """
+
+
+def layer_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land-cover and block-group shapes checked for validity; invalid ones repaired, valid ones untouched.
+
+    Columns: ``layer, feature_id, valid, problems, geom`` (null shapes keep a null flag).
+    """
+
+    t = Tables(spark, tables_dir)
+    out = None
+    for name in ("land_cover", "block_groups"):
+        df = t(name).select(F.col(LAYER_KEYS[name]).cast("long").alias("feature_id"), "geom")
+        part = repair(spread(df), ["feature_id"]).select(F.lit(name).alias("layer"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+#: Numeric weight attributes of each layer that get a density column on ingest.
+DENSITY_ATTRS = {
+    "block_groups": C.BLOCK_GROUP_ATTRS,
+    "road_links": ["aadt"],
+    "rail_lines": ["dens"],
+    "point_sites": ["total", "rev_truck"],
+}
+
+
+def ingest_layer(df: DataFrame, name: str, source: Crs, target: Crs) -> DataFrame:
+    """One layer made ready for overlays: reprojected, polygons repaired, measure and densities added."""
+
+    kind = geometry_kind(df)
+    out = L.reproject(df, source, target) if source != target else df
+    if kind == "polygon":
+        others = [c for c in out.columns if c != "geom"]
+        out = repair(spread(out), others).drop("problems")
+    out = L.with_measure(out, "measure")
+    dens = [a for a in DENSITY_ATTRS.get(name, []) if a in out.columns]
+    return L.with_density(out, dens, measure="measure") if dens else out
+
+
+def layer_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 target: Crs = LAMBERT_40N97W) -> DataFrame:
+    """Load every catalogued layer once and store it for reuse by many grids.
+
+    For each catalog row with a table: reproject from the catalog's projection
+    to ``target``, repair invalid polygons, add measure and densities, write
+    the layer (overwriting) to ``<out_dir>/<layer>``, and write rows without
+    geometry to ``<out_dir>/_quarantine/<layer>``. Returns one status row per
+    catalogued layer: ``layer, rows_in, rows_stored, rows_quarantined, status``.
+    """
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or output_dir(spark, "layer_ingest")
+    catalog = parse_catalog(t.layer_catalog).collect()
+    report = []
+    for row in catalog:
+        name = row["layer"]
+        if not t.exists(name):
+            report.append((name, None, None, None, "missing"))
+            continue
+        try:
+            source = Crs.from_proj(row["projection"], row["ellipsoid"])
+        except ValueError:
+            report.append((name, None, None, None, "unusable_projection"))
+            continue
+        df = t(name)
+    
+        empty = is_empty(F.col("geom"), geometry_kind(df))
+        df.where(empty).write.mode("overwrite").parquet(os.path.join(out_dir, "_quarantine", name))
+        ingest_layer(df.where(~empty), name, source, target).write.mode("overwrite").parquet(
+            os.path.join(out_dir, name))
+        n_in = spark.read.parquet(t.path(name)).count()
+        n_stored = spark.read.parquet(os.path.join(out_dir, name)).count()
+        n_bad = spark.read.parquet(os.path.join(out_dir, "_quarantine", name)).count()
+        report.append((name, n_in, n_stored, n_bad, "loaded"))
+    return spark.createDataFrame(report, "layer string, rows_in bigint, rows_stored bigint, "
+                                         "rows_quarantined bigint, status string")
