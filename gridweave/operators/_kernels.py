@@ -640,7 +640,7 @@ def repair_polygon(parts: list[list[np.ndarray]]):
             if not keep.all():
                 problems.add("repeated_vertex")
             r = r[keep]
-            if len(r) < 3 or abs(_signed_area(r)) == 0.0:
+            if len(r) < 3:
                 problems.add("degenerate_ring")
                 continue
             cross = _crossings(r)
@@ -648,6 +648,9 @@ def repair_polygon(parts: list[list[np.ndarray]]):
             if cross is not None:
                 problems.add("self_crossing")
                 lobes = [lp for lp in _split_loops(r, cross) if abs(_signed_area(lp)) > 0]
+            elif abs(_signed_area(r)) == 0.0:
+                problems.add("degenerate_ring")
+                continue
             for lp in lobes:
                 ccw = _signed_area(lp) > 0
                 if (ri == 0) != ccw:

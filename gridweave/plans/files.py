@@ -139,7 +139,7 @@ def export_lines(surrogates: DataFrame, suffix: str = "NOFILL", domain: str | No
 
 
 def surrogate_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     overwrite: bool = True, grid: str = C.DEFAULT_GRID) -> DataFrame:
+                     overwrite: bool = False, grid: str = C.DEFAULT_GRID) -> DataFrame:
     """Write the residents surrogate (USA, 201) as model-ready text; returns the written lines.
 
     Writing into existing output is an error unless ``overwrite`` is set.

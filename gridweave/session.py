@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -43,10 +44,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for the files a job writes: ``spark.gridweave.output.dir`` if set, else beside the checkpoints.
+    """A new folder for the files one job run writes.
 
-    Only a session with neither setting (a local test) falls back to a fresh
-    temporary folder.
+    It is made under ``spark.gridweave.output.dir`` if set, else beside the
+    session's checkpoint folder; only a session with neither setting (a local
+    test) falls back to a temporary folder. Each call gets its own folder, so
+    runs never overwrite each other unless the caller names ``out_dir``.
     """
     base = spark.conf.get("spark.gridweave.output.dir", None)
     if not base:
@@ -55,6 +58,6 @@ def output_dir(spark: SparkSession, name: str) -> str:
             base = os.path.join(ckpt.removeprefix("file:"), "gridweave-output")
     if not base:
         base = tempfile.mkdtemp(prefix="gridweave-output-")
-    path = os.path.join(base, name)
+    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=True)
     return path
