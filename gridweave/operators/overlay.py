@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from gridweave.model import POLYGONS, Grid, TileLattice
 from gridweave.operators import _kernels as K
+from gridweave.sources.tables import spread
 
 PIECE_FIELDS = [
     T.StructField("tc", T.IntegerType()),
@@ -209,20 +210,6 @@ def measure_whole(df: DataFrame, grid: Grid | None, keep: list[str], geom: str =
     return df.mapInArrow(run, out_schema)
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a coarsely split layer over all task slots before per-record work.
-
-    A layer stored in few large files arrives in few partitions and would be
-    measured by few tasks; it is repartitioned (by ``key`` if given). A layer
-    already split at least as finely as the cluster is left alone, so large
-    inputs pay no extra shuffle.
-    """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, key) if key else df.repartition(n)
-
-
 _PREPARED: dict[tuple, DataFrame] = {}
 
 

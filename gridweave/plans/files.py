@@ -71,13 +71,16 @@ def qa_files(spark: SparkSession, tables_dir: str, tolerance: float = P.SUM_TOLE
              out_dir: str | None = None) -> DataFrame:
     """Per domain, code and region of all files: rows, fraction sum, largest fraction and status.
 
-    Quarantined lines are reported per file in ``<out_dir>/quarantine`` (Parquet).
+    Quarantined lines are reported separately as Parquet tables in
+    ``out_dir``: ``quarantine`` (file, line number and text of every
+    malformed line) and ``quarantine_per_file`` (count per file).
     """
     lines = _lines(spark, tables_dir)
     out_dir = out_dir or output_dir(spark, "qa_files")
-    report = (X.quarantine(lines).groupBy("file_name")
-              .agg(F.count("*").alias("n_bad"), F.collect_list(F.struct("line_no", "text")).alias("lines")))
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    bad = X.quarantine(lines)
+    bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    (spark.read.parquet(os.path.join(out_dir, "quarantine")).groupBy("file_name")
+     .agg(F.count("*").alias("n_bad")).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine_per_file")))
     return P.summary(X.good_rows(lines), ["domain", "code", "region_id"], tolerance=tolerance)
 
 
