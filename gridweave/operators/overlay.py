@@ -212,19 +212,38 @@ def measure_whole(df: DataFrame, grid: Grid | None, keep: list[str], geom: str =
 
 _PREPARED: dict[tuple, DataFrame] = {}
 
+#: Setting for the largest region-piece table (estimated bytes) sent whole to every task.
+BROADCAST_SETTING = "spark.gridweave.regions.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def piece_bytes(pieces: DataFrame) -> int:
+    """Estimated size of a piece table: 16 bytes per vertex, 16 per ring and 96 per row."""
+    rings = F.coalesce(F.size(F.flatten("piece")), F.lit(0))
+    vertices = F.coalesce(F.size(F.flatten(F.flatten("piece"))), F.lit(0))
+    row = pieces.select(F.count("*").alias("n"), F.sum(rings).alias("r"), F.sum(vertices).alias("v")).first()
+    return 96 * int(row["n"] or 0) + 16 * int(row["r"] or 0) + 16 * int(row["v"] or 0)
+
 
 def region_pieces(regions: DataFrame, lattice: TileLattice) -> DataFrame:
     """Region rows cut into tile pieces, with the work spread over all task slots.
 
     Regions are cut once per session and kept (memory, spilling to disk): every
     surrogate, for every grid, reuses the same pieces. Lost blocks are rebuilt
-    from the region scan.
+    from the region scan. The pieces are measured once; when they fit under
+    ``spark.gridweave.regions.broadcastBytes`` (default 256 MiB) they are
+    marked for broadcast, so the much larger feature side of every overlay
+    joins them in place without a shuffle and a hot tile costs no single
+    task. Larger region tables are joined by a shuffle on the tile key,
+    where adaptive execution splits hot tiles.
     """
     src = regions.select("region_id", "geom")
     spark = src.sparkSession
     key = (id(spark.sparkContext), src.semanticHash(), lattice)
     if key not in _PREPARED:
-        _PREPARED[key] = polygon_tiles(spread(src, "region_id"), lattice).persist(StorageLevel.MEMORY_AND_DISK)
+        pieces = polygon_tiles(spread(src, "region_id"), lattice).persist(StorageLevel.MEMORY_AND_DISK)
+        limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        _PREPARED[key] = F.broadcast(pieces) if piece_bytes(pieces) <= limit else pieces
     return _PREPARED[key]
 
 

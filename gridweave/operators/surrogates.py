@@ -1,4 +1,4 @@
-"""Surrogates: cell and region totals and the fraction join.
+"""Surrogates: cell and region totals and the fraction step.
 
 A surrogate row says which fraction of a region's weight falls in one grid
 cell::
@@ -10,12 +10,14 @@ cell::
 Measured pieces arrive as rows ``region_id, col, row, w`` where a null
 ``col`` marks a region-level term. One hash aggregate computes both sums
 (map-side partial aggregation first, so a hot region is pre-summed before
-the shuffle); the denominator side is one row per region.
+the shuffle). The region total then reaches its cells through a window over
+the aggregated rows, so the overlay that produced the pieces runs once; the
+window's shuffle moves only aggregated rows, at most one per region and cell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridweave.model import SURROGATE_COLUMNS, Grid
@@ -26,44 +28,38 @@ def valid_weight(k: Column) -> Column:
     return k.isNotNull() & ~F.isnan(k)
 
 
-def cell_and_region_totals(terms: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def cell_and_region_totals(terms: DataFrame, grid: Grid, keys: list[str] | None = None) -> DataFrame:
     """Sum weighted measures per (keys, region, cell) and per (keys, region) in one aggregate.
 
-    ``terms`` has ``region_id, col, row, w`` (null ``col`` for region-level terms).
+    ``terms`` has ``region_id, col, row, w`` (null ``col`` for region-level
+    terms). Cells off the grid are dropped before the shuffle; region-level
+    terms are kept whole, since the denominator counts weight off the grid.
     """
     keys = keys or []
-    return terms.groupBy(*keys, "region_id", "col", "row").agg(F.sum("w").alias("v"))
+    kept = terms.where(F.col("col").isNull() | grid.on_grid(F.col("col"), F.col("row")))
+    return kept.groupBy(*keys, "region_id", "col", "row").agg(F.sum("w").alias("v"))
 
 
-def cell_totals(totals: DataFrame, grid: Grid, keys: list[str] | None = None) -> DataFrame:
-    keys = keys or []
-    return (totals.where(F.col("col").isNotNull() & grid.on_grid(F.col("col"), F.col("row")))
-            .select(*keys, "region_id", "col", "row", F.col("v").alias("numer")))
-
-
-def region_totals(totals: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    keys = keys or []
-    return totals.where(F.col("col").isNull()).select(*keys, "region_id", F.col("v").alias("denom"))
+def fractions(totals: DataFrame, code: int | Column | None, keys: list[str] | None = None) -> DataFrame:
+    """Give each cell total its region's total, drop zeros, divide and stamp the code.
 
-
-def fractions(numer: DataFrame, denom: DataFrame, code: int | Column | None,
-              keys: list[str] | None = None) -> DataFrame:
-    """Join numerators to denominators on the region, drop zeros, divide and stamp the code."""
+    ``totals`` comes from ``cell_and_region_totals``. A region without a
+    region-level row has a null denominator and yields no rows.
+    """
     keys = keys or []
-    joined = numer.join(denom, keys + ["region_id"], "inner").where((F.col("numer") != 0) & (F.col("denom") != 0))
+    region = Window.partitionBy(*keys, "region_id")
+    with_denom = totals.withColumn("denom", F.sum(F.when(F.col("col").isNull(), F.col("v"))).over(region))
+    kept = with_denom.where(F.col("col").isNotNull() & (F.col("v") != 0) & (F.col("denom") != 0))
     code_col = F.col("code") if code is None else (code if isinstance(code, Column) else F.lit(int(code)))
     out_keys = [k for k in keys if k != "code"]
-    return joined.select(*out_keys, code_col.cast("int").alias("code"), "region_id",
-                         F.col("col").cast("int").alias("col"), F.col("row").cast("int").alias("row"),
-                         (F.col("numer") / F.col("denom")).alias("frac"), "numer", "denom")
+    return kept.select(*out_keys, code_col.cast("int").alias("code"), "region_id",
+                       F.col("col").cast("int").alias("col"), F.col("row").cast("int").alias("row"),
+                       (F.col("v") / F.col("denom")).alias("frac"), F.col("v").alias("numer"), "denom")
 
 
 def assemble(terms: DataFrame, grid: Grid, code: int | None, keys: list[str] | None = None) -> DataFrame:
     """Weighted pieces (``region_id, col, row, w``) → surrogate rows."""
-    keys = keys or []
-    totals = cell_and_region_totals(terms, keys)
-    return fractions(cell_totals(totals, grid, keys), region_totals(totals, keys),
-                     code if code is not None else None, keys)
+    return fractions(cell_and_region_totals(terms, grid, keys), code, keys)
 
 
 def surrogate_columns(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ region key, the county regions. Output columns are always
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridweave.operators import layers as L
@@ -68,23 +68,26 @@ def multi_grid_residents(spark: SparkSession, tables_dir: str, code: int = 201)
     """Residents for every grid in the grid table, from one overlay pass measuring all grids.
 
     Region totals do not depend on the grid, so they are computed once and
-    joined to every grid's cell totals.
+    reach every grid's cells of the region through one window over the
+    aggregated rows (the overlay itself runs once).
     """
     t = Tables(spark, tables_dir)
     grids = C.load_grids(t)
     bg = C.projected_block_groups(t).withColumnRenamed("bg_fid", "feature_id")
     terms = multi_grid_terms(bg, grids, C.regions(t, "USA"), "pop2016", "total")
-    totals = terms.groupBy("grid", "region_id", "col", "row").agg(F.sum("w").alias("v"))
-    denom = totals.where(F.col("grid").isNull()).select("region_id", F.col("v").alias("denom"))
     names = F.create_map(*[x for i, g in enumerate(grids) for x in (F.lit(i), F.lit(g.name))])
     on_grid = None
     for i, g in enumerate(grids):
         cond = (F.col("grid") == i) & g.on_grid(F.col("col"), F.col("row"))
         on_grid = cond if on_grid is None else (on_grid | cond)
-    numer = totals.where(F.col("grid").isNotNull() & on_grid).withColumnRenamed("v", "numer")
-    joined = numer.join(denom, "region_id").where((F.col("numer") != 0) & (F.col("denom") != 0))
-    return joined.select(names[F.col("grid")].alias("grid_name"), F.lit(int(code)).alias("code"), "region_id",
-                         "col", "row", (F.col("numer") / F.col("denom")).alias("frac"), "numer", "denom")
+    totals = (terms.where(F.col("grid").isNull() | on_grid)
+              .groupBy("grid", "region_id", "col", "row").agg(F.sum("w").alias("v")))
+    region = Window.partitionBy("region_id")
+    with_denom = totals.withColumn("denom", F.sum(F.when(F.col("grid").isNull(), F.col("v"))).over(region))
+    kept = with_denom.where(F.col("grid").isNotNull() & (F.col("v") != 0) & (F.col("denom") != 0))
+    return kept.select(names[F.col("grid")].alias("grid_name"), F.lit(int(code)).alias("code"), "region_id",
+                       "col", "row", (F.col("v") / F.col("denom")).alias("frac"), F.col("v").alias("numer"),
+                       "denom")
 
 
 # ----------------------------------------------------------------------------- land cover
