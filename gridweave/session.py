@@ -46,18 +46,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new folder for the files one job run writes.
 
-    It is made under ``spark.gridweave.output.dir`` if set, else beside the
-    session's checkpoint folder; only a session with neither setting (a local
-    test) falls back to a temporary folder. Each call gets its own folder, so
-    runs never overwrite each other unless the caller names ``out_dir``.
+    It is named under ``spark.gridweave.output.dir`` if set, else beside the
+    session's shared checkpoint folder, keeping that folder's scheme (HDFS,
+    object store or a shared mount); Spark's writers create it. Each call
+    gets its own folder, so runs never overwrite each other unless the
+    caller names ``out_dir``. Only a local-mode session with neither setting
+    falls back to a temporary folder on this machine.
     """
     base = spark.conf.get("spark.gridweave.output.dir", None)
     if not base:
         ckpt = checkpoint_dir(spark)
         if ckpt:
-            base = os.path.join(ckpt.removeprefix("file:"), "gridweave-output")
+            base = f"{ckpt.rstrip('/')}/gridweave-output"
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.gridweave.output.dir or spark.checkpoint.dir to a folder all executors share")
         base = tempfile.mkdtemp(prefix="gridweave-output-")
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,20 +4,17 @@ Reading: surrogate files arrive as rows ``file_name, line_no, line``. A data
 line is tab-separated ``code, region, col, row, fraction`` optionally followed
 by ``!, numerator, denominator``; blank lines and ``#`` lines are not data.
 
-Writing: lines are range-partitioned and sorted by ``(file_name, line_no)``
-and written by Spark as ordered part files, one folder per file name; each
-folder's parts are then joined, in part order, into the final text file. No
-file's lines are ever gathered on the driver or in a single task.
+Writing: each file's lines are hashed to one task, sorted by line number and
+written by Spark as one part file, which is renamed to the file's name. No
+line ever passes through the driver.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -89,45 +86,64 @@ def surrogate_line(code: Column, region_id: Column, col: Column, row: Column, fr
     return F.when(numer.isNotNull() & denom.isNotNull(), F.concat_ws("\t", base, tail)).otherwise(base)
 
 
-def existing_outputs(out_dir: str, names: list[str]) -> list[str]:
-    return [n for n in names if os.path.exists(os.path.join(out_dir, n))]
+def _hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop ``Path`` and its file system, so files go wherever the path points (local, HDFS, object store)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def existing_outputs(spark: SparkSession, out_dir: str, names: list[str]) -> list[str]:
+    found = []
+    for n in names:
+        path, fs = _hadoop_path(spark, f"{out_dir.rstrip('/')}/{n}")
+        if fs.exists(path):
+            found.append(n)
+    return found
 
 
 def write_text_files(lines: DataFrame, out_dir: str, overwrite: bool = False) -> list[str]:
     """Write ``file_name, line_no, line`` rows as text files ``out_dir/<file_name>``, lines in order.
 
-    Fails if any target file exists, unless ``overwrite``. Returns the paths written.
+    Each file's lines are hashed to one task, sorted there by line number and
+    written by Spark as a single part file; the part file is then renamed to
+    its final name through the Hadoop file system (a metadata step: no line
+    passes through the driver). A file's size is bounded by the grid and the
+    region count, not by the input layers. Fails if any target file exists,
+    unless ``overwrite``. Returns the paths written.
     """
+    spark = lines.sparkSession
     names = [r[0] for r in lines.select("file_name").distinct().collect()]
-    taken = existing_outputs(out_dir, names)
+    taken = existing_outputs(spark, out_dir, names)
     if taken and not overwrite:
         raise FileExistsError(f"output exists: {', '.join(sorted(taken))}")
-    os.makedirs(out_dir, exist_ok=True)
-    staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex}")
-    tagged = lines.withColumn("_part", F.col("file_name"))
-    (tagged.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-     .select("_part", "line").write.partitionBy("_part").text(staging))
+    base = out_dir.rstrip("/")
+    staging = f"{base}/_staging-{uuid.uuid4().hex}"
+    (lines.select(F.col("file_name").alias("_part"), "line_no", "line")
+     .repartition("_part").sortWithinPartitions("_part", "line_no")
+     .select("_part", "line")
+     .write.option("maxRecordsPerFile", 0).partitionBy("_part").text(staging))
+    staging_path, fs = _hadoop_path(spark, staging)
+    folders = {}
+    for status in fs.listStatus(staging_path):
+        entry = status.getPath().getName()
+        if status.isDirectory() and entry.startswith("_part="):
+            folders[_unescape(entry[len("_part="):])] = status.getPath()
     written = []
     for name in names:
-        folder = _partition_folder(staging, name)
-        target = os.path.join(out_dir, name)
-        with open(target + ".tmp", "wb") as out:
-            for part in sorted(p for p in os.listdir(folder) if p.startswith("part-")):
-                with open(os.path.join(folder, part), "rb") as src:
-                    shutil.copyfileobj(src, out)
-        os.replace(target + ".tmp", target)
-        written.append(target)
-    shutil.rmtree(staging)
+        parts = sorted((st.getPath() for st in fs.listStatus(folders[name])
+                        if st.getPath().getName().startswith("part-")), key=lambda q: q.getName())
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file for {name}, found {len(parts)}")
+        target, _ = _hadoop_path(spark, f"{base}/{name}")
+        if fs.exists(target):
+            fs.delete(target, False)
+        if not fs.rename(parts[0], target):
+            raise OSError(f"could not move the written lines of {name} into place")
+        written.append(f"{base}/{name}")
+    fs.delete(staging_path, True)
     return written
 
 
-def _partition_folder(staging: str, name: str) -> str:
-    for entry in os.listdir(staging):
-        if entry.startswith("_part=") and _unescape(entry[len("_part="):]) == name:
-            return os.path.join(staging, entry)
-    raise FileNotFoundError(name)
-
-
 def _unescape(text: str) -> str:
     out, i = [], 0
     while i < len(text):
