@@ -265,6 +265,10 @@ def slab_areas(polys: list[list[np.ndarray]], lattice: tuple[float, float, float
     hi = min(x1[lab == k].max() for k in range(npoly))
     if lo >= hi:
         return empty
+    if npoly > 1:
+        # Only edges reaching into the common x range can bound a slab there.
+        near = (x1 > lo) & (x0 < hi)
+        x0, x1, y0, y1, lab = x0[near], x1[near], y0[near], y1[near], lab[near]
     # Local origin on a lattice point keeps coordinates small and lattice lines exact.
     if lattice is not None:
         gx, gy, dx, dy = lattice

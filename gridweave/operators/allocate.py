@@ -49,28 +49,31 @@ def surrogate(weights: DataFrame, grid: Grid, code: int | None, regions: DataFra
     """
     keys = keys or []
     kind = geometry_kind(weights)
-    layer = L.select_where(weights, where).where(F.col("geom").isNotNull())
+    layer = L.select_where(weights, where)
+    if kind != "polygon":
+        layer = layer.where(F.col("geom").isNotNull())
     measure = L.measure_of(layer)
     k = weight_column(layer, weight, mode, measure)
     cols = [F.col(feature_id).alias("feature_id"), k.alias("k"), F.col("geom")] + [F.col(c) for c in keys]
+    usable = valid_weight(F.col("k")) & (F.col("k") != 0)
     if region_key is not None:
         rk = F.expr(region_key) if isinstance(region_key, str) else region_key
         cols.append(rk.alias("region_id"))
-    layer = layer.select(*cols).where(valid_weight(F.col("k")) & (F.col("k") != 0))
-    if region_key is not None:
-        layer = layer.where(F.col("region_id").isNotNull())
+        usable = usable & F.col("region_id").isNotNull()
+    layer = layer.select(*cols)
     lattice = lattice or OVERLAY_LATTICE
-    layer = O.spread(layer)
     if kind == "polygon":
+        # Polygon steps skip null shapes and take the weight test after cutting, so the
+        # test is not pushed under the (possibly reprojected) geometry into the scan.
         if region_key is not None:
-            pieces = O.measure_whole(layer, grid, ["feature_id", "k", "region_id"] + keys)
+            pieces = O.measure_whole(layer, grid, ["feature_id", "k", "region_id"] + keys).where(usable)
         else:
-            pieces = O.cut_polygons(layer, regions, lattice, grid, ["feature_id", "k"] + keys)
+            pieces = O.cut_polygons(layer, regions, lattice, grid, ["feature_id", "k"] + keys, keep=usable)
         terms = pieces.select(*keys, "region_id", "col", "row", (F.col("k") * F.col("area")).alias("w"))
     elif kind == "line":
-        terms = LN.line_terms(layer, grid, regions if region_key is None else None, lattice, keys)
+        terms = LN.line_terms(layer.where(usable), grid, regions if region_key is None else None, lattice, keys)
     else:
-        terms = PT.point_terms(layer, grid, regions if region_key is None else None, lattice, keys)
+        terms = PT.point_terms(layer.where(usable), grid, regions if region_key is None else None, lattice, keys)
     return assemble(terms, grid, code, keys)
 
 
@@ -81,11 +84,10 @@ def multi_grid_terms(weights: DataFrame, grids: list[Grid], regions: DataFrame,
     Returns ``grid, region_id, col, row, w`` where ``grid`` indexes ``grids``;
     rows with null ``grid`` (and ``col``) are the region totals shared by all grids.
     """
-    layer = weights.where(F.col("geom").isNotNull())
-    k = weight_column(layer, weight, mode, L.measure_of(layer))
-    layer = O.spread(layer.select("feature_id", "geom", k.alias("k"))
-                     .where(valid_weight(F.col("k")) & (F.col("k") != 0)))
-    pieces = O.cut_polygons(layer, regions, lattice or OVERLAY_LATTICE, grids, ["feature_id", "k"])
+    k = weight_column(weights, weight, mode, L.measure_of(weights))
+    layer = weights.select("feature_id", "geom", k.alias("k"))
+    usable = valid_weight(F.col("k")) & (F.col("k") != 0)
+    pieces = O.cut_polygons(layer, regions, lattice or OVERLAY_LATTICE, grids, ["feature_id", "k"], keep=usable)
     return pieces.select("grid", "region_id", "col", "row", (F.col("k") * F.col("area")).alias("w"))
 
 
@@ -101,7 +103,7 @@ def surrogate_set(weights: DataFrame, grid: Grid, specs: list[tuple[int, str | C
     ``code`` per row.
     """
     kind = geometry_kind(weights)
-    layer = weights.where(F.col("geom").isNotNull())
+    layer = weights if kind == "polygon" else weights.where(F.col("geom").isNotNull())
     measure = L.measure_of(layer)
     kcols = {}
     for code, weight, where in specs:
@@ -110,32 +112,29 @@ def surrogate_set(weights: DataFrame, grid: Grid, specs: list[tuple[int, str | C
             k = F.when(F.coalesce(F.expr(where), F.lit(False)), k)
         kcols[f"k_{int(code)}"] = k
     cols = [F.col("feature_id"), F.col("geom")] + [k.alias(n) for n, k in kcols.items()]
+    usable = None
+    for n in kcols:
+        ok = valid_weight(F.col(n)) & (F.col(n) != 0)
+        usable = ok if usable is None else (usable | ok)
     if region_key is not None:
         rk = F.expr(region_key) if isinstance(region_key, str) else region_key
         cols.append(rk.alias("region_id"))
+        usable = usable & F.col("region_id").isNotNull()
     layer = layer.select(*cols)
-    any_k = None
-    for n in kcols:
-        ok = valid_weight(F.col(n)) & (F.col(n) != 0)
-        any_k = ok if any_k is None else (any_k | ok)
-    layer = layer.where(any_k)
-    if region_key is not None:
-        layer = layer.where(F.col("region_id").isNotNull())
-    layer = O.spread(layer)
     lattice = lattice or OVERLAY_LATTICE
     names = list(kcols)
     cut_regions = regions if region_key is None else None
     if kind == "polygon":
         if region_key is not None:
-            pieces = O.measure_whole(layer, grid, ["feature_id", "region_id", *names])
+            pieces = O.measure_whole(layer, grid, ["feature_id", "region_id", *names]).where(usable)
         else:
-            pieces = O.cut_polygons(layer, regions, lattice, grid, ["feature_id", *names])
+            pieces = O.cut_polygons(layer, regions, lattice, grid, ["feature_id", *names], keep=usable)
         measured = pieces.withColumnRenamed("area", "m")
     elif kind == "line":
-        pieces = LN.line_pieces(layer.withColumn("k", F.lit(1.0)), grid, cut_regions, lattice, names)
+        pieces = LN.line_pieces(layer.where(usable).withColumn("k", F.lit(1.0)), grid, cut_regions, lattice, names)
         measured = pieces.withColumnRenamed("length", "m")
     else:
-        measured = PT.point_terms(layer.withColumn("k", F.lit(1.0)), grid, cut_regions, lattice, names)
+        measured = PT.point_terms(layer.where(usable).withColumn("k", F.lit(1.0)), grid, cut_regions, lattice, names)
         measured = measured.withColumnRenamed("w", "m")
     per_code = F.array(*[F.struct(F.lit(int(n[2:])).alias("code"), (F.col(n) * F.col("m")).alias("w"))
                          for n in names])

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 
 from gridweave.model import POLYGONS, Grid, TileLattice
 from gridweave.operators import _kernels as K
-from gridweave.sources.tables import spread
 
 PIECE_FIELDS = [
     T.StructField("tc", T.IntegerType()),
@@ -226,7 +225,7 @@ def piece_bytes(pieces: DataFrame) -> int:
 
 
 def region_pieces(regions: DataFrame, lattice: TileLattice) -> DataFrame:
-    """Region rows cut into tile pieces, with the work spread over all task slots.
+    """Region rows cut into tile pieces.
 
     Regions are cut once per session and kept (memory, spilling to disk): every
     surrogate, for every grid, reuses the same pieces. Lost blocks are rebuilt
@@ -241,23 +240,29 @@ def region_pieces(regions: DataFrame, lattice: TileLattice) -> DataFrame:
     spark = src.sparkSession
     key = (id(spark.sparkContext), src.semanticHash(), lattice)
     if key not in _PREPARED:
-        pieces = polygon_tiles(spread(src, "region_id"), lattice).persist(StorageLevel.MEMORY_AND_DISK)
+        pieces = polygon_tiles(src, lattice).persist(StorageLevel.MEMORY_AND_DISK)
         limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         _PREPARED[key] = F.broadcast(pieces) if piece_bytes(pieces) <= limit else pieces
     return _PREPARED[key]
 
 
 def cut_polygons(features: DataFrame, regions: DataFrame, lattice: TileLattice,
-                 grid: Grid | list[Grid] | None = None, feature_cols: list[str] | None = None) -> DataFrame:
+                 grid: Grid | list[Grid] | None = None, feature_cols: list[str] | None = None,
+                 keep: Column | None = None) -> DataFrame:
     """Overlay polygon features with regions (and optionally a grid).
 
     ``features`` needs ``geom`` plus ``feature_cols``; ``regions`` needs
     ``region_id, geom``. Returns ``feature_cols, region_id, col, row, area``
     where rows with null ``col`` carry area(feature ∩ region row) and the
-    others area(feature ∩ region row ∩ cell).
+    others area(feature ∩ region row ∩ cell). ``keep`` (over ``feature_cols``)
+    selects features; it is applied to their tile pieces, so Spark cannot
+    move it under the features' geometry expressions into the scan.
     """
     feature_cols = feature_cols or ["feature_id"]
-    fp = tagged(polygon_tiles(features.select(*feature_cols, "geom"), lattice), "f")
+    tiles = polygon_tiles(features.select(*feature_cols, "geom"), lattice)
+    if keep is not None:
+        tiles = tiles.where(keep)
+    fp = tagged(tiles, "f")
     rp = tagged(region_pieces(regions, lattice), "r")
     pairs = meet(fp, "f", rp, "r")
     return measure_pairs(pairs, lattice, grid, [("f_piece", "f_full"), ("r_piece", "r_full")],

@@ -17,7 +17,6 @@ from gridweave.functions.projection import forward, inverse
 from gridweave.functions.measure import is_empty
 from gridweave.model import LAMBERT_40N97W, LONLAT, Crs, geometry_kind
 from gridweave.operators import layers as L
-from gridweave.operators.overlay import spread
 from gridweave.operators.repair import repair
 from gridweave.plans import common as C
 from gridweave.plans.recipes import selected
@@ -234,7 +233,7 @@ def layer_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = None
     for name in ("land_cover", "block_groups"):
         df = t(name).select(F.col(LAYER_KEYS[name]).cast("long").alias("feature_id"), "geom")
-        part = repair(spread(df), ["feature_id"]).select(F.lit(name).alias("layer"), "*")
+        part = repair(df, ["feature_id"]).select(F.lit(name).alias("layer"), "*")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -255,7 +254,7 @@ def ingest_layer(df: DataFrame, name: str, source: Crs, target: Crs) -> DataFram
     out = L.reproject(df, source, target) if source != target else df
     if kind == "polygon":
         others = [c for c in out.columns if c != "geom"]
-        out = repair(spread(out), others).drop("problems")
+        out = repair(out, others).drop("problems")
     out = L.with_measure(out, "measure")
     dens = [a for a in DENSITY_ATTRS.get(name, []) if a in out.columns]
     return L.with_density(out, dens, measure="measure") if dens else out
