@@ -47,6 +47,20 @@ def surrogate(weights: DataFrame, grid: Grid, code: int | None, regions: DataFra
     shape stays uncut. ``where`` selects features before any geometry work.
     ``keys`` are extra grouping columns of the weight layer (one surrogate per key).
     """
+    terms = weighted_terms(weights, grid, regions, region_key, weight, mode, where, feature_id, lattice, keys)
+    return assemble(terms, grid, code, keys)
+
+
+def weighted_terms(weights: DataFrame, grid: Grid, regions: DataFrame | None = None,
+                   region_key: str | Column | None = None, weight: str | Column | None = None,
+                   mode: str = "total", where: str | Column | None = None, feature_id: str = "feature_id",
+                   lattice: TileLattice | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Weighted measures ``keys, region_id, col, row, w`` of every feature piece, before any sums.
+
+    A null ``col`` marks the piece's whole measure in its region (a
+    denominator term); other rows hold its measure in one grid cell.
+    Arguments as in ``surrogate``.
+    """
     keys = keys or []
     kind = geometry_kind(weights)
     layer = L.select_where(weights, where)
@@ -74,7 +88,7 @@ def surrogate(weights: DataFrame, grid: Grid, code: int | None, regions: DataFra
         terms = LN.line_terms(layer.where(usable), grid, regions if region_key is None else None, lattice, keys)
     else:
         terms = PT.point_terms(layer.where(usable), grid, regions if region_key is None else None, lattice, keys)
-    return assemble(terms, grid, code, keys)
+    return terms
 
 
 def multi_grid_terms(weights: DataFrame, grids: list[Grid], regions: DataFrame, weight: str | Column | None,

@@ -14,6 +14,9 @@ DEFAULT_GRID = "na12_520x450"
 #: Block-group attributes that carry weights.
 BLOCK_GROUP_ATTRS = ["pop2016", "hu2016", "hu_change", "util_gas", "fuel_oil", "wood", "lp_gas", "elec", "solar"]
 
+#: Block-group dwelling counts by heating fuel; their sum is the heated-dwellings weight.
+HEATING_FUELS = ["util_gas", "fuel_oil", "wood", "lp_gas", "elec", "solar"]
+
 
 def load_grid(tables: Tables, name: str = DEFAULT_GRID) -> Grid:
     """One grid definition from the ``grid_specs`` table (a small configuration row)."""

@@ -108,6 +108,15 @@ def road_key_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
                     L.as_int(F.col("moves2014")).alias("road_class"), "aadt")
 
 
+def derived_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Composite block-group weight: dwellings heated by any fuel, the six fuel counts summed.
+
+    One missing (null or NaN) count makes the weight null, as a sum in SQL would.
+    """
+    bg = Tables(spark, tables_dir).block_groups.select("bg_fid", *C.HEATING_FUELS)
+    return L.with_weights(bg, {"heated_dwellings": C.weight_sum(C.HEATING_FUELS)}).select("bg_fid", "heated_dwellings")
+
+
 def rail_key_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """County key of each rail line from its state and county code parts."""
     r = Tables(spark, tables_dir).rail_lines
@@ -190,6 +199,14 @@ SELECT link_fid,
 FROM road_links
 """
 
+#: Heated dwellings, stated in SQL (used to test ``derived_weights``).
+DERIVED_WEIGHTS_SQL = """
+SELECT bg_fid,
+       CASE WHEN isnan(util_gas) OR isnan(fuel_oil) OR isnan(wood) OR isnan(lp_gas) OR isnan(elec) OR isnan(solar)
+            THEN NULL ELSE util_gas + fuel_oil + wood + lp_gas + elec + solar END AS heated_dwellings
+FROM block_groups
+"""
+
 #: Rail keys, stated in SQL (used to test ``rail_key_conform``).
 RAIL_KEY_CONFORM_SQL = """
 SELECT rail_fid,

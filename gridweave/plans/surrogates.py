@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridweave.operators import layers as L
-from gridweave.operators.allocate import multi_grid_terms, surrogate, surrogate_set
+from gridweave.operators.allocate import multi_grid_terms, surrogate, surrogate_set, weighted_terms
+from gridweave.operators.surrogates import cell_and_region_totals
 from gridweave.plans import common as C
 from gridweave.sources.tables import Tables
 
-HEATING_FUELS = ["util_gas", "fuel_oil", "wood", "lp_gas", "elec", "solar"]
+HEATING_FUELS = C.HEATING_FUELS
 
 
 # ----------------------------------------------------------------------------- block groups
@@ -64,6 +65,23 @@ def polygon_self_weighted(spark: SparkSession, tables_dir: str, grid: str = C.DE
     return surrogate(bg, g, code, region_key=F.substring("geoid_bg", 1, 5), weight="pop2016", mode="total")
 
 
+def cell_totals(spark: SparkSession, tables_dir: str, grid: str = C.DEFAULT_GRID) -> DataFrame:
+    """Residents numerators: block-group population of each county in each grid cell, before dividing.
+
+    ``region_id, col, row, numer`` with numer = Σ k·area(block group ∩ county ∩ cell)
+    over on-grid cells, k = population per unit of the whole block group's area;
+    zero sums are dropped. These are the numerators of ``polygon_weighted``.
+    """
+    t = Tables(spark, tables_dir)
+    g = C.load_grid(t, grid)
+    bg = C.projected_block_groups(t).withColumnRenamed("bg_fid", "feature_id")
+    terms = weighted_terms(bg, g, regions=C.regions(t, "USA"), weight="pop2016", mode="total")
+    totals = cell_and_region_totals(terms, g)
+    return totals.where(F.col("col").isNotNull() & (F.col("v") != 0)).select(
+        "region_id", F.col("col").cast("int").alias("col"), F.col("row").cast("int").alias("row"),
+        F.col("v").alias("numer"))
+
+
 def multi_grid_residents(spark: SparkSession, tables_dir: str, code: int = 201) -> DataFrame:
     """Residents for every grid in the grid table, from one overlay pass measuring all grids.
 

@@ -15,6 +15,7 @@ CASES = {
     "recipe_fallback_chains": (recipes.recipe_fallback_chains, recipes.RECIPE_FALLBACK_CHAINS_SQL),
     "road_key_conform": (layers.road_key_conform, layers.ROAD_KEY_CONFORM_SQL),
     "rail_key_conform": (layers.rail_key_conform, layers.RAIL_KEY_CONFORM_SQL),
+    "derived_weights": (layers.derived_weights, layers.DERIVED_WEIGHTS_SQL),
     "catalog_parse": (layers.catalog_parse, layers.CATALOG_PARSE_SQL),
     "grid_cells": (layers.grid_cells, layers.GRID_CELLS_SQL),
     "filter_rules": (layers.filter_rules, layers.FILTER_RULES_SQL),
