@@ -495,6 +495,130 @@ def cut_segment(ax: float, ay: float, bx: float, by: float, tile: tuple[float, f
     return (t1 - t0) * length, inside, ca, ra, cb, rb
 
 
+def _lattice_cuts(pair, ax, ay, bx, by, x0, dx, y0, dy):
+    """``(pair, t)`` where each segment crosses its lattice lines (``x0 + k dx``, ``y0 + k dy``), per pair."""
+    seg, val = [], []
+    for a, b, o, s in ((ax, bx, x0, dx), (ay, by, y0, dy)):
+        with np.errstate(divide="ignore", invalid="ignore"):
+            k0 = np.ceil((np.minimum(a, b) - o) / s)
+            k1 = np.floor((np.maximum(a, b) - o) / s)
+        cnt = np.where(a != b, np.maximum(k1 - k0 + 1, 0), 0).astype(np.int64)
+        total = int(cnt.sum())
+        if total:
+            idx = np.repeat(np.arange(len(a)), cnt)
+            start = np.cumsum(cnt) - cnt
+            k = k0[idx] + (np.arange(total) - np.repeat(start, cnt))
+            o_i = o[idx] if isinstance(o, np.ndarray) else o
+            s_i = s[idx] if isinstance(s, np.ndarray) else s
+            seg.append(pair[idx])
+            val.append((o_i + k * s_i - a[idx]) / (b[idx] - a[idx]))
+    return seg, val
+
+
+def cut_segments(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray, tiles: np.ndarray,
+                 rings: list[list[np.ndarray] | None], grid: tuple[float, float, float, float] | None):
+    """``cut_segment`` for many (segment, tile, region piece) pairs at once.
+
+    ``tiles`` is an (n, 4) array of tile bounds; ``rings[i]`` the region piece of
+    pair ``i`` (None when the tile is wholly inside the region). Returns
+    ``(pair, length, inside, ca, ra, cb, rb)`` per sub-segment, in pair order.
+    """
+    n = len(ax)
+    pair = np.arange(n)
+    tx0, ty0, tx1, ty1 = tiles[:, 0], tiles[:, 1], tiles[:, 2], tiles[:, 3]
+    dx, dy = bx - ax, by - ay
+    # Python's hypot, as in ``cut_segment``, so both give the same lengths to the last bit.
+    length = np.fromiter(map(math.hypot, dx.tolist(), dy.tolist()), dtype=np.float64, count=n)
+    segs, vals = [pair, pair], [np.zeros(n), np.ones(n)]
+    s2, v2 = _lattice_cuts(pair, ax, ay, bx, by, tx0, tx1 - tx0, ty0, ty1 - ty0)
+    segs += s2
+    vals += v2
+    # Region edges of every pair, flattened; ``e_pair`` and ``e_ring`` say where each edge belongs.
+    e_pair, e_ring, cs, ds = [], [], [], []
+    n_rings = 0
+    for i, rr in enumerate(rings):
+        if not rr:
+            continue
+        for r in rr:
+            e_pair.append(np.full(len(r), i))
+            e_ring.append(np.full(len(r), n_rings))
+            cs.append(r)
+            ds.append(np.roll(r, -1, axis=0))
+            n_rings += 1
+    if cs:
+        e_pair = np.concatenate(e_pair)
+        e_ring = np.concatenate(e_ring)
+        c = np.concatenate(cs)
+        d = np.concatenate(ds)
+        ex, ey = d[:, 0] - c[:, 0], d[:, 1] - c[:, 1]
+        sdx, sdy = dx[e_pair], dy[e_pair]
+        den = sdx * ey - sdy * ex
+        ok = den != 0
+        ring_ok = np.bincount(e_ring[ok], minlength=n_rings) > 0
+        cx, cy = c[:, 0] - ax[e_pair], c[:, 1] - ay[e_pair]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t = (cx * ey - cy * ex) / den
+            u = (cx * sdy - cy * sdx) / den
+            hit = ok & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
+            segs.append(e_pair[hit])
+            vals.append(t[hit])
+            seg2 = sdx * sdx + sdy * sdy
+            on = np.abs(cx * sdy - cy * sdx) <= 1e-9 * np.maximum(seg2, 1.0)
+            tv = (cx * sdx + cy * sdy) / seg2
+        keep = on & (tv >= 0) & (tv <= 1) & ring_ok[e_ring]
+        segs.append(e_pair[keep])
+        vals.append(tv[keep])
+        offsets = np.searchsorted(e_pair, np.arange(n + 1))
+    else:
+        e_pair = np.zeros(0, np.int64)
+        offsets = np.zeros(n + 1, np.int64)
+    if grid is not None:
+        s3, v3 = _lattice_cuts(pair, ax, ay, bx, by, grid[0], grid[1], grid[2], grid[3])
+        segs += s3
+        vals += v3
+    seg = np.concatenate(segs)
+    t = np.clip(np.concatenate(vals), 0.0, 1.0)
+    order = np.lexsort((t, seg))
+    seg, t = seg[order], t[order]
+    first = np.ones(len(t), dtype=bool)
+    first[1:] = (seg[1:] != seg[:-1]) | (t[1:] != t[:-1])
+    seg, t = seg[first], t[first]
+    same = seg[1:] == seg[:-1]
+    p, t0, t1 = seg[:-1][same], t[:-1][same], t[1:][same]
+    tm = (t0 + t1) * 0.5
+    mx, my = ax[p] + tm * dx[p], ay[p] + tm * dy[p]
+    keep = (t1 > t0) & (mx >= tx0[p]) & (mx <= tx1[p]) & (my >= ty0[p]) & (my <= ty1[p])
+    p, t0, t1, mx, my = p[keep], t0[keep], t1[keep], mx[keep], my[keep]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        nx, ny = -dy[p] / length[p] * PROBE, dx[p] / length[p] * PROBE
+    full = np.array([r is None for r in rings], dtype=bool)
+    inside = np.where(full[p], 2, 0).astype(np.int64)
+    cnt = offsets[p + 1] - offsets[p]
+    total = int(cnt.sum())
+    if total:
+        j = np.repeat(np.arange(len(p)), cnt)
+        start = np.cumsum(cnt) - cnt
+        e = offsets[p][j] + (np.arange(total) - np.repeat(start, cnt))
+        a_x, a_y, b_x, b_y = c[e, 0], c[e, 1], d[e, 0], d[e, 1]
+        for sign in (1.0, -1.0):
+            qx, qy = (mx + sign * nx)[j], (my + sign * ny)[j]
+            straddle = (a_y > qy) != (b_y > qy)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                xat = a_x + (qy - a_y) * (b_x - a_x) / (b_y - a_y)
+            crossings = np.bincount(j, weights=(straddle & (qx < xat)).astype(np.float64), minlength=len(p))
+            inside += (crossings.astype(np.int64) % 2 == 1).astype(np.int64)
+    if grid is not None:
+        gx, gdx, gy, gdy = grid
+        with np.errstate(invalid="ignore"):
+            ca = np.floor((mx + nx - gx) / gdx).astype(np.int64)
+            ra = np.floor((my + ny - gy) / gdy).astype(np.int64)
+            cb = np.floor((mx - nx - gx) / gdx).astype(np.int64)
+            rb = np.floor((my - ny - gy) / gdy).astype(np.int64)
+    else:
+        ca = ra = cb = rb = np.zeros(len(p), dtype=np.int64)
+    return p, (t1 - t0) * length[p], inside, ca, ra, cb, rb
+
+
 def grid_cut_batch(ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray,
                    grid: tuple[float, float, float, float]):
     """Cut many segments at the grid lines at once (vectorized over the whole batch).

@@ -99,22 +99,17 @@ def cut_by_regions(segs: DataFrame, regions: DataFrame, lattice: TileLattice, gr
             pieces = K.polygons_column(b.column("piece"))
             full = b.column("full").to_numpy(zero_copy_only=False)
             cols = {c: b.column(c).to_numpy(zero_copy_only=False) for c in ("ax", "ay", "bx", "by", "tc", "tr")}
-            idx, parts = [], []
-            for i in range(b.num_rows):
-                tc, tr = int(cols["tc"][i]), int(cols["tr"][i])
-                tile = (lat[0] + tc * lat[2], lat[1] + tr * lat[3], lat[0] + (tc + 1) * lat[2],
-                        lat[1] + (tr + 1) * lat[3])
-                rings = None if full[i] else pieces[i]
-                res = K.cut_segment(float(cols["ax"][i]), float(cols["ay"][i]), float(cols["bx"][i]),
-                                    float(cols["by"][i]), tile, rings, gt)
-                sel = res[1] > 0
-                if sel.any():
-                    idx.append(np.full(int(sel.sum()), i))
-                    parts.append([r[sel] for r in res])
-            take = pa.array(np.concatenate(idx) if idx else np.zeros(0, np.int64), pa.int64())
+            tc = cols["tc"].astype(np.int64)
+            tr = cols["tr"].astype(np.int64)
+            tiles = np.column_stack((lat[0] + tc * lat[2], lat[1] + tr * lat[3],
+                                     lat[0] + (tc + 1) * lat[2], lat[1] + (tr + 1) * lat[3]))
+            rings = [None if full[i] else pieces[i] for i in range(b.num_rows)]
+            res = K.cut_segments(*(cols[c].astype(np.float64) for c in ("ax", "ay", "bx", "by")), tiles, rings, gt)
+            sel = res[2] > 0
+            take = pa.array(res[0][sel], pa.int64())
             arrays = [b.column(c).take(take) for c in keep]
             for j, f in enumerate(SUB_FIELDS):
-                vals = np.concatenate([p[j] for p in parts]) if parts else np.zeros(0)
+                vals = res[j + 1][sel]
                 if j >= 2:
                     vals = vals + (1 if gt is not None else 0)
                 arrays.append(pa.array(vals, pa.float64() if j == 0 else pa.int32()))

@@ -98,3 +98,58 @@ def test_lambert_projection_examples(spark, lon, lat, x, y):
     r = back.select(ilon.alias("lon"), ilat.alias("lat")).first()
     assert r["lon"] == pytest.approx(lon, abs=1e-9)
     assert r["lat"] == pytest.approx(lat, abs=1e-9)
+
+
+def _cut_one_by_one(ax, ay, bx, by, tiles, rings, grid):
+    out = [[] for _ in range(7)]
+    for i in range(len(ax)):
+        res = K.cut_segment(float(ax[i]), float(ay[i]), float(bx[i]), float(by[i]), tuple(tiles[i]), rings[i], grid)
+        out[0].append(np.full(len(res[0]), i))
+        for j in range(6):
+            out[j + 1].append(res[j])
+    return [np.concatenate(o) for o in out]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_batch_segment_cutting_equals_one_by_one(seed):
+    rng = np.random.default_rng(seed)
+    n = 300
+    tiles, rings, ax, ay, bx, by = [], [], [], [], [], []
+    square = np.array([[0.0, 0.0], [100.0, 0.0], [100.0, 100.0], [0.0, 100.0]])
+    for i in range(n):
+        tc, tr = int(rng.integers(-2, 3)), int(rng.integers(-2, 3))
+        x0, y0 = -7.5 + tc * 100.0, 3.25 + tr * 100.0
+        tiles.append((x0, y0, x0 + 100.0, y0 + 100.0))
+        kind = i % 5
+        if kind == 0:
+            rings.append(None)
+        elif kind == 1:
+            rings.append([])
+        else:
+            shell = square * rng.uniform(0.3, 1.0) + [x0 + rng.uniform(0, 20), y0 + rng.uniform(0, 20)]
+            ring = [shell]
+            if kind == 3:
+                ring.append(shell[::-1] * 0.5 + shell.mean(axis=0) * 0.5)
+            rings.append(ring)
+        if kind == 4 and rings[-1]:
+            # Along an edge of the piece, from one vertex past the next.
+            v = rings[-1][0]
+            a, b = v[0], v[1] + (v[1] - v[0]) * 0.2
+        elif i % 7 == 0:
+            # Very short; degenerate segments are dropped before cutting.
+            a = np.array([x0 + 10.0, y0 + 10.0])
+            b = a + [1e-7, 0.0]
+        else:
+            a = np.array([x0, y0]) + rng.uniform(-20, 120, 2)
+            b = np.array([x0, y0]) + rng.uniform(-20, 120, 2)
+        ax.append(a[0])
+        ay.append(a[1])
+        bx.append(b[0])
+        by.append(b[1])
+    args = (np.array(ax), np.array(ay), np.array(bx), np.array(by), np.array(tiles, dtype=np.float64), rings)
+    for grid in (None, (-2.0, 12.0, 1.5, 9.0)):
+        with np.errstate(all="ignore"):
+            want = _cut_one_by_one(*args, grid)
+            got = K.cut_segments(*args, grid)
+        for w, g in zip(want, got):
+            np.testing.assert_array_equal(np.asarray(g), np.asarray(w))
