@@ -159,6 +159,18 @@ def _unescape(text: str) -> str:
     return "".join(out)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once, so the count pass and the numbering pass see the same rows.
+
+    With the session's checkpoint folder (shared, it survives lost executors)
+    the rows are checkpointed there; without one (a local session) they are
+    kept in memory and on disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def number_lines(df: DataFrame, order: list[str], name: str = "line_no", start: int = 1,
                  within: str | None = None) -> DataFrame:
     """Dense line numbers in ``order`` without a single-partition window.
@@ -168,10 +180,9 @@ def number_lines(df: DataFrame, order: list[str], name: str = "line_no", start:
     every row its global position. With ``within`` (a column leading
     ``order``) numbering restarts per value.
     """
-    ordered = (df.orderBy(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    ordered = _materialized(df.orderBy(*order)
+                            .withColumn("_pid", F.spark_partition_id())
+                            .withColumn("_mid", F.monotonically_increasing_id()))
     counts = sorted((r[0], r[1]) for r in ordered.groupBy("_pid").count().collect())
     offsets, running = [], 0
     for pid, n in counts:
