@@ -390,6 +390,225 @@ def slab_areas(polys: list[list[np.ndarray]], lattice: tuple[float, float, float
     return total, ucol[keep] + key_c0, urow[keep] + key_r0, sums[keep]
 
 
+def _count_below(key_v: np.ndarray, v: np.ndarray, key_q: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """For each query, the number of values with the same key that are strictly below it.
+
+    The values must be sorted by ``(key, value)``; the result, added to the
+    first index of the key's run, is ``searchsorted(..., side='left')`` per key.
+    """
+    n_v = len(v)
+    kind = np.concatenate((np.ones(n_v, np.int8), np.zeros(len(q), np.int8)))
+    keys = np.concatenate((key_v, key_q))
+    vals = np.concatenate((v, q))
+    order = np.lexsort((kind, vals, keys))
+    is_v = order < n_v
+    before = np.cumsum(is_v) - is_v
+    run_start = np.searchsorted(key_v, keys[order], side="left")
+    out = np.empty(len(q), np.int64)
+    qpos = ~is_v
+    out[order[qpos] - n_v] = before[qpos] - run_start[qpos]
+    return out
+
+
+def slab_areas_many(items: list[list[list[np.ndarray]]], lattice: tuple[float, float, float, float] | None = None):
+    """``slab_areas`` for many independent items at once (each item a list of polygons).
+
+    Returns ``(totals, item, cols, rows, areas)``: one total per item (0 where
+    the intersection is empty) and the per-cell areas of all items.
+    """
+    n = len(items)
+    totals = np.zeros(n)
+    none = (totals, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    npoly = np.array([len(polys) for polys in items], dtype=np.int64)
+    rings, r_item, r_lab = [], [], []
+    ok_item = np.ones(n, dtype=bool)
+    for i, polys in enumerate(items):
+        for k, poly in enumerate(polys):
+            kept = [r for r in poly if len(r) >= 3]
+            if not kept:
+                ok_item[i] = False
+            rings.extend(kept)
+            r_item.extend([i] * len(kept))
+            r_lab.extend([k] * len(kept))
+    if not rings:
+        return none
+    sizes = np.array([len(r) for r in rings], dtype=np.int64)
+    v = np.concatenate(rings)
+    start = np.cumsum(sizes) - sizes
+    nxt = np.arange(len(v)) + 1
+    nxt[start + sizes - 1] = start
+    item = np.repeat(np.array(r_item, np.int64), sizes)
+    lab = np.repeat(np.array(r_lab, np.int64), sizes)
+    xa, ya, xb, yb = v[:, 0], v[:, 1], v[nxt, 0], v[nxt, 1]
+    keep = (xa != xb) & ok_item[item]
+    xa, ya, xb, yb, item, lab = xa[keep], ya[keep], xb[keep], yb[keep], item[keep], lab[keep]
+    if len(xa) == 0:
+        return none
+    swap = xa > xb
+    x0, x1 = np.where(swap, xb, xa), np.where(swap, xa, xb)
+    y0, y1 = np.where(swap, yb, ya), np.where(swap, ya, yb)
+    # Common x range of an item's polygons.
+    kmax = int(npoly.max())
+    gmin = np.full(n * kmax, np.inf)
+    gmax = np.full(n * kmax, -np.inf)
+    np.minimum.at(gmin, item * kmax + lab, x0)
+    np.maximum.at(gmax, item * kmax + lab, x1)
+    gmin, gmax = gmin.reshape(n, kmax), gmax.reshape(n, kmax)
+    present = np.arange(kmax)[None, :] < npoly[:, None]
+    missing = (present & ~np.isfinite(gmin)).any(axis=1)
+    lo = np.where(present, gmin, -np.inf).max(axis=1)
+    hi = np.where(present, gmax, np.inf).min(axis=1)
+    alive = (lo < hi) & ~missing & ok_item
+    multi = npoly > 1
+    near = alive[item] & (~multi[item] | ((x1 > lo[item]) & (x0 < hi[item])))
+    x0, x1, y0, y1, item, lab = x0[near], x1[near], y0[near], y1[near], item[near], lab[near]
+    if len(x0) == 0:
+        return none
+    # Local origins on lattice points.
+    xmin = np.full(n, np.inf)
+    ymin = np.full(n, np.inf)
+    np.minimum.at(xmin, item, x0)
+    np.minimum.at(ymin, item, np.minimum(y0, y1))
+    if lattice is not None:
+        gx, gy, dx, dy = lattice
+        with np.errstate(invalid="ignore"):
+            ox = gx + dx * np.floor((xmin - gx) / dx)
+            oy = gy + dy * np.floor((ymin - gy) / dy)
+    else:
+        ox, oy = xmin, ymin
+    x0 = x0 - ox[item]
+    x1 = x1 - ox[item]
+    y0 = y0 - oy[item]
+    y1 = y1 - oy[item]
+    slope = (y1 - y0) / (x1 - x0)
+    bp_item, bp = [item, item], [x0, x1]
+    # Crossings between edges of one item whose x ranges overlap.
+    order = np.lexsort((x0, item))
+    sitem, sx0, sx1, sy0, sslope = item[order], x0[order], x1[order], y0[order], slope[order]
+    run0 = np.searchsorted(sitem, sitem, side="left")
+    end = run0 + _count_below(sitem, sx0, sitem, sx1)
+    counts = np.maximum(end - np.arange(len(sx0)) - 1, 0)
+    total_pairs = int(counts.sum())
+    if total_pairs:
+        ii = np.repeat(np.arange(len(sx0)), counts)
+        starts = np.cumsum(counts) - counts
+        jj = ii + 1 + (np.arange(total_pairs) - np.repeat(starts, counts))
+        xl = np.maximum(sx0[ii], sx0[jj])
+        xr = np.minimum(sx1[ii], sx1[jj])
+        okx = xr > xl
+        ii, jj, xl, xr = ii[okx], jj[okx], xl[okx], xr[okx]
+        dl = (sy0[ii] + sslope[ii] * (xl - sx0[ii])) - (sy0[jj] + sslope[jj] * (xl - sx0[jj]))
+        dr = (sy0[ii] + sslope[ii] * (xr - sx0[ii])) - (sy0[jj] + sslope[jj] * (xr - sx0[jj]))
+        hit = dl * dr < 0
+        if hit.any():
+            bp_item.append(sitem[ii[hit]])
+            bp.append(xl[hit] + (xr[hit] - xl[hit]) * dl[hit] / (dl[hit] - dr[hit]))
+    if lattice is not None:
+        x1max = np.full(n, -np.inf)
+        np.maximum.at(x1max, item, x1)
+        have = np.isfinite(xmin) & alive
+        with np.errstate(invalid="ignore"):
+            k0 = np.where(have, np.ceil((xmin - ox) / dx), 0)
+            k1 = np.where(have, np.floor(x1max / dx), -1)
+        nk = np.maximum(k1 - k0 + 1, 0).astype(np.int64)
+        tot = int(nk.sum())
+        if tot:
+            it = np.repeat(np.arange(n), nk)
+            st = np.cumsum(nk) - nk
+            bp_item.append(it)
+            bp.append((k0[it] + (np.arange(tot) - np.repeat(st, nk))) * dx)
+        ylo = np.minimum(y0, y1)
+        yhi = np.maximum(y0, y1)
+        first = np.floor(ylo / dy).astype(np.int64) + 1
+        last = np.ceil(yhi / dy).astype(np.int64) - 1
+        nc = np.maximum(last - first + 1, 0)
+        nct = int(nc.sum())
+        if nct:
+            e = np.repeat(np.arange(len(x0)), nc)
+            st = np.cumsum(nc) - nc
+            k = first[e] + (np.arange(nct) - np.repeat(st, nc))
+            bp_item.append(item[e])
+            bp.append(x0[e] + (k * dy - y0[e]) / slope[e])
+    xi = np.concatenate(bp_item)
+    xs = np.concatenate(bp)
+    o = np.lexsort((xs, xi))
+    xi, xs = xi[o], xs[o]
+    first_x = np.ones(len(xs), dtype=bool)
+    first_x[1:] = (xi[1:] != xi[:-1]) | (xs[1:] != xs[:-1])
+    xi, xs = xi[first_x], xs[first_x]
+    inrange = ~multi[xi] | ((xs >= lo[xi] - ox[xi]) & (xs <= hi[xi] - ox[xi]))
+    xi, xs = xi[inrange], xs[inrange]
+    # Per-edge slab ranges within its item's breakpoints.
+    nxs = np.bincount(xi, minlength=n)
+    xs_start = np.cumsum(nxs) - nxs
+    last_idx = xs_start + nxs - 1
+    s0 = xs_start[item] + _count_below(xi, xs, item, x0)
+    s1 = xs_start[item] + _count_below(xi, xs, item, x1)
+    s0 = np.clip(s0, xs_start[item], last_idx[item])
+    s1 = np.clip(s1, xs_start[item], last_idx[item])
+    ns = np.where(nxs[item] >= 2, np.maximum(s1 - s0, 0), 0)
+    nt = int(ns.sum())
+    if nt == 0:
+        return none
+    e = np.repeat(np.arange(len(x0)), ns)
+    st = np.cumsum(ns) - ns
+    s = s0[e] + (np.arange(nt) - np.repeat(st, ns))
+    xm = (xs[s] + xs[s + 1]) * 0.5
+    y = y0[e] + slope[e] * (xm - x0[e])
+    lab_e = lab[e]
+    o = np.lexsort((y, s))
+    s, y, lab_e, xm, e = s[o], y[o], lab_e[o], xm[o], e[o]
+    it_e = item[e]
+    inside = np.ones(nt, dtype=bool)
+    new_slab = np.ones(nt, dtype=bool)
+    new_slab[1:] = s[1:] != s[:-1]
+    group_start = np.maximum.accumulate(np.where(new_slab, np.arange(nt), 0))
+    for k in range(kmax):
+        m = (lab_e == k).astype(np.int64)
+        c = np.cumsum(m)
+        before = c[group_start] - m[group_start]
+        inside &= (((c - before) % 2) == 1) | (npoly[it_e] <= k)
+    same = np.zeros(nt, dtype=bool)
+    same[:-1] = s[:-1] == s[1:]
+    take = np.nonzero(same & inside)[0]
+    if len(take) == 0:
+        return none
+    ylo_i, yhi_i = y[take], y[take + 1]
+    h = yhi_i - ylo_i
+    good = h > MIN_INTERVAL
+    take, ylo_i, yhi_i, h = take[good], ylo_i[good], yhi_i[good], h[good]
+    if len(take) == 0:
+        return none
+    w = xs[s[take] + 1] - xs[s[take]]
+    it_t = it_e[take]
+    totals = np.bincount(it_t, weights=w * h, minlength=n)
+    if lattice is None:
+        return none[0:0] + (totals,) + none[1:]
+    col = np.floor(xm[take] / dx).astype(np.int64)
+    rlo = np.floor(ylo_i / dy).astype(np.int64)
+    rhi = np.maximum(np.ceil(yhi_i / dy).astype(np.int64) - 1, rlo)
+    nr = rhi - rlo + 1
+    idx = np.repeat(np.arange(len(take)), nr)
+    stn = np.cumsum(nr) - nr
+    r = rlo[idx] + (np.arange(int(nr.sum())) - np.repeat(stn, nr))
+    portion = np.minimum(yhi_i[idx], (r + 1) * dy) - np.maximum(ylo_i[idx], r * dy)
+    a = w[idx] * np.maximum(portion, 0.0)
+    cc, ci = col[idx], it_t[idx]
+    o = np.lexsort((r, cc, ci))
+    ci, cc, r, a = ci[o], cc[o], r[o], a[o]
+    brk = np.ones(len(a), dtype=bool)
+    brk[1:] = (ci[1:] != ci[:-1]) | (cc[1:] != cc[:-1]) | (r[1:] != r[:-1])
+    heads = np.nonzero(brk)[0]
+    sums = np.add.reduceat(a, heads)
+    ci, cc, r = ci[heads], cc[heads], r[heads]
+    keep = sums > MIN_AREA
+    with np.errstate(invalid="ignore"):
+        key_c0 = np.rint(np.where(alive, (ox - gx) / dx, 0.0)).astype(np.int64)
+        key_r0 = np.rint(np.where(alive, (oy - gy) / dy, 0.0)).astype(np.int64)
+    ci, cc, r, sums = ci[keep], cc[keep], r[keep], sums[keep]
+    return totals, ci, cc + key_c0[ci], r + key_r0[ci], sums
+
+
 def polygon_area_evenodd(rings: list[np.ndarray]) -> float:
     return slab_areas([rings])[0]
 

@@ -102,6 +102,49 @@ def _tile_ring(lattice, tc: int, tr: int) -> list[np.ndarray]:
     return [np.array([[xa, ya], [xa + dx, ya], [xa + dx, ya + dy], [xa, ya + dy]])]
 
 
+def _measured_batch(b: pa.RecordBatch, keep: list[str], multi: bool, rows: np.ndarray,
+                    items: list, grids: list[tuple[float, float, float, float]]) -> pa.RecordBatch:
+    """Measure ``items`` (one list of polygons per kept input row) for the whole batch at once.
+
+    Output rows: per item with an overlap above ``MIN_AREA``, one whole-overlap
+    row (null ``col``, ``row`` and ``grid``) and one row per grid cell it meets.
+    """
+    parts_idx, parts_grid, parts_col, parts_row, parts_area, parts_null = [], [], [], [], [], []
+    totals = None
+    for gi, gl in enumerate(grids or [None]):
+        tot, it, cc, rr, ar = K.slab_areas_many(items, gl) if items else (np.zeros(0),) + (np.zeros(0, np.int64),) * 3 + (np.zeros(0),)
+        if totals is None:
+            totals = tot
+            ok = np.nonzero(totals > K.MIN_AREA)[0]
+            parts_idx.append(rows[ok])
+            parts_grid.append(np.zeros(len(ok), np.int32))
+            parts_col.append(np.zeros(len(ok), np.int32))
+            parts_row.append(np.zeros(len(ok), np.int32))
+            parts_area.append(totals[ok])
+            parts_null.append(np.ones(len(ok), dtype=bool))
+        if gl is None:
+            continue
+        sel = totals[it] > K.MIN_AREA
+        parts_idx.append(rows[it[sel]])
+        parts_grid.append(np.full(int(sel.sum()), gi, np.int32))
+        parts_col.append((cc[sel] + 1).astype(np.int32))
+        parts_row.append((rr[sel] + 1).astype(np.int32))
+        parts_area.append(ar[sel])
+        parts_null.append(np.zeros(int(sel.sum()), dtype=bool))
+    idx = np.concatenate(parts_idx).astype(np.int64)
+    null = np.concatenate(parts_null)
+    take = pa.array(idx, pa.int64())
+    out = [b.column(c).take(take) for c in keep]
+    names = list(keep)
+    if multi:
+        out.append(pa.array(np.concatenate(parts_grid), pa.int32(), mask=null))
+        names.append("grid")
+    out += [pa.array(np.concatenate(parts_col), pa.int32(), mask=null),
+            pa.array(np.concatenate(parts_row), pa.int32(), mask=null),
+            pa.array(np.concatenate(parts_area), pa.float64())]
+    return pa.RecordBatch.from_arrays(out, names=names + ["col", "row", "area"])
+
+
 def measure_pairs(pairs: DataFrame, lattice: TileLattice, grid: Grid | list[Grid] | None,
                   pieces: list[tuple[str, str]], keep: list[str]) -> DataFrame:
     """Measure the overlap of the joined pieces of each row.
@@ -130,39 +173,14 @@ def measure_pairs(pairs: DataFrame, lattice: TileLattice, grid: Grid | list[Grid
                        for p, f in pieces]
             tcs = b.column("tc").to_numpy(zero_copy_only=False)
             trs = b.column("tr").to_numpy(zero_copy_only=False)
-            idx, gis, cols, rows, areas = [], [], [], [], []
+            rows, items = [], []
             for i in range(b.num_rows):
                 polys = [rings[i] for rings, full in decoded if not full[i]]
                 if any(not p for p in polys):
                     continue
-                if not polys:
-                    polys = [_tile_ring(lat, int(tcs[i]), int(trs[i]))]
-                total, ci, ri, ar = K.slab_areas(polys, gls[0] if gls else None)
-                if total <= K.MIN_AREA:
-                    continue
-                idx.append(i)
-                gis.append(None)
-                cols.append(None)
-                rows.append(None)
-                areas.append(total)
-                for gi, gl in enumerate(gls):
-                    if gi > 0:
-                        _, ci, ri, ar = K.slab_areas(polys, gl)
-                    n = len(ar)
-                    if n:
-                        idx.extend([i] * n)
-                        gis.extend([gi] * n)
-                        cols.extend((ci + 1).tolist())
-                        rows.extend((ri + 1).tolist())
-                        areas.extend(ar.tolist())
-            take = pa.array(idx, pa.int64())
-            out = [b.column(c).take(take) for c in keep]
-            names = list(keep)
-            if multi:
-                out.append(pa.array(gis, pa.int32()))
-                names.append("grid")
-            out += [pa.array(cols, pa.int32()), pa.array(rows, pa.int32()), pa.array(areas, pa.float64())]
-            yield pa.RecordBatch.from_arrays(out, names=names + ["col", "row", "area"])
+                rows.append(i)
+                items.append(polys or [_tile_ring(lat, int(tcs[i]), int(trs[i]))])
+            yield _measured_batch(b, keep, multi, np.array(rows, np.int64), items, gls)
 
     return pairs.mapInArrow(run, out_schema)
 
@@ -184,27 +202,9 @@ def measure_whole(df: DataFrame, grid: Grid | None, keep: list[str], geom: str =
     def run(batches):
         for b in batches:
             rows_in = K.polygons_column(b.column(geom))
-            idx, cols, rows, areas = [], [], [], []
-            for i, rings in enumerate(rows_in):
-                if not rings:
-                    continue
-                total, ci, ri, ar = K.slab_areas([rings], gl)
-                if total <= K.MIN_AREA:
-                    continue
-                idx.append(i)
-                cols.append(None)
-                rows.append(None)
-                areas.append(total)
-                n = len(ar)
-                if n:
-                    idx.extend([i] * n)
-                    cols.extend((ci + 1).tolist())
-                    rows.extend((ri + 1).tolist())
-                    areas.extend(ar.tolist())
-            take = pa.array(idx, pa.int64())
-            out = [b.column(c).take(take) for c in keep]
-            out += [pa.array(cols, pa.int32()), pa.array(rows, pa.int32()), pa.array(areas, pa.float64())]
-            yield pa.RecordBatch.from_arrays(out, names=keep + ["col", "row", "area"])
+            rows = [i for i, rings in enumerate(rows_in) if rings]
+            items = [[rows_in[i]] for i in rows]
+            yield _measured_batch(b, keep, False, np.array(rows, np.int64), items, [gl] if gl is not None else [])
 
     return df.mapInArrow(run, out_schema)
 

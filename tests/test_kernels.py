@@ -153,3 +153,46 @@ def test_batch_segment_cutting_equals_one_by_one(seed):
             got = K.cut_segments(*args, grid)
         for w, g in zip(want, got):
             np.testing.assert_array_equal(np.asarray(g), np.asarray(w))
+
+
+def _random_polygon(rng):
+    k = int(rng.integers(3, 12))
+    c = rng.uniform(0, 50000, 2)
+    r = rng.uniform(1000, 30000)
+    ang = np.sort(rng.uniform(0, 2 * np.pi, k))
+    shell = c + np.column_stack((np.cos(ang), np.sin(ang))) * r * rng.uniform(0.5, 1.0, (k, 1))
+    rings = [shell]
+    if rng.random() < 0.3:
+        rings.append(c + (shell - c) * 0.3)
+    if rng.random() < 0.1:
+        rings.append(np.array([[c[0], c[1]], [c[0] + r, c[1] + r], [c[0] + r, c[1]], [c[0], c[1] + r]]))
+    if rng.random() < 0.05:
+        rings.append(np.array([[0.0, 0.0], [1.0, 1.0]]))
+    return rings
+
+
+@pytest.mark.parametrize("lattice", [None, (-2556000.0, -1728000.0, 12000.0, 12000.0)])
+def test_batch_slab_measuring_equals_one_by_one(lattice):
+    rng = np.random.default_rng(9)
+    items = [[_random_polygon(rng) for _ in range(1 + i % 3)] for i in range(300)]
+    items.append([_random_polygon(rng), [np.array([[1e6, 1e6], [1e6 + 10, 1e6], [1e6 + 10, 1e6 + 10]])]])
+    totals, item, cols, rows, areas = K.slab_areas_many(items, lattice)
+    for i, polys in enumerate(items):
+        want_total, wc, wr, wa = K.slab_areas(polys, lattice)
+        assert math.isclose(totals[i], want_total, rel_tol=1e-9, abs_tol=1e-6)
+        if lattice is None:
+            continue
+        m = item == i
+        got = sorted(zip(cols[m].tolist(), rows[m].tolist(), areas[m].tolist()))
+        want = sorted(zip(wc.tolist(), wr.tolist(), wa.tolist()))
+        assert [g[:2] for g in got] == [w[:2] for w in want]
+        assert all(math.isclose(g[2], w[2], rel_tol=1e-9, abs_tol=1e-6) for g, w in zip(got, want))
+
+
+def test_batch_slab_measuring_skips_polygons_without_width():
+    # A ring whose edges are all vertical has no area and meets nothing.
+    flat = [np.array([[0.0, 0.0], [0.0, 5.0], [0.0, 9.0]])]
+    square = [np.array([[-1.0, -1.0], [1.0, -1.0], [1.0, 1.0], [-1.0, 1.0]])]
+    totals, item, _, _, _ = K.slab_areas_many([[flat, square], [square]], (0.0, 0.0, 1.0, 1.0))
+    assert totals[0] == 0.0 and math.isclose(totals[1], 4.0)
+    assert set(item.tolist()) == {1}
