@@ -102,6 +102,31 @@ def _tile_ring(lattice, tc: int, tr: int) -> list[np.ndarray]:
     return [np.array([[xa, ya], [xa + dx, ya], [xa + dx, ya + dy], [xa, ya + dy]])]
 
 
+#: Most vertices measured in one vectorized call; bounds the kernel's temporary arrays per task.
+CHUNK_VERTICES = 200_000
+
+
+def _measure_in_chunks(items: list, lattice):
+    """``slab_areas_many`` over consecutive chunks of ``items`` holding at most ``CHUNK_VERTICES`` vertices."""
+    totals, its, ccs, rrs, ars = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], \
+        [np.zeros(0, np.int64)], [np.zeros(0)]
+    start, count = 0, 0
+    for i, polys in enumerate(items + [None]):
+        size = sum(len(r) for poly in polys for r in poly) if polys is not None else 0
+        if polys is None or (count and count + size > CHUNK_VERTICES):
+            if i > start:
+                tot, it, cc, rr, ar = K.slab_areas_many(items[start:i], lattice)
+                totals.append(tot)
+                its.append(it + start)
+                ccs.append(cc)
+                rrs.append(rr)
+                ars.append(ar)
+            start, count = i, 0
+        count += size
+    return (np.concatenate(totals), np.concatenate(its), np.concatenate(ccs), np.concatenate(rrs),
+            np.concatenate(ars))
+
+
 def _measured_batch(b: pa.RecordBatch, keep: list[str], multi: bool, rows: np.ndarray,
                     items: list, grids: list[tuple[float, float, float, float]]) -> pa.RecordBatch:
     """Measure ``items`` (one list of polygons per kept input row) for the whole batch at once.
@@ -112,7 +137,7 @@ def _measured_batch(b: pa.RecordBatch, keep: list[str], multi: bool, rows: np.nd
     parts_idx, parts_grid, parts_col, parts_row, parts_area, parts_null = [], [], [], [], [], []
     totals = None
     for gi, gl in enumerate(grids or [None]):
-        tot, it, cc, rr, ar = K.slab_areas_many(items, gl) if items else (np.zeros(0),) + (np.zeros(0, np.int64),) * 3 + (np.zeros(0),)
+        tot, it, cc, rr, ar = _measure_in_chunks(items, gl)
         if totals is None:
             totals = tot
             ok = np.nonzero(totals > K.MIN_AREA)[0]
