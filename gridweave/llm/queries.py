@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweave.llm import language, simhash
+from gridweave.llm import decontaminate, language, packing, simhash
 from gridweave.llm.common import in_remainder, table
 
 
@@ -24,3 +24,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_remainder(F.col("doc_id"), 4, 2)
     found = language.identify(docs, language.profiles(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document among training sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), size=2048)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a passage of the benchmark, with the item and how well it agrees."""
+    return decontaminate.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
