@@ -117,3 +117,14 @@ def identify(docs: DataFrame, learned: DataFrame, size: int = PROFILE, id_col: s
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), step,
                      f"doc_id {kind}, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, learned: DataFrame, size: int = PROFILE, least: float = 0.05) -> DataFrame:
+    """``docs`` without texts that fit no learned language: those without letters, and scores under ``least``.
+
+    Rows without an id stay; rows that repeat an id go only together.
+    """
+    found = identify(docs, learned, size)
+    best = found.groupBy("doc_id").agg(F.max(F.when(F.col("lang_pred") != UNKNOWN, F.col("score")).otherwise(-1.0)).alias("_best"))
+    gone = best.where(F.col("_best") < least).select(F.col("doc_id").alias("_gone"))
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")

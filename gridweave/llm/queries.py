@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweave.llm import decontaminate, language, packing, simhash
+from gridweave.llm import decontaminate, language, packing, pii, simhash
 from gridweave.llm.common import in_remainder, table
 
 
@@ -34,3 +34,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a passage of the benchmark, with the item and how well it agrees."""
     return decontaminate.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts of plain identifiers, and the places of disguised ones too."""
+    return pii.find_personal_data(table(spark, folder, "documents"))
