@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweave.llm import decontaminate, language, packing, pii, simhash
+from gridweave.llm import decontaminate, language, packing, pii, quality, simhash
 from gridweave.llm.common import in_remainder, table
 
 
@@ -39,3 +39,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document: counts of plain identifiers, and the places of disguised ones too."""
     return pii.find_personal_data(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics, and whether it passes the plain limits and is no outlier of its language and source."""
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
+    return quality.judge(table(spark, folder, "documents")).select(*columns)
