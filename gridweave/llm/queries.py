@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweave.llm import decontaminate, language, packing, pii, quality, simhash
+from gridweave.llm import decontaminate, language, packing, pii, quality, simhash, urls
 from gridweave.llm.common import in_remainder, table
 
 
@@ -45,3 +45,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's statistics, and whether it passes the plain limits and is no outlier of its language and source."""
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
     return quality.judge(table(spark, folder, "documents")).select(*columns)
+
+
+ALLOWED = ["com/", "www.example.com/en/"]
+BLOCKED = ["example.com/en/", "net/es/", "net/fr/"]
+
+
+def page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the rule that fits it, and whether the page is allowed.
+
+    A page's url ends in the number of the document it shows; the document's toxicity label is the page's.
+    """
+    pages, labels = table(spark, folder, "pages").select("page_id", "url"), table(spark, folder, "labels")
+    shown = F.regexp_extract(urls.path_of(F.col("url")), r"/([0-9]{1,18})(?:\.html)?/?$", 1)
+    bad = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("bad"))
+    labelled = pages.withColumn("doc_id", F.try_to_number(shown, F.lit("9" * 18)).cast("long")).join(bad, "doc_id", "left")
+    return urls.judge_urls(labelled, ALLOWED, BLOCKED).select("page_id", "host", "path", "rule", "verdict", "template")
