@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweave.llm import decontaminate, language, packing, pii, quality, simhash, urls
+from gridweave.llm import decontaminate, language, packing, pii, quality, repeats, simhash, urls
 from gridweave.llm.common import in_remainder, table
 
 
@@ -61,3 +61,10 @@ def page_urls(spark: SparkSession, folder: str) -> DataFrame:
     bad = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("bad"))
     labelled = pages.withColumn("doc_id", F.try_to_number(shown, F.lit("9" * 18)).cast("long")).join(bad, "doc_id", "left")
     return urls.judge_urls(labelled, ALLOWED, BLOCKED).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages to remove from each document because they occur earlier, with a document that keeps them."""
+    found = repeats.repeated_passages(table(spark, folder, "documents"))
+    passage = F.struct("start", "end", "n_words", "first_doc_id")
+    return found.groupBy("doc_id").agg(F.array_sort(F.collect_list(passage)).alias("passages"))
