@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweave.llm import decontaminate, language, packing, pii, quality, repeats, simhash, urls
+from gridweave.llm import decontaminate, language, packing, pii, quality, repeats, scoring, simhash, urls
 from gridweave.llm.common import in_remainder, table
 
 
@@ -68,3 +68,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.repeated_passages(table(spark, folder, "documents"))
     passage = F.struct("start", "end", "n_words", "first_doc_id")
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_list(passage)).alias("passages"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language-model score, learned from four fifths of the documents; the rest are held out."""
+    docs = table(spark, folder, "documents")
+    held_out = in_remainder(F.col("doc_id"), 5, 1)
+    found = scoring.score_documents(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
