@@ -36,6 +36,11 @@ def weight_column(layer: DataFrame, weight: str | Column | None, mode: str, meas
     raise ValueError(f"unknown weight mode {mode!r}")
 
 
+def whole_measure(layer: DataFrame) -> Column:
+    """The measure of a whole feature, of which its pieces' measures are parts."""
+    return O.covered_area(F.col("geom")) if geometry_kind(layer) == "polygon" else L.measure_of(layer)
+
+
 def surrogate(weights: DataFrame, grid: Grid, code: int | None, regions: DataFrame | None = None,
               region_key: str | Column | None = None, weight: str | Column | None = None,
               mode: str = "total", where: str | Column | None = None, feature_id: str = "feature_id",
@@ -66,7 +71,7 @@ def weighted_terms(weights: DataFrame, grid: Grid, regions: DataFrame | None = N
     layer = L.select_where(weights, where)
     if kind != "polygon":
         layer = layer.where(F.col("geom").isNotNull())
-    measure = L.measure_of(layer)
+    measure = whole_measure(layer)
     k = weight_column(layer, weight, mode, measure)
     cols = [F.col(feature_id).alias("feature_id"), k.alias("k"), F.col("geom")] + [F.col(c) for c in keys]
     usable = valid_weight(F.col("k")) & (F.col("k") != 0)
@@ -98,7 +103,7 @@ def multi_grid_terms(weights: DataFrame, grids: list[Grid], regions: DataFrame,
     Returns ``grid, region_id, col, row, w`` where ``grid`` indexes ``grids``;
     rows with null ``grid`` (and ``col``) are the region totals shared by all grids.
     """
-    k = weight_column(weights, weight, mode, L.measure_of(weights))
+    k = weight_column(weights, weight, mode, whole_measure(weights))
     layer = weights.select("feature_id", "geom", k.alias("k"))
     usable = valid_weight(F.col("k")) & (F.col("k") != 0)
     pieces = O.cut_polygons(layer, regions, lattice or OVERLAY_LATTICE, grids, ["feature_id", "k"], keep=usable)
@@ -118,7 +123,7 @@ def surrogate_set(weights: DataFrame, grid: Grid, specs: list[tuple[int, str | C
     """
     kind = geometry_kind(weights)
     layer = weights if kind == "polygon" else weights.where(F.col("geom").isNotNull())
-    measure = L.measure_of(layer)
+    measure = whole_measure(layer)
     kcols = {}
     for code, weight, where in specs:
         k = weight_column(layer, weight, mode, measure)

@@ -127,11 +127,21 @@ def _measure_in_chunks(items: list, lattice):
             np.concatenate(ars))
 
 
+@F.arrow_udf(T.DoubleType())
+def covered_area(geom: pa.Array) -> pa.Array:
+    """Area that a polygon covers by the even-odd rule, as its pieces are measured; null for a null shape.
+
+    An attribute spread by this area adds up to itself over all pieces, self-crossing shapes included.
+    """
+    rows = K.polygons_column(geom)
+    return pa.array(_measure_in_chunks([[rings or []] for rings in rows], None)[0], pa.float64(), mask=np.array([r is None for r in rows], bool))
+
+
 def _measured_batch(b: pa.RecordBatch, keep: list[str], multi: bool, rows: np.ndarray,
                     items: list, grids: list[tuple[float, float, float, float]]) -> pa.RecordBatch:
     """Measure ``items`` (one list of polygons per kept input row) for the whole batch at once.
 
-    Output rows: per item with an overlap above ``MIN_AREA``, one whole-overlap
+    Output rows: per item with an overlap, one whole-overlap
     row (null ``col``, ``row`` and ``grid``) and one row per grid cell it meets.
     """
     parts_idx, parts_grid, parts_col, parts_row, parts_area, parts_null = [], [], [], [], [], []
@@ -140,7 +150,7 @@ def _measured_batch(b: pa.RecordBatch, keep: list[str], multi: bool, rows: np.nd
         tot, it, cc, rr, ar = _measure_in_chunks(items, gl)
         if totals is None:
             totals = tot
-            ok = np.nonzero(totals > K.MIN_AREA)[0]
+            ok = np.nonzero(totals > 0)[0]
             parts_idx.append(rows[ok])
             parts_grid.append(np.zeros(len(ok), np.int32))
             parts_col.append(np.zeros(len(ok), np.int32))
@@ -149,7 +159,7 @@ def _measured_batch(b: pa.RecordBatch, keep: list[str], multi: bool, rows: np.nd
             parts_null.append(np.ones(len(ok), dtype=bool))
         if gl is None:
             continue
-        sel = totals[it] > K.MIN_AREA
+        sel = totals[it] > 0
         parts_idx.append(rows[it[sel]])
         parts_grid.append(np.full(int(sel.sum()), gi, np.int32))
         parts_col.append((cc[sel] + 1).astype(np.int32))

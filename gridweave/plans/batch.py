@@ -15,6 +15,7 @@ so the plan does not grow with the number of recipes.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,11 @@ def generated_recipes(t: Tables, codes: list[tuple[str, int]] | None = None) ->
     rows = (selected(t.surrogate_recipes)
             .where(F.col("generate") & F.col("weight_layer").isNotNull() & F.col("code").isNotNull())
             .collect())
-    rows = [r for r in rows if t.exists(r["weight_layer"])]
+    there = {name: t.exists(name) for name in {r["weight_layer"] for r in rows}}
+    for r in rows:
+        if not there[r["weight_layer"]]:
+            warnings.warn(f"recipe {r['domain']} {r['code']} is left out: no table {r['weight_layer']}", stacklevel=2)
+    rows = [r for r in rows if there[r["weight_layer"]]]
     if codes is not None:
         wanted = {(d.upper(), int(c)) for d, c in codes}
         rows = [r for r in rows if (r["domain"].upper(), r["code"]) in wanted]
@@ -128,10 +133,11 @@ def finish(rows: DataFrame, recipes: DataFrame, threshold: float | None = 0.0005
         rows = rows.where(~F.coalesce(F.col("denom") < F.lit(threshold), F.lit(False)))
     base = rows.select(*ROW_COLUMNS)
 
+    # A term without a surrogate is present in no region, so its recipe gives no rows.
     # Merges: join every term to its input rows, sum coef * frac per recipe, region and cell.
     terms = (merge_terms(sel).join(sel.select("recipe_line", F.upper("domain").alias("m_domain"),
                                               F.col("code").alias("m_code")), "recipe_line")
-             .where(F.col("code").isNotNull() & F.col("m_code").isNotNull())
+             .where(F.col("m_code").isNotNull())
              .select("recipe_line", "m_domain", "m_code", "term", "coef",
                      F.upper("domain").alias("t_domain"), F.col("code").alias("t_code")))
     n_terms = terms.groupBy("recipe_line").agg(F.countDistinct("term").alias("n_terms"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridweave.model import LAMBERT_40N97W, LONLAT, Grid
 from gridweave.operators import layers as L
+from gridweave.operators.overlay import covered_area
 from gridweave.sources.tables import Tables
 
 DEFAULT_GRID = "na12_520x450"
@@ -36,9 +37,9 @@ def regions(tables: Tables, domain: str | None = "USA") -> DataFrame:
 
 
 def projected_block_groups(tables: Tables) -> DataFrame:
-    """Block groups moved from longitude/latitude to the layers' Lambert projection, with area."""
+    """Block groups moved from longitude/latitude to the layers' Lambert projection, with the area they cover."""
     bg = L.reproject(tables.block_groups, LONLAT, LAMBERT_40N97W)
-    return L.with_measure(bg, "area")
+    return bg.withColumn("area", covered_area(F.col("geom")))
 
 
 def weight_sum(columns: list[str]) -> Column:

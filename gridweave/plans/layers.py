@@ -80,7 +80,7 @@ def layer_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-area density of every block-group attribute."""
-    bg = C.projected_block_groups(Tables(spark, tables_dir))
+    bg = L.with_measure(C.projected_block_groups(Tables(spark, tables_dir)), "area")
     dens = L.with_density(bg, C.BLOCK_GROUP_ATTRS, measure="area")
     return dens.select("bg_fid", "area", *[f"{a}_dens" for a in C.BLOCK_GROUP_ATTRS])
 

@@ -68,11 +68,11 @@ def _resolve(rows: DataFrame, sel: DataFrame, domain: str, name: str) -> DataFra
     idx = name_index(sel)
     return (rows.join(idx, (F.upper(rows[domain]) == idx["lookup_domain"])
                       & (F.lower(rows[name]) == idx["lookup_name"]), "left")
-            .drop("lookup_domain", "lookup_name"))
+            .withColumn("known", F.col("lookup_name").isNotNull()).drop("lookup_domain", "lookup_name"))
 
 
 def merge_terms(sel: DataFrame) -> DataFrame:
-    """One row per weighted term of each merge formula, its name resolved to a code."""
+    """One row per weighted term of each merge formula, its name resolved to a code; ``known`` tells whether a recipe has that name."""
     exploded = (sel.where(F.col("merge").isNotNull())
                 .select("recipe_line", F.col("domain").alias("recipe_domain"),
                         F.posexplode(F.split("merge", TERM_SPLIT)).alias("pos", "text")))
@@ -81,7 +81,7 @@ def merge_terms(sel: DataFrame) -> DataFrame:
         F.regexp_extract("text", TERM_PARTS, 1).try_cast("double").alias("coef"),
         F.trim(F.regexp_extract("text", TERM_PARTS, 2)).alias("name"),
         F.coalesce(_blank_null(F.regexp_extract("text", TERM_PARTS, 3)), F.col("recipe_domain")).alias("domain"))
-    return _resolve(terms, sel, "domain", "name").select("recipe_line", "term", "coef", "name", "domain", "code")
+    return _resolve(terms, sel, "domain", "name").select("recipe_line", "term", "coef", "name", "domain", "code", "known")
 
 
 def fallback_chains(sel: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def fallback_chains(sel: DataFrame) -> DataFrame:
     rows = (sel.select("recipe_line", "domain", F.explode(levels).alias("f"))
             .where(F.col("f.name").isNotNull())
             .select("recipe_line", "domain", F.col("f.level").alias("level"), F.col("f.name").alias("name")))
-    return _resolve(rows, sel, "domain", "name").select("recipe_line", "level", "name", "code")
+    return _resolve(rows, sel, "domain", "name").select("recipe_line", "level", "name", "code", "known")
 
 
 def validation(sel: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -104,10 +104,10 @@ def validation(sel: DataFrame, catalog: DataFrame) -> DataFrame:
     no_source = (checked.where(F.col("weight_layer").isNull() & F.col("merge").isNull())
                  .select("recipe_line", F.lit("no_source").alias("problem")))
     chains = fallback_chains(sel).join(checked.select("recipe_line"), "recipe_line", "left_semi")
-    unknown_fallback = (chains.where(F.col("code").isNull())
+    unknown_fallback = (chains.where(~F.col("known"))
                         .select("recipe_line", F.lit("unknown_fallback").alias("problem")))
     terms = merge_terms(sel).join(checked.select("recipe_line"), "recipe_line", "left_semi")
-    unknown_term = (terms.where(F.col("code").isNull())
+    unknown_term = (terms.where(~F.col("known"))
                     .select("recipe_line", F.lit("unknown_merge_term").alias("problem")))
     return (bad_code.unionByName(unknown_layer).unionByName(no_source)
             .unionByName(unknown_fallback).unionByName(unknown_term).distinct())
@@ -128,12 +128,12 @@ def recipe_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recipe_merge_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted terms of every merge formula with their codes."""
-    return merge_terms(_selected(spark, tables_dir))
+    return merge_terms(_selected(spark, tables_dir)).drop("known")
 
 
 def recipe_fallback_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fallback surrogates of every recipe, in order, with their codes."""
-    return fallback_chains(_selected(spark, tables_dir))
+    return fallback_chains(_selected(spark, tables_dir)).drop("known")
 
 
 def recipe_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,9 @@ def _dbf_header(base: str) -> tuple[int, int, list[tuple[str, str, int, int]]]:
         if d[0] == 0x0D:
             break
         name = d[:11].split(b"\x00")[0].decode("ascii").lower()
-        fields.append((name, chr(d[11]), d[16], d[17]))
+        kind = chr(d[11])
+        # Long texts keep the high byte of their width where numbers keep their decimals.
+        fields.append((name, kind, d[16] + 256 * d[17], 0) if kind == "C" else (name, kind, d[16], d[17]))
     return header_len, record_len, fields
 
 
@@ -174,12 +176,18 @@ def _read_chunk(base: str, first: int, stop: int, kind: str, schema: T.StructTyp
         f.seek(header_len + record_len * first)
         raw = f.read(record_len * (stop - first))
     columns: dict[str, list] = {n: [] for n, _, _, _ in fields}
+    present = []
     for i in range(stop - first):
         rec = raw[i * record_len:(i + 1) * record_len]
+        if rec[:1] == b"*":  # deleted
+            continue
+        present.append(shapes[i])
         pos = 1
         for name, ftype, width, decimals in fields:
-            text = rec[pos:pos + width].decode("utf-8", errors="replace").strip()
+            text = rec[pos:pos + width].decode("utf-8", errors="replace").rstrip(" \0")
             pos += width
+            if ftype != "C":
+                text = text.lstrip()
             if text == "":
                 columns[name].append(None)
             elif ftype in ("N", "F"):
@@ -190,5 +198,5 @@ def _read_chunk(base: str, first: int, stop: int, kind: str, schema: T.StructTyp
                 columns[name].append(text)
     crs = _read_prj(base)
     arrays = [pa.array(columns[n], to_arrow_type(schema[n].dataType)) for n, _, _, _ in fields]
-    arrays += [_geom_arrow(kind, shapes), pa.array([crs] * len(shapes), pa.string())]
+    arrays += [_geom_arrow(kind, present), pa.array([crs] * len(present), pa.string())]
     return pa.RecordBatch.from_arrays(arrays, names=[f.name for f in schema.fields])

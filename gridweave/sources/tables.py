@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridweave.session import ship_package
@@ -36,10 +34,13 @@ class Tables:
         ship_package(spark)
 
     def path(self, name: str) -> str:
-        return os.path.join(self.folder, f"{name}.parquet")
+        return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
-        return os.path.exists(self.path(name))
+        """Whether the table is there, on any file system that Spark reads."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def __call__(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))

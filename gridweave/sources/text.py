@@ -39,11 +39,11 @@ def _num(field: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: adds ``kind`` (``skip``, ``good`` or ``bad``) and the parsed fields.
 
-    A trailing carriage return is dropped first. Blank and ``#`` lines are
+    One trailing carriage return is dropped first. Blank and ``#`` lines are
     ``skip``. A good line has 5 fields, or 8 with ``!`` sixth, integer code,
     column and row, and numbers that parse (exponent notation allowed).
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     f = F.split(text, "\t", -1)
     n = F.size(f)
     code, col, row = _int(F.get(f, 0)), _int(F.get(f, 2)), _int(F.get(f, 3))

@@ -12,6 +12,8 @@ from gridweave.functions.projection import forward, inverse
 from gridweave.model import LAMBERT_40N97W
 from gridweave.operators import _kernels as K
 
+from one_item_area import slab_areas
+
 
 def shoelace(r):
     x, y = r[:, 0], r[:, 1]
@@ -28,7 +30,7 @@ def star(n, seed):
 @pytest.mark.parametrize("seed", range(20))
 def test_slab_area_equals_shoelace_and_cells_sum_to_total(seed):
     ring = star(40, seed)
-    total, cols, rows, areas = K.slab_areas([[ring]], (0.0, 0.0, 7.0, 9.0))
+    total, cols, rows, areas = slab_areas([[ring]], (0.0, 0.0, 7.0, 9.0))
     assert total == pytest.approx(shoelace(ring), rel=1e-9)
     assert areas.sum() == pytest.approx(total, rel=1e-9)
 
@@ -36,20 +38,20 @@ def test_slab_area_equals_shoelace_and_cells_sum_to_total(seed):
 def test_slab_area_of_intersection_with_a_box():
     ring = np.array([[0.0, 0.0], [10.0, 0.0], [10.0, 10.0], [0.0, 10.0]])
     other = np.array([[5.0, 5.0], [15.0, 5.0], [15.0, 15.0], [5.0, 15.0]])
-    total, *_ = K.slab_areas([[ring], [other]])
+    total, *_ = slab_areas([[ring], [other]])
     assert total == pytest.approx(25.0)
 
 
 def test_hole_and_ring_direction_do_not_matter():
     shell = np.array([[0.0, 0.0], [0.0, 10.0], [10.0, 10.0], [10.0, 0.0]])  # clockwise
     hole = np.array([[2.0, 2.0], [4.0, 2.0], [4.0, 4.0], [2.0, 4.0]])        # same direction as a shell
-    total, *_ = K.slab_areas([[shell, hole]])
+    total, *_ = slab_areas([[shell, hole]])
     assert total == pytest.approx(96.0)
 
 
 def test_bow_tie_counts_as_both_lobes():
     bow = np.array([[0.0, 0.0], [2.0, 2.0], [2.0, 0.0], [0.0, 2.0]])
-    total, *_ = K.slab_areas([[bow]])
+    total, *_ = slab_areas([[bow]])
     assert total == pytest.approx(2.0)
     problems, parts = K.repair_polygon([[np.vstack([bow, bow[:1]])]])
     assert problems == ["self_crossing"]
@@ -71,7 +73,7 @@ def test_tiles_conserve_area():
     assert len(pieces) > 4
     area = 0.0
     for tc, tr, full, rings in pieces:
-        area += lattice[2] * lattice[3] if full else K.slab_areas([rings])[0]
+        area += lattice[2] * lattice[3] if full else slab_areas([rings])[0]
     assert area == pytest.approx(shoelace(ring), rel=1e-9)
 
 
@@ -178,7 +180,7 @@ def test_batch_slab_measuring_equals_one_by_one(lattice):
     items.append([_random_polygon(rng), [np.array([[1e6, 1e6], [1e6 + 10, 1e6], [1e6 + 10, 1e6 + 10]])]])
     totals, item, cols, rows, areas = K.slab_areas_many(items, lattice)
     for i, polys in enumerate(items):
-        want_total, wc, wr, wa = K.slab_areas(polys, lattice)
+        want_total, wc, wr, wa = slab_areas(polys, lattice)
         assert math.isclose(totals[i], want_total, rel_tol=1e-9, abs_tol=1e-6)
         if lattice is None:
             continue
