@@ -101,7 +101,8 @@ def score_documents(docs: DataFrame, learn_from: DataFrame, vocabulary_path: str
     """
     text = vocabulary(vocabulary_path)
     counts = stored(word_counts(learn_from), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    ends = F.sum(F.when(F.length("word") == 0, F.col("n")))
+    total, distinct, end = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(ends, F.lit(0))).first()
     held = {bytes(r["word"]): r["n"] for r in counts.where("n > 0").orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()}
     number, weights = first_model(learn_from, text)
     weights = trained(learn_from, text, number, weights)
@@ -109,7 +110,6 @@ def score_documents(docs: DataFrame, learn_from: DataFrame, vocabulary_path: str
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, model = WordEncoder(text), attention.shaped(weights)
-        end = held.get(b"", 0)
         for batch in chunks(batches):
             texts = [t.as_py() or b"" for t in batch.column(1)]
             subwords = _numbered(encoder, number, texts)

@@ -43,8 +43,6 @@ class WordEncoder:
         self.known_parts: dict[str, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known = {}
         plain, other = {}, []
         for word in words:
             text = word.decode("utf-8", "replace")
@@ -69,9 +67,9 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""
         split = [text.split() for text in texts]
-        if new := set().union(*split).difference(self.known):
-            before = self.known
+        words = set().union(*split)
+        if new := words.difference(self.known):
+            if len(self.known) + len(new) > REMEMBERED:  # forget all but what these texts need
+                self.known, new = {}, words
             self._learn(new)
-            if self.known is not before and (new := set().union(*split).difference(self.known)):
-                self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
