@@ -37,6 +37,8 @@ FARTHEST = 33.4
 LEAST_TEXTS = 30
 #: Rounds of re-estimation at most; each lowers the determinant or leaves it.
 ROUNDS = 12
+#: Parts that each group's texts are dealt into where they meet what is known of the group.
+PARTS = 64
 _PAIRS = list(itertools.combinations_with_replacement(range(len(VECTOR)), 2))
 
 
@@ -80,6 +82,11 @@ def measured(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataF
     return map_texts(rows, step, f"doc_id {kind}, group string, {', '.join(f'{n} long' for n in names)}")
 
 
+def _met(rows: DataFrame, known: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` (group, part, ...) with the one row that ``known`` has for their group; a large group spreads over tasks by its parts."""
+    return rows.join(known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["group", "part"], how)
+
+
 def _distance() -> Column:
     """The squared Mahalanobis distance of x0.. from the centre m0.. under the precision p0_0.."""
     parts = [f"{1 if i == j else 2} * p{i}_{j} * (x{i} - m{i}) * (x{j} - m{j})" for i, j in _PAIRS]
@@ -106,21 +113,21 @@ def _estimate(moments: DataFrame) -> DataFrame:
 
 
 def tightest(vectors: DataFrame) -> DataFrame:
-    """The minimum-covariance-determinant estimate of each ``group`` of (group, x0, ..).
+    """The minimum-covariance-determinant estimate of each ``group`` of (group, part, x0, ..).
 
     Starts from medians and median deviations. Each round keeps the three quarters of a group
     that are nearest to its centre and takes their mean and covariance. All sums and quantiles
     are aggregates that tasks prepare on their own rows, so a group of any size is spread out.
     """
     middle = vectors.groupBy("group").agg(F.count("*").alias("texts"), *(F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(VECTOR)))
-    apart = vectors.join(middle, "group").groupBy("group").agg(
+    apart = _met(vectors, middle).groupBy("group").agg(
         *(F.pow(1.4826 * F.percentile_approx(F.abs(F.col(x) - F.col(f"m{i}")), 0.5, 1000), 2).alias(f"c{i}_{i}") for i, x in enumerate(VECTOR)))
     now = _estimate(middle.join(apart, "group").withColumns({f"c{i}_{j}": F.lit(0.0) for i, j in _PAIRS if i != j}))
     total = None
     for _ in range(ROUNDS):
-        near = vectors.join(now, "group").withColumn("d", _distance())
+        near = _met(vectors, now).withColumn("d", _distance())
         limit = near.groupBy("group").agg(F.percentile_approx("d", HALF, 10000).alias("limit"))
-        kept = near.join(limit, "group").where("d <= limit")
+        kept = _met(near, limit).where("d <= limit")
         sums = kept.groupBy("group").agg(
             F.first("texts").alias("texts"), *(F.avg(x).alias(f"m{i}") for i, x in enumerate(VECTOR)),
             *((CONSISTENCY * F.covar_pop(f"x{i}", f"x{j}")).alias(f"c{i}_{j}") for i, j in _PAIRS))
@@ -139,9 +146,8 @@ def judge(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFram
     is a group like any other. Groups of under ``LEAST_TEXTS`` texts keep all that did not fail.
     """
     rows = stored(measured(docs, by), "statistics").withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
-    vectors = rows.where("not base_failed").select("group", *(F.expr(e).alias(x) for x, e in VECTOR.items()))
-    known = tightest(vectors).withColumnRenamed("group", "of")
-    far = rows.withColumns({x: F.expr(e) for x, e in ((x, f"if(base_failed, null, {e})") for x, e in VECTOR.items())})
-    far = far.join(known, far["group"] == known["of"], "left").withColumn("distance", _distance())
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    vectors = rows.where("not base_failed").select("group", "part", *(F.expr(e).alias(x) for x, e in VECTOR.items()))
+    far = _met(rows.withColumns({x: F.expr(f"if(base_failed, null, {e})") for x, e in VECTOR.items()}), tightest(vectors), "left").withColumn("distance", _distance())
     kept = F.expr(f"not base_failed and (texts < {LEAST_TEXTS} or distance <= {FARTHEST})")
-    return far.select(*rows.columns, "distance", F.coalesce(kept, F.lit(False)).alias("kept")).drop("group")
+    return far.select(*rows.columns, "distance", F.coalesce(kept, F.lit(False)).alias("kept")).drop("group", "part")
