@@ -108,9 +108,7 @@ def recipe_batch(spark: SparkSession, tables_dir: str, grid: str = C.DEFAULT_GRI
     rows = compute_recipes(spark, tables_dir, g, generated_recipes(t))
     if rows is None:
         return spark.createDataFrame([], _row_schema())
-    stored = _store(rows, os.path.join(out_dir, "_rows"))
-    X.write_text_files(export_lines(stored), out_dir, overwrite=True)
-    return stored
+    return write_run(rows, out_dir)
 
 
 def _row_schema() -> str:
@@ -175,46 +173,62 @@ def recipe_finish(spark: SparkSession, tables_dir: str, threshold: float = 0.000
     return finish(rows, t.surrogate_recipes, threshold)
 
 
-def complete_files(lines: DataFrame) -> DataFrame:
-    """Surrogate files of a stopped run that were written completely: ``domain, code, file_name``.
+def complete_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Surrogate files of a stopped run that are whole: ``domain, code, file_name``.
 
-    A file is complete when it names its surrogate in a ``#SRGDESC=`` line,
-    holds data rows, and has no malformed line (an interrupted write leaves a
-    truncated last line).
+    The run lists each file in its ``manifest`` once it is written, with its number of lines.
+    A file that is not listed was never finished; one with fewer lines now, or with a
+    malformed line, was cut short afterwards.
     """
-    parsed = X.parse_lines(lines)
-    desc = F.regexp_extract("text", r"^#SRGDESC=\s*([+-]?[0-9]+)\s*,", 1)
-    per_file = parsed.groupBy("file_name").agg(
-        F.max(F.when(desc != "", desc.cast("int"))).alias("code"),
-        F.count(F.when(F.col("kind") == "good", 1)).alias("n_good"),
-        F.count(F.when(F.col("kind") == "bad", 1)).alias("n_bad"))
-    return (per_file.where(F.col("code").isNotNull() & (F.col("n_good") > 0) & (F.col("n_bad") == 0))
-            .select(X.domain_of(F.col("file_name")).alias("domain"), "code", "file_name"))
+    now = X.parse_lines(uncommented(lines)).groupBy("file_name").agg(
+        F.countDistinct("line_no").alias("lines_now"), F.count(F.when(F.col("kind") == "bad", 1)).alias("n_bad"))
+    return (manifest.join(now, "file_name").where((F.col("lines_now") == F.col("n_lines")) & (F.col("n_bad") == 0))
+            .select(F.upper(F.trim("domain")).alias("domain"), F.col("surrogate_code").alias("code"), "file_name"))
+
+
+def uncommented(lines: DataFrame) -> DataFrame:
+    """Lines with the rows that were written as comments, for their small denominators, as rows again."""
+    return lines.withColumn("line", F.regexp_replace("line", r"^#(?=[0-9]+\t)", ""))
+
+
+def manifest_of(lines: DataFrame) -> DataFrame:
+    """``file_name, domain, surrogate_code, n_lines`` of a run's files, from their lines."""
+    code = F.regexp_extract("file_name", r"^[^_]*_([0-9]+)_", 1).cast("int")
+    return lines.groupBy("file_name").agg(F.count("*").cast("int").alias("n_lines")).select(
+        "file_name", X.domain_of(F.col("file_name")).alias("domain"), code.alias("surrogate_code"), "n_lines")
+
+
+def write_run(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Store a run's surrogate rows, write its files, then list the files in ``_manifest``; returns the stored rows."""
+    stored = _store(rows, os.path.join(out_dir, "_rows"))
+    lines = export_lines(stored)
+    X.write_text_files(lines, out_dir, overwrite=True)
+    manifest_of(lines).write.mode("overwrite").parquet(os.path.join(out_dir, "_manifest"))
+    return stored
 
 
 def surrogate_run_restart(spark: SparkSession, tables_dir: str, grid: str = C.DEFAULT_GRID,
                           out_dir: str | None = None) -> DataFrame:
-    """Resume a stopped run: keep completely written surrogates, compute only the missing ones.
+    """Resume a stopped run: keep the surrogates whose files are whole, compute only the missing ones.
 
-    The stopped run's files are the folder's surrogate lines. Every recipe
-    marked for generation ends with one file in ``out_dir``, as an
-    uninterrupted run would leave it. Returns all surrogate rows of the run.
+    The stopped run's files and manifest are the tables ``stopped_run_lines`` and
+    ``stopped_run_manifest``. Every recipe marked for generation ends with one file in ``out_dir``,
+    as an uninterrupted run would leave it; files of other recipes are not taken over.
+    Returns all surrogate rows of the run.
     """
     t = Tables(spark, tables_dir)
     g = C.load_grid(t, grid)
     out_dir = out_dir or output_dir(spark, "surrogate_run_restart")
-    lines = t.external_surrogate_lines
-    done = complete_files(lines)
-    done_keys = {(r["domain"], r["code"]) for r in done.select("domain", "code").distinct().collect()}
+    lines = t.stopped_run_lines
     wanted = generated_recipes(t)
+    keys = spark.createDataFrame([(r["domain"].upper(), r["code"]) for r in wanted], "domain string, code int").distinct()
+    done = complete_files(lines, t.stopped_run_manifest).join(keys, ["domain", "code"])
+    done_keys = {(r["domain"], r["code"]) for r in done.select("domain", "code").distinct().collect()}
     missing = [r for r in wanted if (r["domain"].upper(), r["code"]) not in done_keys]
-    kept = (X.good_rows(lines).join(done.select("file_name", F.col("code").alias("file_code")), "file_name")
+    rows = (X.good_rows(uncommented(lines)).join(done.select("file_name", F.col("code").alias("file_code")), "file_name")
             .where(F.col("code") == F.col("file_code")).select(*ROW_COLUMNS))
     computed = compute_recipes(spark, tables_dir, g, missing)
-    rows = kept if computed is None else kept.unionByName(computed)
-    stored = _store(rows, os.path.join(out_dir, "_rows"))
-    X.write_text_files(export_lines(stored), out_dir, overwrite=True)
-    return stored
+    return write_run(rows if computed is None else rows.unionByName(computed), out_dir)
 
 
 def grid_header(grid: Grid) -> str:

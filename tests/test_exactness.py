@@ -65,3 +65,14 @@ def test_tables_are_found_by_path_and_by_uri(spark, small):
         assert Tables(spark, folder).exists("counties")
         assert not Tables(spark, folder).exists("no_such_table")
     assert len(batch.generated_recipes(Tables(spark, small))) == len(batch.generated_recipes(Tables(spark, f"file://{small}"))) > 0
+
+
+def test_only_whole_listed_files_of_a_stopped_run_are_kept(spark):
+    body = ["#GRID", "1\t01001\t2\t3\t0.5\t!\t1\t2", "#1\t01003\t2\t3\t0.5\t!\t0.0001\t0.0002"]
+    files = {"USA_1_NOFILL.txt": body, "USA_2_NOFILL.txt": body[:2], "USA_3_NOFILL.txt": body, "USA_4_NOFILL.txt": [*body[:2], "4\t010"]}
+    lines = spark.createDataFrame([(name, i, line) for name, rows in files.items() for i, line in enumerate(rows, 1)], "file_name string, line_no int, line string")
+    listed = spark.createDataFrame([(f"USA_{i}_NOFILL.txt", "USA", i, 3) for i in (1, 2, 4, 5)], "file_name string, domain string, surrogate_code int, n_lines int")
+    assert [tuple(r) for r in batch.complete_files(lines, listed).collect()] == [("USA", 1, "USA_1_NOFILL.txt")]
+    assert X.good_rows(batch.uncommented(lines)).where("file_name = 'USA_1_NOFILL.txt'").count() == 2
+    again = batch.manifest_of(lines)
+    assert {r["file_name"] for r in batch.complete_files(lines, again).collect()} == set(files) - {"USA_4_NOFILL.txt"}
