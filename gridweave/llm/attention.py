@@ -10,10 +10,10 @@ from __future__ import annotations
 import numpy as np
 
 #: Classes and subwords in each; the last number of all stands for every other subword.
-CLASSES, MEMBERS = 32, 64
+CLASSES, MEMBERS = 32, 40
 VOCABULARY = CLASSES * MEMBERS
 OTHER, END, BEGIN = VOCABULARY - 1, VOCABULARY - 2, VOCABULARY
-WIDTH, HEADS, HIDDEN = 32, 2, 64
+WIDTH, HEADS, HIDDEN = 32, 2, 32
 #: Positions in a window, and those at its start that give context only, having been scored in the window before.
 WINDOW, OVERLAP = 32, 8
 

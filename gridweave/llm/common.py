@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridweave.session import output_dir, ship_package
 
 #: Texts handed to an operator's Python code at once, in bytes; a longer text comes alone.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

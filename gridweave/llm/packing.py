@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridweave.llm.common import chunks, map_texts, stored
-from gridweave.llm.tokens import WordEncoder, vocabulary
+from gridweave.llm.tokens import vocabulary, word_encoder
 
 SIZE = 2048
 #: Groups of large pieces; a piece is large if it takes over a third of a sequence.
@@ -39,7 +39,7 @@ def pieces(docs: DataFrame, vocabulary_text: str, size: int = SIZE) -> DataFrame
     unsigned 32-bit integers, ``start`` counts the document's ids before the piece.
     """
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary_text)
+        encoder = word_encoder(vocabulary_text)
         end = END.to_bytes(4, "little")
         for batch in chunks(batches):
             rows = []

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from gridweave.llm import attention
 from gridweave.llm.common import chunks, map_texts, stored
-from gridweave.llm.tokens import WordEncoder, vocabulary
+from gridweave.llm.tokens import WordEncoder, vocabulary, word_encoder
 
-#: Training documents of the sample that the model starts from, and steps on it.
+#: Training documents, about, of the sample that the model starts from, and steps on it.
 SAMPLE, STEPS, RATE = 2000, 1200, 6e-3
 #: Steps that a task trains on each chunk of its texts, at a low rate.
-CHUNK_STEPS, CHUNK_RATE = 4, 5e-4
+CHUNK_STEPS, CHUNK_RATE = 2, 5e-4
 #: The most frequent words, whose counts every task holds; other words meet their counts in a join.
 HELD_WORDS = 50_000
 #: Distinct words that a task counts before it sends them on.
@@ -53,10 +53,10 @@ def _numbered(encoder: WordEncoder, number: np.ndarray, texts: list[bytes]) -> l
     return [number[np.frombuffer(ids, np.uint32)] for ids in encoder.encode(texts)]
 
 
-def first_model(docs: DataFrame, vocabulary_text: str) -> tuple[np.ndarray, np.ndarray]:
-    """(number of each subword id, weights) learned from ``SAMPLE`` documents, those with the smallest id hashes."""
+def first_model(docs: DataFrame, n_docs: int, vocabulary_text: str) -> tuple[np.ndarray, np.ndarray]:
+    """(number of each subword id, weights) learned from ``SAMPLE`` of ``n_docs`` documents, chosen by their ids' hashes."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary_text)
+        encoder = word_encoder(vocabulary_text)
         ids = [np.frombuffer(x, np.uint32) for batch in chunks(batches) for x in encoder.encode([t.as_py() or b"" for t in batch.column(0)])]
         times = np.bincount(np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int64), minlength=len(encoder.ends))
         number = np.full(len(times), attention.OTHER)
@@ -67,15 +67,15 @@ def first_model(docs: DataFrame, vocabulary_text: str) -> tuple[np.ndarray, np.n
             weights = attention.train(weights, *attention.cut_windows([number[x] for x in ids])[:3], steps=STEPS, rate=RATE, batch=128)
         yield pa.RecordBatch.from_arrays([pa.array([number.astype(np.int64).tobytes()], pa.binary()), pa.array([attention.flat(weights).tobytes()], pa.binary())], ["number", "weights"])
 
-    few = docs.select("text", F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(SAMPLE)
-    row = map_texts(few.select(F.col("text").cast("binary").alias("text")).coalesce(1), step, "number binary, weights binary").first()
+    few = docs.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= SAMPLE / max(1, n_docs)).select(F.col("text").cast("binary").alias("text"))
+    row = map_texts(few.repartition(1), step, "number binary, weights binary").first()
     return np.frombuffer(bytes(row["number"]), np.int64), np.frombuffer(bytes(row["weights"]), np.float32)
 
 
 def trained(docs: DataFrame, vocabulary_text: str, number: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weights after every task has trained them on its own ``docs``, averaged by steps."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, own, steps = WordEncoder(vocabulary_text), attention.shaped(weights), 0
+        encoder, own, steps = word_encoder(vocabulary_text), attention.shaped(weights), 0
         for batch in chunks(batches):
             texts = [t.as_py() or b"" for t in batch.column(0)]
             start = np.random.default_rng(steps).permutation(len(texts))[: 8 * CHUNK_STEPS]  # whole texts to draw windows from
@@ -104,12 +104,12 @@ def score_documents(docs: DataFrame, learn_from: DataFrame, vocabulary_path: str
     ends = F.sum(F.when(F.length("word") == 0, F.col("n")))
     total, distinct, end = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(ends, F.lit(0))).first()
     held = {bytes(r["word"]): r["n"] for r in counts.where("n > 0").orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()}
-    number, weights = first_model(learn_from, text)
+    number, weights = first_model(learn_from, end, text)
     weights = trained(learn_from, text, number, weights)
     others = float(np.log(max(1, int((number == attention.OTHER).sum()))))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, model = WordEncoder(text), attention.shaped(weights)
+        encoder, model = word_encoder(text), attention.shaped(weights)
         for batch in chunks(batches):
             texts = [t.as_py() or b"" for t in batch.column(1)]
             subwords = _numbered(encoder, number, texts)
@@ -123,7 +123,7 @@ def score_documents(docs: DataFrame, learn_from: DataFrame, vocabulary_path: str
             for words in (t.lower().split() for t in texts):
                 times = np.fromiter(map(held.get, words, repeat(0)), np.float64, len(words))
                 known = times > 0
-                rare = Counter(w for w, k in zip(words, known.tolist()) if not k)
+                rare = Counter(compress(words, (~known).tolist()))
                 rows.append((len(words) + 1, int(known.sum()) + (end > 0), float(np.log10(times[known] + 0.5).sum() + np.log10(end + 0.5)), list(rare.items())))
             n, known, base, rare = zip(*rows)
             yield pa.RecordBatch.from_arrays(

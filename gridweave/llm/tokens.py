@@ -7,6 +7,7 @@ ASCII characters and Latin letters, skip its normaliser; its splitting rule is a
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -15,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered by one Python worker.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 _PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
@@ -73,3 +74,9 @@ class WordEncoder:
                 self.known, new = {}, words
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(text: str) -> WordEncoder:
+    """The encoder of a vocabulary, kept with the words it remembers for the next task of a Python worker."""
+    return WordEncoder(text)

@@ -58,7 +58,7 @@ def test_bad_branches_of_a_host_go(spark):
 def test_gradients_equal_differences():
     rng = np.random.default_rng(0)
     w = {n: v + rng.standard_normal(v.shape).astype(np.float32) * 0.1 for n, v in attention.new_weights().items()}
-    data = attention.cut_windows([rng.integers(0, 2000, n) for n in (0, 5, 100)])[:3]
+    data = attention.cut_windows([rng.integers(0, attention.END, n) for n in (0, 5, 100)])[:3]
     assert data[2].sum() == 1 + 6 + 101
     _, gradient = attention.log_probabilities(w, *data, gradient=True)
     for name in w:
