@@ -27,7 +27,7 @@ SIZE = 2048
 #: Groups of large pieces; a piece is large if it takes over a third of a sequence.
 GROUPS, SHARE = 128, 3
 #: Pieces of one length that are numbered by one task.
-NUMBERED = 1000
+NUMBERED = 200
 #: The id that ends every document.
 END = 0
 

@@ -15,8 +15,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered by one Python worker.
-REMEMBERED = 200_000
+#: Words remembered by one Python worker: those it met first, which the frequent ones are among.
+REMEMBERED = 250_000
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 _PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
@@ -51,8 +51,6 @@ class WordEncoder:
                 plain[word] = _PARTS.findall(text.lower())
             else:
                 other.append((word, text))
-        if len(self.known_parts) > REMEMBERED:
-            self.known_parts = {}
         new = [p for p in dict.fromkeys(p for parts in plain.values() for p in parts) if p not in self.known_parts]
         for at in range(0, len(new), 2000):
             block = new[at: at + 2000]
@@ -68,12 +66,13 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""
         split = [text.split() for text in texts]
-        words = set().union(*split)
-        if new := words.difference(self.known):
-            if len(self.known) + len(new) > REMEMBERED:  # forget all but what these texts need
-                self.known, new = {}, words
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        before, parts_before = len(self.known), len(self.known_parts)
+        self._learn(set().union(*split).difference(self.known))
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for known, size in ((self.known, before), (self.known_parts, parts_before)):
+            while len(known) > max(size, REMEMBERED):  # forget the newest
+                known.popitem()
+        return found
 
 
 @functools.lru_cache(maxsize=1)
