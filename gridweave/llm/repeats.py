@@ -70,6 +70,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     every = stored(spans(docs), "spans")
     first = every.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    first = stored(first, "repeated-spans")  # apart from the join, so that Spark can split a common span's rows there
     later = every.join(first, "hash").where(~F.struct("doc_id", "place").eqNullSafe(F.col("first"))).select(
         "doc_id", "place", "start", "end", "first_word", "last_word", F.col("first.doc_id").alias("first_doc_id")).distinct()
     in_text = Window.partitionBy("doc_id").orderBy("place")
