@@ -77,14 +77,6 @@ def vertex_count(geom: Column, kind: str) -> Column:
     return F.size(vertices(geom, kind))
 
 
-def bbox(geom: Column, kind: str) -> dict[str, Column]:
-    """Bounding-box columns ``xmin, ymin, xmax, ymax`` (null for null or empty shapes)."""
-    v = vertices(geom, kind)
-    xs = F.transform(v, lambda p: p["x"])
-    ys = F.transform(v, lambda p: p["y"])
-    return {"xmin": F.array_min(xs), "ymin": F.array_min(ys), "xmax": F.array_max(xs), "ymax": F.array_max(ys)}
-
-
 def is_empty(geom: Column, kind: str) -> Column:
     """True for null geometry or a geometry without vertices."""
     return geom.isNull() | (vertex_count(geom, kind) == 0)

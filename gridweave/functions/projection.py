@@ -31,10 +31,6 @@ def _lcc_constants(crs: Crs) -> tuple[float, float, float]:
     return n, big_f, rho0
 
 
-def lcc_cone_constant(crs: Crs) -> float:
-    return _lcc_constants(crs)[0]
-
-
 def _eqdc_constants(crs: Crs) -> tuple[float, float, float]:
     p1, p2, p0 = (math.radians(v) for v in (crs.lat_1, crs.lat_2, crs.lat_0))
     if abs(p1 - p2) < 1e-12:

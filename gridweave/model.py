@@ -127,13 +127,6 @@ class Grid:
     def cells(self) -> int:
         return self.ncols * self.nrows
 
-    def col_of(self, x: Column) -> Column:
-        """1-based column of a coordinate column (unbounded: may fall off the grid)."""
-        return (F.floor((x - F.lit(self.xorig)) / F.lit(self.xcell)) + 1).cast("int")
-
-    def row_of(self, y: Column) -> Column:
-        return (F.floor((y - F.lit(self.yorig)) / F.lit(self.ycell)) + 1).cast("int")
-
     def on_grid(self, col: Column, row: Column) -> Column:
         return col.between(1, self.ncols) & row.between(1, self.nrows)
 

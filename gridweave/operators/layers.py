@@ -78,20 +78,6 @@ def _try_int(t: Column) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
-def conform(layer: DataFrame, casts: Mapping[str, str] | None = None,
-            recodes: Mapping[str, Mapping[str, str]] | None = None,
-            keys: Mapping[str, Column] | None = None) -> DataFrame:
-    """Cast class codes, recode renamed keys and build keys from parts."""
-    out = layer
-    for name, dtype in (casts or {}).items():
-        out = out.withColumn(name, _try_int(F.trim(F.col(name))) if dtype == "int" else F.col(name).cast(dtype))
-    for name, mapping in (recodes or {}).items():
-        out = out.replace(dict(mapping), subset=[name])
-    if keys:
-        out = out.withColumns(dict(keys))
-    return out
-
-
 def select_where(layer: DataFrame, where: str | Column | None) -> DataFrame:
     """Keep features satisfying a SQL predicate (a comparison with null is not true)."""
     if where is None or (isinstance(where, str) and not where.strip()):

@@ -273,7 +273,7 @@ def region_pieces(regions: DataFrame, lattice: TileLattice) -> DataFrame:
     """
     src = regions.select("region_id", "geom")
     spark = src.sparkSession
-    key = (id(spark.sparkContext), src.semanticHash(), lattice)
+    key = (spark.sparkContext.applicationId, src.semanticHash(), lattice)
     if key not in _PREPARED:
         pieces = polygon_tiles(src, lattice).persist(StorageLevel.MEMORY_AND_DISK)
         limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

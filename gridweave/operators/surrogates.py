@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridweave.model import SURROGATE_COLUMNS, Grid
+from gridweave.model import Grid
 
 
 def valid_weight(k: Column) -> Column:
@@ -60,7 +60,3 @@ def fractions(totals: DataFrame, code: int | Column | None, keys: list[str] | No
 def assemble(terms: DataFrame, grid: Grid, code: int | None, keys: list[str] | None = None) -> DataFrame:
     """Weighted pieces (``region_id, col, row, w``) → surrogate rows."""
     return fractions(cell_and_region_totals(terms, grid, keys), code, keys)
-
-
-def surrogate_columns(df: DataFrame) -> DataFrame:
-    return df.select(*SURROGATE_COLUMNS)

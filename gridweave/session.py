@@ -9,7 +9,7 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -19,7 +19,7 @@ def ship_package(spark: SparkSession) -> None:
     executors that do not share the driver's working directory.
     """
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
