@@ -13,9 +13,9 @@ import numpy as np
 CLASSES, MEMBERS = 32, 40
 VOCABULARY = CLASSES * MEMBERS
 OTHER, END, BEGIN = VOCABULARY - 1, VOCABULARY - 2, VOCABULARY
-WIDTH, HEADS, HIDDEN = 32, 2, 32
+WIDTH, HEADS, HIDDEN = 32, 1, 32
 #: Positions in a window, and those at its start that give context only, having been scored in the window before.
-WINDOW, OVERLAP = 32, 8
+WINDOW, OVERLAP = 32, 4
 
 Weights = dict[str, np.ndarray]
 SHAPES = {
