@@ -150,12 +150,12 @@ def cut_windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def train(w: Weights, windows: np.ndarray, targets: np.ndarray, scored: np.ndarray, steps: int, rate: float, seed: int = 7, batch: int = 64) -> Weights:
-    """Adam steps on random batches of windows, at a rate that falls to a tenth."""
-    rng = np.random.default_rng(seed)
+    """Adam steps at a rate that falls to a tenth, on batches that go through all windows in random order, again and again."""
+    order = np.random.default_rng(seed).permutation(len(windows))
     w = {n: v.copy() for n, v in w.items()}
     mean, square = ({n: np.zeros_like(v) for n, v in w.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        at = rng.integers(0, len(windows), batch)
+        at = order.take(range((step - 1) * batch, step * batch), mode="wrap")
         _, g = log_probabilities(w, windows[at], targets[at], scored[at], gradient=True)
         now = rate * (1 - 0.9 * step / steps)
         for n in w:

@@ -1,8 +1,8 @@
 """Language-model scores of documents: a self-attention model over subwords, and a word-frequency base.
 
-The model starts from a bounded sample of the training documents. Every task then trains it on
-windows from all of its own training documents, and the tasks' weights are averaged. Words are
-counted over all training documents. Both cover the corpus and grow with it.
+Words and subwords are counted over all training documents, and the most frequent subwords are the
+model's own. It starts from a bounded sample of the documents. Every task then trains it on all
+windows of its own training documents, and the tasks' weights are averaged.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from gridweave.llm.tokens import WordEncoder, vocabulary, word_encoder
 
 #: Training documents, about, of the sample that the model starts from, and steps on it.
 SAMPLE, STEPS, RATE = 2000, 1200, 6e-3
-#: Steps that a task trains on each chunk of its texts, at a low rate.
-CHUNK_STEPS, CHUNK_RATE = 2, 5e-4
+#: Windows in each step of the tasks' training, and its low rate.
+CHUNK_BATCH, CHUNK_RATE = 256, 5e-4
 #: The most frequent words, whose counts every task holds; other words meet their counts in a join.
 HELD_WORDS = 50_000
 #: Distinct words that a task counts before it sends them on.
@@ -53,35 +53,55 @@ def _numbered(encoder: WordEncoder, number: np.ndarray, texts: list[bytes]) -> l
     return [number[np.frombuffer(ids, np.uint32)] for ids in encoder.encode(texts)]
 
 
-def first_model(docs: DataFrame, n_docs: int, vocabulary_text: str) -> tuple[np.ndarray, np.ndarray]:
-    """(number of each subword id, weights) learned from ``SAMPLE`` of ``n_docs`` documents, chosen by their ids' hashes."""
+def subword_counts(counts: DataFrame, vocabulary_text: str) -> np.ndarray:
+    """How often each subword id occurs in the texts whose words ``counts`` (word, n) has."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(vocabulary_text)  # of its own: the shared one is to remember frequent words
+        times = np.zeros(len(encoder.ends), np.int64)
+        for batch in chunks(batches, "word"):
+            ids = [np.frombuffer(x, np.uint32) for x in encoder.encode(batch.column(0).to_pylist())]
+            np.add.at(times, np.concatenate(ids), np.repeat(batch.column(1).to_numpy(), [len(x) for x in ids]))
+        there = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(times[there])], ["id", "n"])
+
+    times = np.zeros(len(WordEncoder(vocabulary_text).ends), np.int64)
+    for row in map_texts(counts.where("n > 0").select("word", "n"), step, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        times[row["id"]] = row["n"]
+    return times
+
+
+def numbering(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each subword id's number in the model, the most frequent first, and the log of its share among those of its number."""
+    number = np.full(len(times), attention.OTHER)
+    top = np.argsort(-times, kind="stable")[: attention.END]
+    number[top] = np.arange(len(top))
+    other = number == attention.OTHER
+    return number, np.where(other, np.log((times + 0.5) / max(0.5, (times[other] + 0.5).sum())), 0.0)
+
+
+def first_model(docs: DataFrame, n_docs: int, vocabulary_text: str, number: np.ndarray) -> np.ndarray:
+    """Weights learned from ``SAMPLE`` of ``n_docs`` documents, chosen by their ids' hashes."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary_text)
-        ids = [np.frombuffer(x, np.uint32) for batch in chunks(batches) for x in encoder.encode([t.as_py() or b"" for t in batch.column(0)])]
-        times = np.bincount(np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int64), minlength=len(encoder.ends))
-        number = np.full(len(times), attention.OTHER)
-        top = np.argsort(-times, kind="stable")[: attention.END]
-        number[top] = np.arange(len(top))
+        texts = [x for batch in chunks(batches) for x in _numbered(encoder, number, [t.as_py() or b"" for t in batch.column(0)])]
         weights = attention.new_weights()
-        if ids:
-            weights = attention.train(weights, *attention.cut_windows([number[x] for x in ids])[:3], steps=STEPS, rate=RATE, batch=128)
-        yield pa.RecordBatch.from_arrays([pa.array([number.astype(np.int64).tobytes()], pa.binary()), pa.array([attention.flat(weights).tobytes()], pa.binary())], ["number", "weights"])
+        if texts:
+            weights = attention.train(weights, *attention.cut_windows(texts)[:3], steps=STEPS, rate=RATE, batch=128)
+        yield pa.RecordBatch.from_arrays([pa.array([attention.flat(weights).tobytes()], pa.binary())], ["weights"])
 
     few = docs.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= SAMPLE / max(1, n_docs)).select(F.col("text").cast("binary").alias("text"))
-    row = map_texts(few.repartition(1), step, "number binary, weights binary").first()
-    return np.frombuffer(bytes(row["number"]), np.int64), np.frombuffer(bytes(row["weights"]), np.float32)
+    return np.frombuffer(bytes(map_texts(few.repartition(1), step, "weights binary").first()["weights"]), np.float32)
 
 
 def trained(docs: DataFrame, vocabulary_text: str, number: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The weights after every task has trained them on its own ``docs``, averaged by steps."""
+    """The weights after every task has trained them on all windows of its own ``docs``, averaged by steps."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, own, steps = word_encoder(vocabulary_text), attention.shaped(weights), 0
         for batch in chunks(batches):
-            texts = [t.as_py() or b"" for t in batch.column(0)]
-            start = np.random.default_rng(steps).permutation(len(texts))[: 8 * CHUNK_STEPS]  # whole texts to draw windows from
-            windows = attention.cut_windows(_numbered(encoder, number, [texts[i] for i in start]))[:3]
-            own = attention.train(own, *windows, steps=CHUNK_STEPS, rate=CHUNK_RATE, seed=steps)
-            steps += CHUNK_STEPS
+            windows = attention.cut_windows(_numbered(encoder, number, [t.as_py() or b"" for t in batch.column(0)]))[:3]
+            more = -(-len(windows[0]) // CHUNK_BATCH)
+            own = attention.train(own, *windows, steps=more, rate=CHUNK_RATE, seed=steps, batch=CHUNK_BATCH)
+            steps += more
         if steps:
             vector = attention.flat(own).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vector))), pa.array(vector * steps), pa.array(np.full(len(vector), steps))], ["at", "w", "steps"])
@@ -95,7 +115,7 @@ def score_documents(docs: DataFrame, learn_from: DataFrame, vocabulary_path: str
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
     ``score`` is the model's log10 probability of the whole text and its end. Subwords outside the model's
-    vocabulary share the probability of "other" evenly. ``base_score`` sums log10((c + 0.5) / (N + 0.5 (V + 1)))
+    vocabulary share the probability of "other" by their counts in ``learn_from``. ``base_score`` sums log10((c + 0.5) / (N + 0.5 (V + 1)))
     over words and the end, c being a word's count in ``learn_from``, N all and V the distinct ones. A null
     text is empty: its one token is the end. Without training documents all counts are zero.
     """
@@ -104,17 +124,16 @@ def score_documents(docs: DataFrame, learn_from: DataFrame, vocabulary_path: str
     ends = F.sum(F.when(F.length("word") == 0, F.col("n")))
     total, distinct, end = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(ends, F.lit(0))).first()
     held = {bytes(r["word"]): r["n"] for r in counts.where("n > 0").orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()}
-    number, weights = first_model(learn_from, end, text)
-    weights = trained(learn_from, text, number, weights)
-    others = float(np.log(max(1, int((number == attention.OTHER).sum()))))
+    number, share = numbering(subword_counts(counts, text))
+    weights = trained(learn_from, text, number, first_model(learn_from, end, text, number))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, model = word_encoder(text), attention.shaped(weights)
         for batch in chunks(batches):
             texts = [t.as_py() or b"" for t in batch.column(1)]
-            subwords = _numbered(encoder, number, texts)
-            scores = np.array([-others * (s == attention.OTHER).sum() for s in subwords])
-            windows, targets, scored, of = attention.cut_windows(subwords)
+            ids = [np.frombuffer(x, np.uint32) for x in encoder.encode(texts)]
+            scores = np.array([share[x].sum() for x in ids])
+            windows, targets, scored, of = attention.cut_windows([number[x] for x in ids])
             for at in range(0, len(windows), BATCH):
                 part = slice(at, at + BATCH)
                 found, _ = attention.log_probabilities(model, windows[part], targets[part], scored[part])

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gridweave.llm import attention, chat, scoring, urls
+from gridweave.llm import attention, chat, scoring, tokens, urls
 
 
 def test_texts_that_imitate_markers_come_back_whole(spark):
@@ -96,3 +96,25 @@ def test_scores_of_held_out_texts(spark, documents, monkeypatch):
     usual = [r["score"] for r in found if r["doc_id"] < 90]
     assert max(usual) < 0 and np.mean(usual) > -60  # even odds among four phrases cost 18, an untrained model over 200
     assert scoring.score_documents(documents([]), documents([])).count() == 0
+
+
+def test_subwords_are_counted_over_all_texts(spark, documents):
+    texts = ["The river's end", "the RIVER 12 12", "", "é½ 日本 river", *["rare words"] * 30]
+    encoder = tokens.WordEncoder(tokens.vocabulary())
+    ids = np.concatenate([np.frombuffer(x, np.uint32) for x in encoder.encode([t.encode() for t in texts])])
+    found = scoring.subword_counts(scoring.word_counts(documents([*enumerate(texts), (99, None)])), tokens.vocabulary())
+    assert found.tolist() == np.bincount(ids, minlength=len(encoder.ends)).tolist()
+    number, share = scoring.numbering(found)
+    assert number[ids].max() < attention.END and np.exp(share[number == attention.OTHER]).sum() == pytest.approx(1)
+
+
+def test_tasks_train_on_all_their_windows(spark, documents, monkeypatch):
+    monkeypatch.setattr(scoring, "CHUNK_RATE", 0.02)
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["river", "hill", "old", "mills"], k=60)) for _ in range(4000)]
+    number = np.arange(60_000) % attention.END
+    start = attention.flat(attention.new_weights())
+    weights = scoring.trained(documents(enumerate(texts)).coalesce(1), tokens.vocabulary(), number, start)
+    data = attention.cut_windows([number[np.frombuffer(x, np.uint32)] for x in tokens.WordEncoder(tokens.vocabulary()).encode([t.encode() for t in texts[:50]])])[:3]
+    before, after = (attention.log_probabilities(attention.shaped(w), *data)[0].mean() for w in (start, weights))
+    assert before < -6 and after > -2  # even odds among four words are -1.4
