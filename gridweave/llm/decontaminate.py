@@ -22,7 +22,7 @@ from gridweave.llm.common import chunks, map_texts, stored
 
 #: Word positions that each seed hashes.
 MASKS = ((0, 1, 3, 6, 8, 9), (0, 1, 2, 4, 5, 6), (0, 1, 2, 3, 4, 5))
-#: A leak has at least this many words (or the whole item, if shorter), of which this share agrees.
+#: A leak has at least this many words (or the whole item, if shorter), of which this share agrees; or this share of the whole item agrees.
 LEAST_WORDS, LEAST_SHARE = 12, 0.7
 #: Benchmark words searched for in one pass over the documents; a larger benchmark takes several passes.
 PASS_WORDS = 200_000
@@ -80,7 +80,10 @@ class Passages:
 
     @staticmethod
     def _overlap(numbers: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-        """The stretch with the most agreement along one alignment, where a word that differs costs two that agree."""
+        """The stretch with the most agreement along one alignment, where a word that differs costs two that agree.
+
+        If that is too short, the whole alignment, provided that enough of the item agrees.
+        """
         start, end = max(0, shift), min(len(numbers), shift + len(item))
         same = numbers[start:end] == item[start - shift: end - shift]
         sums = np.concatenate(([0], np.cumsum(np.where(same, 1, -2))))
@@ -88,9 +91,10 @@ class Passages:
         last = int(np.argmax(gain))
         first = int(np.flatnonzero(sums[: last + 1] == sums[: last + 1].min())[-1])
         agree = int(same[first:last].sum())
-        if last - first < min(LEAST_WORDS, len(item)) or agree < LEAST_SHARE * (last - first):
-            return None
-        return start + first, last - first, agree
+        if last - first >= min(LEAST_WORDS, len(item)) and agree >= LEAST_SHARE * (last - first):
+            return start + first, last - first, agree
+        agree = int(same.sum())
+        return (start, end - start, agree) if agree >= LEAST_SHARE * len(item) else None
 
 
 def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:

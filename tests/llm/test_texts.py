@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -107,6 +108,15 @@ def test_leaks_are_found_with_changed_words(spark, documents):
     assert decontaminate.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", range(12, 18))
+def test_one_or_two_changed_words_anywhere_hide_no_item(size):
+    words = [f"w{i}" for i in range(size)]
+    index = decontaminate.Passages([(7, [w.encode() for w in words])])
+    for changed in itertools.combinations_with_replacement(range(size), 2):
+        text = " ".join(["before", *("changed" if i in changed else w for i, w in enumerate(words)), "after"])
+        assert [item for item, *_ in index.find(text.encode())] == [7], changed
+
+
 def test_benchmark_in_several_passes(spark, documents, monkeypatch):
     monkeypatch.setattr(decontaminate, "PASS_WORDS", 25)
     items = [(i, " ".join(f"x{i}y{j}" for j in range(15))) for i in range(4)]
