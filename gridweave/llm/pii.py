@@ -54,8 +54,6 @@ _SIGNS = re.compile(
     r"|(?P<dot>\s*[\[({<]\s*(?:dot|punkt|point|punto)\s*[\])}>]\s*|(?<=[a-z0-9]) (?:dot|punkt|point|punto) (?=[a-z0-9]))"
     r"|(?P<plus>\bplus (?=(?:[0-9]|" + "|".join(DIGIT_WORDS) + r")\b))"
     r"|\b(?P<digit>" + "|".join(DIGIT_WORDS) + r")\b", re.IGNORECASE)
-_WORDS_OF_SIGNS = frozenset(["dot", "punkt", "point", "punto", "plus", *DIGIT_WORDS])
-_BRACKETED = re.compile(r"[\[({<]\s*(?:at|ät|arroba|arobase|dot|punkt|point|punto)\s*[\])}>]", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:
@@ -104,11 +102,9 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     One that overlaps a known identifier of its kind is left out.
     """
     foreign = not text.isascii() and _LOOKALIKE.search(text)
-    if not foreign and _WORDS_OF_SIGNS.isdisjoint(text.lower().split()) and not _BRACKETED.search(text):
+    if not foreign and not _SIGNS.search(text):
         return []
     clean, changed = normalised(text)
-    if not foreign and not changed:
-        return []
     starts = [c[0] for c in changed]
 
     def source(at: int, last: bool) -> int:

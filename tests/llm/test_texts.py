@@ -36,6 +36,7 @@ def test_plain_identifiers_equal_the_rules():
     ("write to jo (at) mail [dot] example (dot) com now", "jo (at) mail [dot] example (dot) com"),
     ("ask jo at example dot org", "jo at example dot org"),
     ("call plus four nine one seven six 5 five five 0 one two", "plus four nine one seven six 5 five five 0 one two"),
+    ("call +four-nine-one-seven-six-five-five-five-zero-one today", "+four-nine-one-seven-six-five-five-five-zero-one"),
     ("jо@еxample.com", "jо@еxample.com"),
     ("host 192 dot 168 dot 1 dot 20!", "192 dot 168 dot 1 dot 20"),
     ("look at me, one or two of them dot the map", None), ("", None),
