@@ -27,8 +27,9 @@ VECTOR = {
     "x2": "sqrt(n_dup_lines / n_words)",
     "x3": "sqrt(n_repeat_words / n_words)",
 }
-#: The least standard deviation of each number: smaller differences say nothing about quality.
-LEAST_SPREAD = (0.3, 0.03, 0.1, 0.15)
+#: The least standard deviation of each number: smaller differences say nothing about quality. Those of repetition
+#: are low enough that half the words repeated, or a repeated line in ten words, is too far where neither is usual.
+LEAST_SPREAD = (0.3, 0.03, 0.05, 0.1)
 #: Texts of a group that the estimate rests on, and what scales their covariance to that of all normal texts.
 HALF, CONSISTENCY = 0.75, 1.49
 #: The squared distance that one in a million normal texts exceeds.

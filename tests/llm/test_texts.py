@@ -89,6 +89,17 @@ def test_outliers_go_and_normal_texts_stay(documents):
     assert quality.judge(documents([])).count() == 0
 
 
+def test_repeated_lines_alone_make_an_outlier(documents):
+    rng = random.Random(6)
+    words = "a river runs through green hills where old mills once turned and people told long stories about winter".split()
+    line = lambda: " ".join(rng.choice(words) + rng.choice("abcdefgh") + rng.choice("abcdefgh") for _ in range(10))
+    normal = [(i, "\n".join(line() for _ in range(rng.randint(8, 20)))) for i in range(60)]
+    again = line()
+    found = {r["doc_id"]: r for r in quality.judge(documents([*normal, (100, "\n".join([again, *(line() for _ in range(11)), *[again] * 8]))])).collect()}
+    assert not found[100]["base_failed"] and 40 <= 100 * found[100]["n_repeat_words"] / found[100]["n_words"] <= 50
+    assert {i for i, r in found.items() if not r["kept"]} == {100}
+
+
 def test_leaks_are_found_with_changed_words(spark, documents):
     rng = random.Random(4)
     vocabulary = [f"w{i}" for i in range(3000)]
