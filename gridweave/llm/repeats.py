@@ -1,12 +1,14 @@
-"""Passages that repeat within or across documents, found by sliding spans of sentences.
+"""Passages that repeat within or across documents, found by sliding spans of sentences and of words.
 
-Every run of ``SPAN`` consecutive sentences is hashed and joined over the whole corpus. The first
-occurrence of a span stays; sentences that any later occurrence covers are removed.
+Every run of ``SPAN`` consecutive sentences is hashed and joined over the whole corpus, and so are long
+sentences and runs of ``RUN`` words at places that the words themselves choose. The first
+occurrence of a span stays; what any later occurrence covers is removed.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +23,12 @@ from gridweave.llm.common import chunks, map_texts, stored
 SPAN = 2
 #: Words of neighbouring repeated sentences from which they are a passage; shorter ones, such as a shared greeting, stay.
 LEAST_WORDS = 15
+#: Words in a run, and neighbouring places of which one is chosen to start a run. Wherever 51 words repeat, they
+#: hold this many places whose runs they hold too, so every copy has the same one. Sentences of a run's length are spans alone.
+RUN, PLACES = 36, 16
 _BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
+#: Whether each code point is blank; the last entry stands for all higher ones.
+_BLANK = np.array([chr(i).isspace() for i in range(0x3002)])
 
 
 def sentences(text: str) -> list[tuple[int, int, str]]:
@@ -34,12 +41,30 @@ def sentences(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def word_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, starts, ends, first words) of a text's chosen runs of ``RUN`` words.
+
+    Of any ``PLACES`` neighbouring places the one with the least checksum of its two words is chosen.
+    """
+    words = " ".join(text.split()).encode("utf-8", "surrogatepass").split(b" ")
+    if len(words) < RUN + PLACES - 1:
+        return (np.empty(0, np.int64),) * 4
+    sums = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    pairs = (sums[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (sums[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    among = np.lib.stride_tricks.sliding_window_view(pairs[: len(words) - RUN + 1], PLACES)
+    first = np.unique(among.argmin(axis=1) + np.arange(len(among)))
+    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[i: i + RUN]), RUN) for i in first.tolist()], np.uint64).view(np.int64)
+    blank = _BLANK[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), len(_BLANK) - 1)]
+    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))  # words' starts and ends by turns
+    return hashes, edges[2 * first], edges[2 * (first + RUN) - 1], first
+
+
 def spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, hash, start, end, first_word, last_word) of every run of ``SPAN`` sentences.
+    """(doc_id, hash, start, end, first_word, last_word) of every run of ``SPAN`` sentences, long sentence and chosen run of words.
 
     Starts and ends count code points and words, ends exclusive. A text with fewer sentences is one span.
     """
-    names = ["doc_id", "place", "hash", "start", "end", "first_word", "last_word"]
+    names = ["doc_id", "hash", "start", "end", "first_word", "last_word"]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -48,12 +73,17 @@ def spans(docs: DataFrame) -> DataFrame:
                 found = sentences(text or "")
                 if not found:
                     continue
-                hashes = [xxhash.xxh64_intdigest("\n".join([f[2] for f in found[i: i + SPAN]])) for i in range(max(1, len(found) - SPAN + 1))]
                 words = np.array([f[2].count(" ") + 1 for f in found], np.int64)
-                total, k, size = np.concatenate(([0], np.cumsum(words))), len(hashes), min(SPAN, len(found))
+                total, size = np.concatenate(([0], np.cumsum(words))), min(SPAN, len(found))
+                alone = np.flatnonzero(words >= RUN) if size > 1 else np.empty(0, np.int64)
+                at = np.concatenate((np.arange(len(found) - size + 1), alone))
+                to = np.concatenate((np.arange(size, len(found) + 1), alone + 1))
+                hashes = [xxhash.xxh64_intdigest("\n".join([f[2] for f in found[i:j]])) for i, j in zip(at.tolist(), to.tolist())]
                 starts, ends = np.array([f[:2] for f in found], np.int64).T
-                rows += [n] * k
-                parts.append((np.arange(k), np.array(hashes, np.uint64).view(np.int64), starts[:k], ends[size - 1:], total[:k], total[size:]))
+                parts.append((np.array(hashes, np.uint64).view(np.int64), starts[at], ends[to - 1], total[at], total[to]))
+                run_hashes, run_starts, run_ends, first = word_runs(text)
+                parts.append((run_hashes, run_starts, run_ends, first, first + RUN))
+                rows += [n] * (len(at) + len(first))
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *(pa.array(np.concatenate(c)) for c in zip(*parts))], names)
 
@@ -69,13 +99,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     that repeat a doc_id count as one document.
     """
     every = stored(spans(docs), "spans")
-    first = every.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    first = every.groupBy("hash").agg(F.min(F.struct("doc_id", "first_word")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
     first = stored(first, "repeated-spans")  # apart from the join, so that Spark can split a common span's rows there
-    later = every.join(first, "hash").where(~F.struct("doc_id", "place").eqNullSafe(F.col("first"))).select(
-        "doc_id", "place", "start", "end", "first_word", "last_word", F.col("first.doc_id").alias("first_doc_id")).distinct()
-    in_text = Window.partitionBy("doc_id").orderBy("place")
-    apart = F.when(F.col("place") - F.lag("place").over(in_text) < SPAN + 1, 0).otherwise(1)
-    runs = later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(in_text))
+    later = every.join(first, "hash").where(~F.struct("doc_id", "first_word").eqNullSafe(F.col("first"))).select(
+        "doc_id", "start", "end", "first_word", "last_word", F.col("first.doc_id").alias("first_doc_id"))
+    in_text = Window.partitionBy("doc_id").orderBy("first_word", "last_word")
+    covered = F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.withColumn("apart", F.when(F.col("first_word") <= covered, 0).otherwise(1)).withColumn(
+        "run", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     passages = runs.groupBy("doc_id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last_word") - F.min("first_word")).alias("n_words"),
         F.min("first_doc_id").alias("first_doc_id"))

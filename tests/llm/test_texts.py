@@ -142,4 +142,22 @@ def test_repeated_passages_keep_their_first_place(documents):
     found = {r["doc_id"]: r["text"] for r in repeats.without_repeats(documents(rows)).collect()}
     assert found == {1: rows[0][1], 2: "Quite another start.  And another end.", 3: rows[2][1], 4: None, 5: "", 6: " Own words. "}
     assert repeats.repeated_passages(documents(rows)).where(F.col("doc_id") == 1).count() == 0
+    assert repeats.repeated_passages(documents([*rows, *rows])).count() == repeats.repeated_passages(documents(rows)).count()
     assert repeats.repeated_passages(documents([])).count() == 0
+
+
+def test_long_passages_without_two_whole_sentences_go(documents):
+    rng = random.Random(7)
+    made = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    line = made(60)
+    rows = [(i, f"{made(20)}\n{line}\n{made(20)}") for i in range(3)]
+    found = {r["doc_id"]: r["text"] for r in repeats.without_repeats(documents(rows)).collect()}
+    assert found == {0: rows[0][1], **{i: t.replace(line, "") for i, t in rows[1:]}}
+    inside = [made(51) for _ in range(40)]  # 51 words within longer sentences
+    inside = [(t, f"{made(30)} {t}\u3000{made(30)}", f"{made(7)} {t}  {made(9)}") for t in inside]
+    rows = [(i, p[1]) for i, p in enumerate(inside)] + [(100 + i, p[2]) for i, p in enumerate(inside)]
+    found = {r["doc_id"]: r for r in repeats.repeated_passages(documents(rows)).collect()}
+    assert set(found) == {100 + i for i in range(40)}
+    for i, (passage, _, text) in enumerate(inside):
+        cut = text[found[100 + i]["start"]: found[100 + i]["end"]]
+        assert cut in passage and len(cut.split()) == found[100 + i]["n_words"] >= repeats.RUN and found[100 + i]["first_doc_id"] == i
