@@ -3,7 +3,8 @@
 A text's statistics are transformed into a vector of four numbers. For each language and
 source the minimum-covariance-determinant estimate finds the centre and spread of the
 tightest three quarters of the texts, which junk cannot shift. Texts too far from the centre,
-by Mahalanobis distance, are rejected.
+by Mahalanobis distance, are rejected. Texts of a small source are judged by their language
+over all sources, and those of a small language by all texts.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ LEAST_SPREAD = (0.3, 0.03, 0.05, 0.1)
 HALF, CONSISTENCY = 0.75, 1.49
 #: The squared distance that one in a million normal texts exceeds.
 FARTHEST = 33.4
-#: Groups with fewer texts reject none.
+#: Texts from which a group judges its own.
 LEAST_TEXTS = 30
 #: Rounds of re-estimation at most; each lowers the determinant or leaves it.
 ROUNDS = 12
@@ -70,22 +71,33 @@ def statistics(text: str) -> tuple[int, int, int, int, int]:
 
 
 def measured(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """(doc_id, group, statistics...) of every document; ``group`` names its values of the ``by`` columns."""
+    """(doc_id, groups, statistics...) of every document.
+
+    ``groups`` names its values of the ``by`` columns, then of all but the last one, and so on to none.
+    """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             found = np.array([statistics(text or "") for text in batch.column(2).to_pylist()], np.int64).reshape(-1, 5)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, np.ascontiguousarray(found.T))], ["doc_id", "group", *names])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, np.ascontiguousarray(found.T))], ["doc_id", "groups", *names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.to_json(F.struct(*by)).alias("group"), "text")
-    return map_texts(rows, step, f"doc_id {kind}, group string, {', '.join(f'{n} long' for n in names)}")
+    groups = [F.concat(F.lit(f"{n} "), F.to_json(F.struct(*by[:n])) if n else F.lit("")) for n in range(len(by), -1, -1)]
+    return map_texts(docs.select("doc_id", F.array(*groups).alias("groups"), "text"), step, f"doc_id {kind}, groups array<string>, {', '.join(f'{n} long' for n in names)}")
 
 
-def _met(rows: DataFrame, known: DataFrame, how: str = "inner") -> DataFrame:
+def _met(rows: DataFrame, known: DataFrame, how: str = "inner", on: str = "group") -> DataFrame:
     """``rows`` (group, part, ...) with the one row that ``known`` has for their group; a large group spreads over tasks by its parts."""
-    return rows.join(known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["group", "part"], how)
+    return rows.join(known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), [on, "part"], how)
+
+
+def judging_groups(rows: DataFrame) -> DataFrame:
+    """(groups, group): the first of each ``groups`` that has ``LEAST_TEXTS`` of the ``rows``, else the last, which has all."""
+    each = rows.groupBy("groups").agg(F.count("*").alias("n")).select("groups", "n", F.posexplode("groups").alias("level", "group"))
+    large = each.groupBy("group").agg(F.sum("n").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).select("group", F.lit(True).alias("large"))
+    fit = each.join(large, "group", "left").where(F.col("large") | (F.col("level") == F.size("groups") - 1))
+    return fit.groupBy("groups").agg(F.min(F.struct("level", "group"))["group"].alias("group"))
 
 
 def _distance() -> Column:
@@ -144,11 +156,15 @@ def judge(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFram
 
     Texts under 50 words, or with over half their words repeated, fail at once and teach the
     estimates nothing; their distance is null. Null texts have no words. A null language or source
-    is a group like any other. Groups of under ``LEAST_TEXTS`` texts keep all that did not fail.
+    is a group like any other. If under ``LEAST_TEXTS`` texts in all did not fail, nothing shows what is usual, and they are kept.
     """
     rows = stored(measured(docs, by), "statistics").withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
-    vectors = rows.where("not base_failed").select("group", "part", *(F.expr(e).alias(x) for x, e in VECTOR.items()))
-    far = _met(rows.withColumns({x: F.expr(f"if(base_failed, null, {e})") for x, e in VECTOR.items()}), tightest(vectors), "left").withColumn("distance", _distance())
+    usable = rows.where("not base_failed")
+    judges = stored(judging_groups(usable), "judging-groups")
+    vectors = usable.select(F.explode("groups").alias("group"), "part", *(F.expr(e).alias(x) for x, e in VECTOR.items()))
+    vectors = stored(_met(vectors, judges.select("group").distinct()), "vectors")
+    judged = _met(rows.withColumns({x: F.expr(f"if(base_failed, null, {e})") for x, e in VECTOR.items()}), judges, "left", "groups")
+    far = _met(judged, tightest(vectors), "left").withColumn("distance", _distance())
     kept = F.expr(f"not base_failed and (texts < {LEAST_TEXTS} or distance <= {FARTHEST})")
-    return far.select(*rows.columns, "distance", F.coalesce(kept, F.lit(False)).alias("kept")).drop("group", "part")
+    return far.select(*rows.columns, "distance", F.coalesce(kept, F.lit(False)).alias("kept")).drop("groups", "part")

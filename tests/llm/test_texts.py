@@ -161,3 +161,13 @@ def test_long_passages_without_two_whole_sentences_go(documents):
     for i, (passage, _, text) in enumerate(inside):
         cut = text[found[100 + i]["start"]: found[100 + i]["end"]]
         assert cut in passage and len(cut.split()) == found[100 + i]["n_words"] >= repeats.RUN and found[100 + i]["first_doc_id"] == i
+
+
+def test_texts_of_small_groups_are_judged_too(spark):
+    rng = random.Random(8)
+    words = "a river runs through green hills where old mills once turned and people told long stories about winter".split()
+    text = lambda end="": " ".join(w + end for w in rng.choices(words, k=100))
+    normal = [(i, text(), "en", f"s{i % 20}") for i in range(100)] + [(100, text(), "de", "s0"), (101, text(), None, None)]
+    junk = [(200, text("###$$$"), "en", "s1"), (201, text("###$$$"), "de", "s1"), (202, text("###$$$"), None, "s1")]
+    found = quality.judge(spark.createDataFrame([*normal, *junk], "doc_id long, text string, lang string, source string")).collect()
+    assert len(found) == 105 and {r["doc_id"] for r in found if not r["kept"]} == {200, 201, 202}
