@@ -9,12 +9,16 @@ pages are bad, after smoothing by its host's rate and the overall one. DataFrame
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A segment keeps its name if it makes up this share of its host's segments at that depth, and occurs this often.
-NAMED_SHARE, NAMED_TIMES = 0.02, 5
+from gridweave.llm.common import stored
+
+#: Pages below a segment from which it keeps its name, if it has no siblings; as many more for each tenfold of siblings,
+#: because among many some stand out by chance.
+NAMED_TIMES = 5
 #: Labelled pages that a parent's rate counts for in the smoothing; the rate of bad pages above which a template goes.
 PRIOR, WORST = 10.0, 0.5
 #: Standard errors by which a merged branch may differ from its siblings.
@@ -43,15 +47,27 @@ def rule_for(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``pages`` (host, path, ...) with ``template``: the path with its varying segments as ``*``."""
-    split = pages.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != ""))
-    seen = split.select("host", F.posexplode("_segments").alias("depth", "segment")).groupBy("host", "depth", "segment").count()
-    totals = seen.groupBy("host", "depth").agg(F.sum("count").alias("total"))
-    named = seen.join(totals, ["host", "depth"]).where((F.col("count") >= NAMED_TIMES) & (F.col("count") >= NAMED_SHARE * F.col("total")))
-    of_host = named.groupBy("host").agg(F.collect_list(F.concat_ws("/", "depth", "segment")).alias("_named"))
-    known = F.coalesce("_named", F.array().cast("array<string>"))
-    general = F.transform("_segments", lambda s, i: F.when(F.array_contains(known, F.concat_ws("/", i, s)), s).otherwise("*"))
-    return split.join(of_host, "host", "left").withColumn("template", F.concat(F.lit("/"), F.array_join(general, "/"))).drop("_segments", "_named")
+    """``pages`` (host, path, ...) with ``template``: the path with its varying segments as ``*``.
+
+    Goes down the hosts' trees one depth at a time, so that siblings are those below the same template.
+    """
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    paths = pages.groupBy("host", "path").agg(F.count("*").alias("times")).select("host", "path", "times", segments.alias("rest"), F.lit("").alias("template"))
+    below, done = stored(paths, "paths"), []
+    while True:
+        done.append(below.where("size(rest) = 0"))
+        below = below.where("size(rest) > 0").withColumn("segment", F.col("rest")[0])
+        seen = below.groupBy("host", "template", "segment").agg(F.sum("times").alias("times"))
+        parents = stored(seen.groupBy("host", "template").agg(F.count("*").alias("siblings"), F.sum("times").alias("all")).where(F.col("all") >= NAMED_TIMES), "parents")
+        if parents.isEmpty():  # nothing further down can keep its name
+            done.append(below.withColumn("template", F.concat("template", F.expr("repeat('/*', size(rest))"))))
+            break
+        named = seen.join(parents, ["host", "template"]).where(F.col("times") >= NAMED_TIMES * (1 + F.log10("siblings"))).select("host", "template", "segment", F.lit(True).alias("named"))
+        general = F.concat("template", F.lit("/"), F.when(F.col("named"), F.col("segment")).otherwise("*"))
+        below = stored(below.join(named, ["host", "template", "segment"], "left").select(
+            "host", "path", "times", F.expr("slice(rest, 2, size(rest))").alias("rest"), general.alias("template")), "paths")
+    found = reduce(DataFrame.union, [d.select("host", "path", F.when(F.col("template") == "", "/").otherwise(F.col("template")).alias("template")) for d in done])
+    return pages.join(found, ["host", "path"])
 
 
 def rejected_templates(pages: DataFrame) -> DataFrame:

@@ -55,6 +55,17 @@ def test_bad_branches_of_a_host_go(spark):
     assert by["http://a.com"] == ("a.com", "", None, "allow") and by[None] == by["no url"] == ("", "", None, "allow")
 
 
+def test_small_sections_of_a_large_host_are_told_apart(spark):
+    pages = [(f"http://h.org/s{part}/{i}", part == 77) for part in range(120) for i in range(30)]
+    pages += [(f"http://h.org/s5/{part}/{i}/x", part == "bad") for part in ("good", "bad") for i in range(30)]
+    pages += [(f"http://u.org/{i}/{part}", part == "spam") for part in ("photos", "spam") for i in range(40)]
+    pages += [("http://h.org/s77/new", None), ("http://h.org/s5/bad/new/y/" + "z/" * 30, None), ("http://h.org//", None)]
+    found = {r["url"]: r for r in urls.judge_urls(spark.createDataFrame(pages, "url string, bad boolean")).collect()}
+    assert len(found) == len(pages) and all((found[url]["verdict"] == "block") == bad for url, bad in pages if bad is not None)
+    assert found["http://h.org/s77/new"]["verdict"] == "block" and found["http://h.org//"]["template"] == "/"
+    assert found["http://u.org/3/spam"]["template"] == "/*/spam" and found["http://h.org/s5/bad/3/x"]["template"] == "/s5/bad/*/x"
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(0)
     w = {n: v + rng.standard_normal(v.shape).astype(np.float32) * 0.1 for n, v in attention.new_weights().items()}
