@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridweave.session import output_dir, ship_package
@@ -31,6 +31,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def ranked(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with their ``rank`` (long, from 1) in the given order.
+
+    The rows are sorted over all tasks and stored; the numbers of rows in the tasks before give each
+    task's first rank.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = stored(rows.orderBy(*order).select("*", F.spark_partition_id().alias("_task"), place.alias("_place")), "ranked")
+    before = F.sum("count").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    tasks = placed.groupBy("_task").count().select("_task", F.coalesce(before, F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(tasks), "_task").select(*rows.columns, (F.col("_before") + F.col("_place") + 1).alias("rank"))
+
+
 def in_remainder(doc_id: Column, divisor: int, remainder: int) -> Column:
     """Whether the CRC-32 of an id written as text leaves ``remainder``; a null id counts as an empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % divisor == remainder

@@ -5,11 +5,14 @@ Every function takes the session and the folder and covers the whole tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweave.llm import decontaminate, language, packing, pii, quality, repeats, scoring, simhash, urls
+from gridweave.llm import clustering, decontaminate, language, packing, pii, quality, repeats, resampling, scoring, simhash, topk, urls
 from gridweave.llm.common import in_remainder, table
+from gridweave.llm.vectors import whole_numbers
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +79,27 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_remainder(F.col("doc_id"), 5, 1)
     found = scoring.score_documents(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth embedding, exact in steps of 1/1024."""
+    vectors = whole_numbers(table(spark, folder, "embeddings"), scale=1024)
+    return topk.highest_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the tenth of the documents drawn by it."""
+    weighed = resampling.weigh(table(spark, folder, "documents"), table(spark, folder, "benchmark"), longest=1, buckets=10_000)
+    return resampling.draw(weighed, percent=10, seed=2024).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 16, its distance, and how tight its cluster and the whole clustering are."""
+    vectors = whole_numbers(table(spark, folder, "embeddings"), scale=64, size=64)
+    found, centroids = clustering.cluster(vectors, clustering.first_centroids(vectors, k=16, seed=1), rounds=3)
+    names = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    tight = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = tight.agg(F.sum("cluster_inertia").alias("inertia")).first()[0]
+    of_cluster = tight.join(spark.createDataFrame(names, "cluster int, centroid_sha256 string"), "cluster")
+    return found.join(F.broadcast(of_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
