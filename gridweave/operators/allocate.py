@@ -112,18 +112,19 @@ def multi_grid_terms(weights: DataFrame, grids: list[Grid], regions: DataFrame,
 
 def surrogate_set(weights: DataFrame, grid: Grid, specs: list[tuple[int, str | Column | None, str | None]],
                   regions: DataFrame | None = None, region_key: str | Column | None = None,
-                  mode: str = "total", lattice: TileLattice | None = None) -> DataFrame:
+                  mode: str = "total", lattice: TileLattice | None = None, measure: Column | None = None) -> DataFrame:
     """Many surrogates of one layer from a single overlay: one per ``(code, weight, filter)`` spec.
 
     Each spec's weight (null for k = 1) applies to the features passing its
     filter (SQL text or None). The layer is cut by regions and grid once;
     every piece then carries one weighted term per code, so adding surrogates
-    of the same layer adds no geometry work. Output: surrogate columns with
-    ``code`` per row.
+    of the same layer adds no geometry work. A prepared layer's ``measure``
+    column saves measuring whole features again. Output: surrogate columns
+    with ``code`` per row.
     """
     kind = geometry_kind(weights)
     layer = weights if kind == "polygon" else weights.where(F.col("geom").isNotNull())
-    measure = whole_measure(layer)
+    measure = whole_measure(layer) if measure is None else measure
     kcols = {}
     for code, weight, where in specs:
         k = weight_column(layer, weight, mode, measure)

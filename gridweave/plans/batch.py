@@ -7,15 +7,15 @@ written once as a Parquet table in the run folder (cutting the lineage, so a
 lost executor never recomputes an overlay), and the text files are written
 from that table.
 
-Finishing applies merge formulas and fallback chains as joins and
-aggregations over the stacked surrogate rows, driven by the recipe tables,
-so the plan does not grow with the number of recipes.
+Recipes that blend or stack other surrogates are made from those rows
+(``operators.combine``).
 """
 
 from __future__ import annotations
 
 import os
 import warnings
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,29 +23,34 @@ from pyspark.sql import functions as F
 from gridweave.model import Grid, geometry_kind
 from gridweave.operators import layers as L
 from gridweave.operators.allocate import surrogate_set
+from gridweave.operators.combine import combine
 from gridweave.plans import common as C
-from gridweave.plans.files import export_lines
-from gridweave.plans.recipes import fallback_chains, merge_terms, selected
+from gridweave.plans.layers import LAYER_KEYS
+from gridweave.plans.recipes import recipe_inputs, selected
+from gridweave.plans.run_files import SMALL_DENOMINATOR, store, write_surrogates
 from gridweave.session import output_dir
 from gridweave.sources import text as X
 from gridweave.sources.tables import Tables
 
+#: Added to the line numbers of a second specification, to tell them from the first one's.
+SECOND_SPECIFICATION = 1_000_000
+
 ROW_COLUMNS = ["domain", "code", "region_id", "col", "row", "frac", "numer", "denom"]
 
 
-def weight_layer(t: Tables, name: str) -> tuple[DataFrame, Column | None]:
-    """A weight layer ready for overlay (``feature_id``, Lambert geometry) and its own region key, if any."""
-    if name == "block_groups":
-        return C.projected_block_groups(t).withColumnRenamed("bg_fid", "feature_id"), None
+def prepared(name: str, layer: DataFrame) -> tuple[DataFrame, Column | None]:
+    """A weight layer in Lambert coordinates with its ``feature_id`` and typed columns, and its own region key, if any."""
+    layer = layer.withColumnRenamed(LAYER_KEYS[name], "feature_id")
     if name == "road_links":
-        roads = t.road_links.withColumnRenamed("link_fid", "feature_id")
-        roads = roads.withColumn("moves2014", L.as_int(F.col("moves2014")))
-        return roads, L.county_key(F.col("fips"))
+        return layer.withColumn("moves2014", L.as_int(F.col("moves2014"))), L.county_key(F.col("fips"))
     if name == "rail_lines":
-        rail = t.rail_lines.withColumnRenamed("rail_fid", "feature_id")
-        return rail, L.state_county_key(F.col("statefips"), F.col("cntyfips"))
-    keys = {"land_cover": "lc_fid", "point_sites": "site_fid"}
-    return t(name).withColumnRenamed(keys[name], "feature_id"), None
+        return layer, L.state_county_key(F.col("statefips"), F.col("cntyfips"))
+    return layer, None
+
+
+def weight_layer(t: Tables, name: str) -> DataFrame:
+    """A weight layer as it arrives, moved to Lambert coordinates."""
+    return C.projected_block_groups(t) if name == "block_groups" else t(name)
 
 
 def weight_mode(kind: str) -> str:
@@ -69,108 +74,74 @@ def generated_recipes(t: Tables, codes: list[tuple[str, int]] | None = None) ->
     return rows
 
 
-def compute_recipes(spark: SparkSession, tables_dir: str, grid: Grid, recipes: list) -> DataFrame | None:
-    """Surrogate rows (``ROW_COLUMNS``) of the given recipes, one overlay per (domain, layer, keying) group."""
+def compute_recipes(spark: SparkSession, tables_dir: str, grid: Grid, recipes: list,
+                    load: Callable[[str, str | None], DataFrame] | None = None) -> DataFrame | None:
+    """Surrogate rows (``ROW_COLUMNS``) of the given recipes, one overlay per (domain, layer, keying) group.
+
+    ``load`` gives a layer by its name, for the regions of a domain or, with None, whole; by default layers are read
+    from the tables. A layer with a ``measure`` column is not measured again.
+    """
     t = Tables(spark, tables_dir)
+    load = load or (lambda name, domain: weight_layer(t, name))
     groups: dict[tuple, list] = {}
     for r in recipes:
-        keyed = "keyed" in (r["template"] or "").lower()
+        keyed = (r["template"] or "").lower().endswith("keyed")
         groups.setdefault((r["domain"], r["weight_layer"], keyed), []).append(r)
     out = None
     for (domain, layer_name, keyed), members in sorted(groups.items()):
-        layer, own_key = weight_layer(t, layer_name)
-        kind = geometry_kind(layer)
+        keyed = keyed and layer_name in ("road_links", "rail_lines")
+        layer, own_key = prepared(layer_name, load(layer_name, None if keyed else domain.upper()))
         specs = [(r["code"], r["weight_attribute"], r["filter"]) for r in members]
-        if keyed and own_key is not None:
-            rows = surrogate_set(layer, grid, specs, region_key=own_key, mode=weight_mode(kind))
-        else:
-            rows = surrogate_set(layer, grid, specs, regions=C.regions(t, domain.upper()), mode=weight_mode(kind))
+        where = {"region_key": own_key} if keyed else {"regions": C.regions(t, domain.upper())}
+        measure = F.col("measure") if "measure" in layer.columns else None
+        rows = surrogate_set(layer, grid, specs, mode=weight_mode(geometry_kind(layer)), measure=measure, **where)
         rows = rows.select(F.lit(domain.upper()).alias("domain"), *[c for c in ROW_COLUMNS if c != "domain"])
         out = rows if out is None else out.unionByName(rows)
     return out
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    """Write surrogate rows as a Parquet table and read them back (the run's durable copy)."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def recipe_batch(spark: SparkSession, tables_dir: str, grid: str = C.DEFAULT_GRID,
                  out_dir: str | None = None) -> DataFrame:
-    """Compute every recipe marked for generation on one grid and write all surrogate files.
+    """Compute every recipe marked for generation on one grid, make its blends, and write all surrogate files.
 
     Returns the surrogate rows: ``domain, code, region_id, col, row, frac, numer, denom``.
     """
     t = Tables(spark, tables_dir)
     g = C.load_grid(t, grid)
-    out_dir = out_dir or output_dir(spark, "recipe_batch")
     rows = compute_recipes(spark, tables_dir, g, generated_recipes(t))
-    if rows is None:
-        return spark.createDataFrame([], _row_schema())
-    return write_run(rows, out_dir)
+    return write_run(_or_none(spark, rows), t, g, out_dir or output_dir(spark, "recipe_batch"))
 
 
-def _row_schema() -> str:
-    return ("domain string, code int, region_id string, col int, row int, frac double, numer double, "
-            "denom double")
+def _or_none(spark: SparkSession, rows: DataFrame | None) -> DataFrame:
+    """``rows``, or a table without rows where no recipe could be computed."""
+    return rows if rows is not None else spark.createDataFrame(
+        [], "domain string, code int, region_id string, col int, row int, frac double, numer double, denom double")
 
 
-def finish(rows: DataFrame, recipes: DataFrame, threshold: float | None = 0.0005) -> DataFrame:
-    """Apply every recipe's merge formula, then its fallback chain, to a run's surrogate rows.
+def finish(rows: DataFrame, recipes: DataFrame, threshold: float | None = SMALL_DENOMINATOR) -> DataFrame:
+    """Apply every recipe's formula, then its fallback chain, to a run's surrogate rows (see ``operators.combine``)."""
+    inputs = recipe_inputs(selected(recipes))
+    return combine(rows.select(*ROW_COLUMNS), inputs, list(inputs), threshold)
 
-    ``rows`` has ``ROW_COLUMNS``; rows whose denominator is below
-    ``threshold`` count as absent. Merged surrogates are added under their
-    recipe's code (regions present in every term only; a missing cell counts
-    0). Then each recipe with fallbacks keeps its own rows per region and
-    takes the first fallback with rows for regions it lacks. Output adds
-    ``source_code`` (the surrogate a row came from).
+
+def recipe_finish(spark: SparkSession, tables_dir: str, threshold: float = SMALL_DENOMINATOR) -> DataFrame:
+    """Blend, stack and gap-fill the surrogates of a run (its surrogate files) by the recipe table."""
+    t = Tables(spark, tables_dir)
+    return finish(X.good_rows(t.external_surrogate_lines), t.surrogate_recipes, threshold)
+
+
+def domain_stacks(spark: SparkSession, tables_dir: str, threshold: float = SMALL_DENOMINATOR) -> DataFrame:
+    """Finish a run by a second specification, which blends and stacks surrogates of several domains.
+
+    Its recipes may name those of the first specification. Returns the surrogates that it marks for generation, made from
+    the run's files; repeated lines of a file count once.
     """
-    sel = selected(recipes)
-    if threshold is not None:
-        rows = rows.where(~F.coalesce(F.col("denom") < F.lit(threshold), F.lit(False)))
-    base = rows.select(*ROW_COLUMNS)
-
-    # A term without a surrogate is present in no region, so its recipe gives no rows.
-    # Merges: join every term to its input rows, sum coef * frac per recipe, region and cell.
-    terms = (merge_terms(sel).join(sel.select("recipe_line", F.upper("domain").alias("m_domain"),
-                                              F.col("code").alias("m_code")), "recipe_line")
-             .where(F.col("m_code").isNotNull())
-             .select("recipe_line", "m_domain", "m_code", "term", "coef",
-                     F.upper("domain").alias("t_domain"), F.col("code").alias("t_code")))
-    n_terms = terms.groupBy("recipe_line").agg(F.countDistinct("term").alias("n_terms"))
-    joined = terms.join(base, (F.col("t_domain") == F.col("domain")) & (F.col("t_code") == F.col("code")))
-    per_region = (joined.groupBy("recipe_line", "region_id")
-                  .agg(F.countDistinct("term").alias("present")))
-    complete = (per_region.join(n_terms, "recipe_line").where(F.col("present") == F.col("n_terms"))
-                .select("recipe_line", "region_id"))
-    merged = (joined.join(complete, ["recipe_line", "region_id"], "left_semi")
-              .groupBy("recipe_line", "m_domain", "m_code", "region_id", "col", "row")
-              .agg(F.sum(F.col("coef") * F.col("frac")).alias("frac"))
-              .select(F.col("m_domain").alias("domain"), F.col("m_code").alias("code"), "region_id", "col", "row",
-                      "frac", F.lit(None).cast("double").alias("numer"), F.lit(None).cast("double").alias("denom")))
-    available = base.unionByName(merged)
-
-    # Fallbacks: level 0 is the recipe itself; keep the best level present per region.
-    chains = fallback_chains(sel).join(sel.select("recipe_line", F.upper("domain").alias("f_domain"),
-                                                  F.col("code").alias("f_code")), "recipe_line")
-    own = sel.select(F.upper("domain").alias("f_domain"), F.col("code").alias("f_code"),
-                     F.lit(0).alias("level"), F.col("code").alias("src")).where(F.col("f_code").isNotNull())
-    links = own.unionByName(chains.where(F.col("code").isNotNull())
-                            .select("f_domain", "f_code", "level", F.col("code").alias("src"))).distinct()
-    candidates = available.join(links, (F.col("domain") == F.col("f_domain")) & (F.col("code") == F.col("src")))
-    best = (candidates.groupBy("f_domain", "f_code", "region_id").agg(F.min("level").alias("level")))
-    filled = candidates.join(best, ["f_domain", "f_code", "region_id", "level"], "left_semi")
-    return filled.select(F.col("f_domain").alias("domain"), F.col("f_code").cast("int").alias("code"),
-                         "region_id", "col", "row", "frac", "numer", "denom",
-                         F.col("src").cast("int").alias("source_code"))
-
-
-def recipe_finish(spark: SparkSession, tables_dir: str, threshold: float = 0.0005) -> DataFrame:
-    """Merge and gap-fill the surrogates of a run (its surrogate files) by the recipe table."""
     t = Tables(spark, tables_dir)
-    rows = X.good_rows(t.external_surrogate_lines).select(*ROW_COLUMNS)
-    return finish(rows, t.surrogate_recipes, threshold)
+    second = t.merge_recipes.withColumn("recipe_line", F.col("recipe_line") + SECOND_SPECIFICATION)
+    sel = selected(t.surrogate_recipes.unionByName(second))
+    marked = sel.where(F.col("generate") & F.col("code").isNotNull() & (F.col("recipe_line") > SECOND_SPECIFICATION))
+    rows = X.good_rows(t.run_surrogate_lines.dropDuplicates(["file_name", "line"])).select(*ROW_COLUMNS)
+    return combine(rows, recipe_inputs(sel), [(r["domain"].upper(), r["code"]) for r in marked.collect()], threshold)
 
 
 def complete_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -191,19 +162,16 @@ def uncommented(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.regexp_replace("line", r"^#(?=[0-9]+\t)", ""))
 
 
-def manifest_of(lines: DataFrame) -> DataFrame:
-    """``file_name, domain, surrogate_code, n_lines`` of a run's files, from their lines."""
-    code = F.regexp_extract("file_name", r"^[^_]*_([0-9]+)_", 1).cast("int")
-    return lines.groupBy("file_name").agg(F.count("*").cast("int").alias("n_lines")).select(
-        "file_name", X.domain_of(F.col("file_name")).alias("domain"), code.alias("surrogate_code"), "n_lines")
-
-
-def write_run(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Store a run's surrogate rows, write its files, then list the files in ``_manifest``; returns the stored rows."""
-    stored = _store(rows, os.path.join(out_dir, "_rows"))
-    lines = export_lines(stored)
-    X.write_text_files(lines, out_dir, overwrite=True)
-    manifest_of(lines).write.mode("overwrite").parquet(os.path.join(out_dir, "_manifest"))
+def write_run(rows: DataFrame, t: Tables, grid: Grid, out_dir: str) -> DataFrame:
+    """Store a run's computed rows and the blends made of them, and write one file per surrogate; returns the stored rows."""
+    recipes = selected(t.surrogate_recipes).where(F.col("generate") & F.col("code").isNotNull()).collect()
+    inputs = recipe_inputs(selected(t.surrogate_recipes))
+    blends = [name for r in recipes if inputs.get(name := (r["domain"].upper(), r["code"])) and inputs[name].made_from]
+    stored = store(rows, os.path.join(out_dir, "_computed"))
+    if blends:
+        made = combine(stored, inputs, blends, fill=False).select(*ROW_COLUMNS)
+        stored = store(stored.unionByName(made), os.path.join(out_dir, "_rows"))
+    write_surrogates(stored, grid, recipes, out_dir, overwrite=True)
     return stored
 
 
@@ -227,48 +195,22 @@ def surrogate_run_restart(spark: SparkSession, tables_dir: str, grid: str = C.DE
     missing = [r for r in wanted if (r["domain"].upper(), r["code"]) not in done_keys]
     rows = (X.good_rows(uncommented(lines)).join(done.select("file_name", F.col("code").alias("file_code")), "file_name")
             .where(F.col("code") == F.col("file_code")).select(*ROW_COLUMNS))
+    # Files hold fractions to ten places; numerator and denominator give them in full.
+    rows = rows.withColumn("frac", F.coalesce(F.try_divide("numer", "denom"), "frac"))
     computed = compute_recipes(spark, tables_dir, g, missing)
-    return write_run(rows if computed is None else rows.unionByName(computed), out_dir)
-
-
-def grid_header(grid: Grid) -> str:
-    """The ``#GRID`` header line: name, origin, cell size, counts and projection parameters."""
-    c = grid.crs
-    fields = ["#GRID", grid.name, grid.xorig, grid.yorig, grid.xcell, grid.ycell, grid.ncols, grid.nrows, 1,
-              "LAMBERT", "meters", c.lat_1, c.lat_2, c.lon_0, c.lon_0, c.lat_0]
-    return "\t".join(str(f) for f in fields)
+    return write_run(rows if computed is None else rows.unionByName(computed), t, g, out_dir)
 
 
 def export_provenance(spark: SparkSession, tables_dir: str, grid: str = C.DEFAULT_GRID,
                       out_dir: str | None = None) -> DataFrame:
-    """Block-group surrogates written with full headers: grid, surrogate description and provenance comments.
+    """Block-group surrogates and the blends of them, written with full headers.
 
-    Each file starts with the ``#GRID`` line, ``#SRGDESC=code,name``, and
-    comments naming the weight layer, attribute, filter, merge formula and
-    fallbacks of its recipe. Returns ``file_name, line_no, line``.
+    Each file starts with the grid, the surrogate's code and name, and comments naming its weight layer, attribute,
+    filter, formula and fallbacks (see ``plans.run_files``). Returns ``file_name, line_no, line``.
     """
     t = Tables(spark, tables_dir)
     g = C.load_grid(t, grid)
     recipes = [r for r in generated_recipes(t) if r["weight_layer"] == "block_groups"]
-    rows = compute_recipes(spark, tables_dir, g, recipes)
     out_dir = out_dir or output_dir(spark, "export_provenance")
-    if rows is None:
-        return spark.createDataFrame([], "file_name string, line_no int, line string")
-    body = export_lines(rows).where(F.col("line_no") > 1).withColumn("line_no", F.col("line_no") + 6)
-    headers = []
-    for r in recipes:
-        name = f"{r['domain'].upper()}_{r['code']}_NOFILL.txt"
-        fallbacks = ", ".join(x for x in (r["fallback_1"], r["fallback_2"], r["fallback_3"]) if x) or "none"
-        for i, text in enumerate([
-                grid_header(g),
-                f"#SRGDESC={r['code']},{r['name']}",
-                f"# weight layer: {r['weight_layer']}",
-                f"# weight attribute: {r['weight_attribute'] or 'none (k = 1)'}",
-                f"# filter: {r['filter'] or 'none'}; merge: {r['merge'] or 'none'}",
-                f"# fallbacks: {fallbacks}",
-                f"# regions: counties of domain {r['domain'].upper()}; grid {g.name}"], start=1):
-            headers.append((name, i, text))
-    head = spark.createDataFrame(headers, "file_name string, line_no int, line string")
-    lines = head.unionByName(body).persist()
-    X.write_text_files(lines, out_dir, overwrite=True)
-    return lines
+    write_run(_or_none(spark, compute_recipes(spark, tables_dir, g, recipes)), t, g, out_dir)
+    return spark.read.parquet(os.path.join(out_dir, "_lines"))

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from gridweave.functions import measure as M
 from gridweave.functions.projection import forward, inverse
-from gridweave.functions.measure import is_empty
 from gridweave.model import LAMBERT_40N97W, LONLAT, Crs, geometry_kind
 from gridweave.operators import layers as L
+from gridweave.operators.allocate import whole_measure
 from gridweave.operators.repair import repair
 from gridweave.plans import common as C
 from gridweave.plans.recipes import selected
 from gridweave.session import output_dir
+from gridweave.sources.layers import store_layer
 from gridweave.sources.tables import Tables
 
 #: Projection families a catalog row may name.
@@ -265,51 +266,58 @@ DENSITY_ATTRS = {
 
 
 def ingest_layer(df: DataFrame, name: str, source: Crs, target: Crs) -> DataFrame:
-    """One layer made ready for overlays: reprojected, polygons repaired, measure and densities added."""
+    """One layer made ready for overlays: reprojected, polygons repaired, measure and densities added.
 
+    ``measure`` is the area or length of which the overlays' pieces are parts; ``usable`` tells which rows came with a shape.
+    """
     kind = geometry_kind(df)
+    df = df.withColumn("usable", ~M.is_empty(F.col("geom"), kind))
     out = L.reproject(df, source, target) if source != target else df
     if kind == "polygon":
         others = [c for c in out.columns if c != "geom"]
         out = repair(out, others).drop("problems")
-    out = L.with_measure(out, "measure")
+    out = out.withColumn("measure", whole_measure(out))
     dens = [a for a in DENSITY_ATTRS.get(name, []) if a in out.columns]
     return L.with_density(out, dens, measure="measure") if dens else out
 
 
+def ingest(tables: Tables, names: Sequence[str], out_dir: str, target: Crs = LAMBERT_40N97W) -> list[tuple]:
+    """Store the named layers in ``out_dir``, each from its projection in the catalog; one pass over each.
+
+    Returns ``(layer, rows_in, rows_stored, rows_quarantined, status)`` per name. The status is ``loaded``, ``missing``
+    without a table, or ``unusable_projection`` if no catalog row of the layer tells where it lies.
+    """
+    systems: dict[str, Crs] = {}
+    for row in parse_catalog(tables.layer_catalog).where("usable").collect():
+        try:
+            systems.setdefault(row["layer"], Crs.from_proj(row["projection"], row["ellipsoid"]))
+        except (ValueError, KeyError):
+            continue
+    report = []
+    for name in names:
+        if not tables.exists(name):
+            report.append((name, None, None, None, "missing"))
+        elif name not in systems:
+            report.append((name, None, None, None, "unusable_projection"))
+        else:
+            ready = ingest_layer(tables(name), name, systems[name], target)
+            counts = {r["usable"]: r["count"] for r in store_layer(ready, os.path.join(out_dir, name)).collect()}
+            stored, left = counts.get(True, 0), counts.get(False, 0)
+            report.append((name, stored + left, stored, left, "loaded"))
+    return report
+
+
 def layer_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                  target: Crs = LAMBERT_40N97W) -> DataFrame:
     """Load every catalogued layer once and store it for reuse by many grids.
 
-    For each catalog row with a table: reproject from the catalog's projection
-    to ``target``, repair invalid polygons, add measure and densities, write
-    the layer (overwriting) to ``<out_dir>/<layer>``, and write rows without
-    geometry to ``<out_dir>/_quarantine/<layer>``. Returns one status row per
-    catalogued layer: ``layer, rows_in, rows_stored, rows_quarantined, status``.
+    Each catalogued layer with a table is reprojected from the catalog's projection to ``target``, its invalid
+    polygons are repaired, and measure, densities and bounding boxes are added. It is written, sorted by place, to
+    ``<out_dir>/<layer>`` (overwriting), where rows without geometry stand apart (see ``sources.layers``). Returns one
+    status row per catalogued layer: ``layer, rows_in, rows_stored, rows_quarantined, status``.
     """
     t = Tables(spark, tables_dir)
-    out_dir = out_dir or output_dir(spark, "layer_ingest")
-    catalog = parse_catalog(t.layer_catalog).collect()
-    report = []
-    for row in catalog:
-        name = row["layer"]
-        if not t.exists(name):
-            report.append((name, None, None, None, "missing"))
-            continue
-        try:
-            source = Crs.from_proj(row["projection"], row["ellipsoid"])
-        except ValueError:
-            report.append((name, None, None, None, "unusable_projection"))
-            continue
-        df = t(name)
-    
-        empty = is_empty(F.col("geom"), geometry_kind(df))
-        df.where(empty).write.mode("overwrite").parquet(os.path.join(out_dir, "_quarantine", name))
-        ingest_layer(df.where(~empty), name, source, target).write.mode("overwrite").parquet(
-            os.path.join(out_dir, name))
-        n_in = spark.read.parquet(t.path(name)).count()
-        n_stored = spark.read.parquet(os.path.join(out_dir, name)).count()
-        n_bad = spark.read.parquet(os.path.join(out_dir, "_quarantine", name)).count()
-        report.append((name, n_in, n_stored, n_bad, "loaded"))
+    names = [r["layer"] for r in parse_catalog(t.layer_catalog).select("layer").distinct().collect()]
+    report = ingest(t, sorted(names), out_dir or output_dir(spark, "layer_ingest"), target)
     return spark.createDataFrame(report, "layer string, rows_in bigint, rows_stored bigint, "
                                          "rows_quarantined bigint, status string")

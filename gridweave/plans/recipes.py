@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridweave.operators.combine import Inputs, Name
 from gridweave.sources.tables import Tables
 
 # A merge formula splits only at a '+' that starts a new "number *" term,
@@ -19,6 +20,9 @@ from gridweave.sources.tables import Tables
 TERM_SPLIT = r"\+(?=\s*[0-9]*\.?[0-9]+([eE][+-]?[0-9]+)?\s*\*)"
 TERM_PARTS = r"^\s*([0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?)\s*\*\s*(.*?)\s*(?:\[\s*([^\]]*?)\s*\])?\s*$"
 
+# A surrogate's name, optionally of another domain.
+NAME_PARTS = r"^\s*(.*?)\s*(?:\[\s*([^\]]*?)\s*\])?\s*$"
+
 
 def _blank_null(c: Column) -> Column:
     t = F.trim(c)
@@ -93,6 +97,33 @@ def fallback_chains(sel: DataFrame) -> DataFrame:
     return _resolve(rows, sel, "domain", "name").select("recipe_line", "level", "name", "code", "known")
 
 
+def recipe_inputs(sel: DataFrame) -> dict[Name, Inputs]:
+    """What every selected recipe is made from: the terms of its blend or the parts of its stack, and its fallbacks.
+
+    Parts are separated by ``;``. Any input may name another domain, as ``name[DOMAIN]``. Recipes without a code are
+    left out. Reads the recipe table on the driver.
+    """
+    is_stack = F.coalesce(F.col("merge").contains(";"), F.lit(False))
+    terms = merge_terms(sel.withColumn("merge", F.when(~is_stack, F.col("merge"))))
+    listed = [sel.where(is_stack).select("recipe_line", "domain", F.lit("part").alias("kind"), F.posexplode(F.split("merge", ";")).alias("place", "text")),
+              sel.select("recipe_line", "domain", F.lit("fallback").alias("kind"), F.posexplode(F.array("fallback_1", "fallback_2", "fallback_3")).alias("place", "text"))]
+    named = listed[0].unionByName(listed[1]).where(F.trim("text") != "").select(
+        "recipe_line", "kind", "place", F.regexp_extract("text", NAME_PARTS, 1).alias("name"),
+        F.coalesce(_blank_null(F.regexp_extract("text", NAME_PARTS, 2)), F.col("domain")).alias("domain"))
+    rows = (terms.select("recipe_line", F.lit("term").alias("kind"), F.col("term").alias("place"), "coef", F.upper("domain").alias("domain"), "code")
+            .unionByName(_resolve(named, sel, "domain", "name").select("recipe_line", "kind", "place", F.upper("domain").alias("domain"), "code"), allowMissingColumns=True))
+    found = {r["recipe_line"]: ((r["domain"].upper(), r["code"]), Inputs()) for r in sel.where("code is not null").select("recipe_line", "domain", "code").collect()}
+    for r in sorted(rows.collect(), key=lambda r: (r["recipe_line"], r["place"])):
+        if r["recipe_line"] in found:
+            inputs = found[r["recipe_line"]][1]
+            source = None if r["code"] is None else (r["domain"], r["code"])
+            if r["kind"] == "term":
+                inputs.terms.append((r["coef"], source))
+            else:
+                (inputs.parts if r["kind"] == "part" else inputs.fallbacks).append(source)
+    return dict(found.values())
+
+
 def validation(sel: DataFrame, catalog: DataFrame) -> DataFrame:
     """Problems of the recipes marked for generation: one row per (recipe_line, problem)."""
     checked = sel.where("generate")
