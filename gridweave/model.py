@@ -40,12 +40,22 @@ def geometry_kind(df: DataFrame, column: str = "geom") -> str:
     return kinds[depth]
 
 
+#: Equatorial radius and flattening of the ellipsoids that catalogs name.
+ELLIPSOIDS = {
+    "grs80": (6_378_137.0, 1 / 298.257222101),
+    "nad83": (6_378_137.0, 1 / 298.257222101),
+    "wgs84": (6_378_137.0, 1 / 298.257223563),
+    "clrk66": (6_378_206.4, 1 / 294.978698214),
+    "nad27": (6_378_206.4, 1 / 294.978698214),
+}
+
+
 @dataclass(frozen=True)
 class Crs:
-    """A coordinate system: a projection family with its parameters on a sphere.
+    """A coordinate system: a projection family with its parameters on a sphere or an ellipsoid.
 
-    ``family`` is one of ``lcc``, ``latlong``, ``tmerc``, ``eqdc`` and ``stere``.
-    Angles are degrees, lengths metres.
+    ``family`` is one of ``lcc``, ``latlong``, ``tmerc``, ``eqdc`` and ``stere`` (north polar).
+    Angles are degrees, lengths metres. ``k_0`` is the scale; for ``latlong`` it is the units in a degree.
     """
 
     family: str
@@ -58,47 +68,42 @@ class Crs:
     y_0: float = 0.0
     lat_ts: float = 90.0
     radius: float = 6_370_000.0
+    flattening: float = 0.0
 
     @staticmethod
     def from_proj(text: str, ellipsoid: str | None = None) -> "Crs":
-        """Parse a ``proj=...,+key=value`` text as written in a layer catalog."""
+        """Parse a ``proj=...,+key=value`` text as written in a layer catalog.
+
+        ``ellipsoid`` names the figure of the earth in the same way: ``datum=NAD83``, ``ellps=GRS80`` or ``a=...,b=...``.
+        What the projection text says of it goes first. Without either it is the sphere of 6,370,000 m.
+        """
         params: dict[str, str] = {}
-        for token in (text or "").replace(" ", ",").split(","):
-            token = token.strip().lstrip("+")
-            if not token:
-                continue
-            key, _, value = token.partition("=")
-            params[key.strip().lower()] = value.strip()
-        for token in (ellipsoid or "").replace(" ", ",").split(","):
-            token = token.strip().lstrip("+")
-            key, _, value = token.partition("=")
-            if key.strip().lower() == "a" and value:
-                params.setdefault("a", value.strip())
-        family = params.get("proj", "")
-        if family == "utm":
-            zone = int(params["zone"])
-            return Crs("tmerc", lat_0=0.0, lon_0=-183.0 + 6.0 * zone, k_0=0.9996, x_0=500_000.0,
-                       radius=float(params.get("a", 6_370_000.0)))
-        if family in ("latlong", "longlat"):
+        for token in f"{text or ''},{ellipsoid or ''}".replace(" ", ",").split(","):
+            key, _, value = token.strip().lstrip("+").partition("=")
+            if key:
+                params.setdefault(key.strip().lower(), value.strip())
+        family = {"longlat": "latlong"}.get(params.get("proj", ""), params.get("proj", ""))
+        if family == "latlong":
             return Crs("latlong")
-        if family not in ("lcc", "tmerc", "eqdc", "stere"):
+        if family not in ("lcc", "utm", "tmerc", "eqdc", "stere"):
             raise ValueError(f"unsupported projection: {text!r}")
 
         def num(key: str, default: float) -> float:
-            return float(params[key]) if key in params and params[key] != "" else default
-
-        return Crs(
-            family,
-            lat_1=num("lat_1", 33.0),
-            lat_2=num("lat_2", 45.0),
-            lat_0=num("lat_0", 40.0),
-            lon_0=num("lon_0", -97.0),
-            k_0=num("k_0", num("k", 1.0)),
-            x_0=num("x_0", 0.0),
-            y_0=num("y_0", 0.0),
-            lat_ts=num("lat_ts", 90.0),
-            radius=num("a", 6_370_000.0),
-        )
+            return float(params[key]) if params.get(key) else default
+
+        named = (params.get("ellps") or params.get("datum") or "").lower()
+        if named and named not in ELLIPSOIDS:
+            raise ValueError(f"unsupported ellipsoid: {named!r}")
+        radius, flattening = ELLIPSOIDS.get(named, (6_370_000.0, 0.0))
+        if params.get("a"):
+            radius = float(params["a"])
+            flattening = 1.0 / float(params["rf"]) if params.get("rf") else 1.0 - num("b", radius) / radius
+        if family == "utm":
+            return Crs("tmerc", lat_0=0.0, lon_0=-183.0 + 6.0 * int(params["zone"]), k_0=0.9996, x_0=500_000.0,
+                       y_0=10_000_000.0 if "south" in params else 0.0, radius=radius, flattening=flattening)
+        return Crs(family, lat_1=num("lat_1", 33.0), lat_2=num("lat_2", 45.0), lat_0=num("lat_0", 40.0), lon_0=num("lon_0", -97.0),
+                   k_0=num("k_0", num("k", 1.0)), x_0=num("x_0", 0.0), y_0=num("y_0", 0.0), lat_ts=num("lat_ts", 90.0),
+                   radius=radius, flattening=flattening)
 
 
 #: The Lambert conformal conic the layers and grids use: parallels 33 and 45,
