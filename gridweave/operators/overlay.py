@@ -320,3 +320,49 @@ def meet(left: DataFrame, ltag: str, right: DataFrame, rtag: str) -> DataFrame:
     r = right.withColumnsRenamed({"tc": "_tc", "tr": "_tr"})
     cond = (F.col("tc") == F.col("_tc")) & (F.col("tr") == F.col("_tr")) & boxes_meet(ltag, rtag)
     return left.join(r, cond, "inner").drop("_tc", "_tr")
+
+
+#: Pieces of one side that a part of a tile holds, about, once a crowded tile is split.
+CROWD = 16
+
+
+def split_tiles(pieces: DataFrame, tag: str) -> DataFrame:
+    """``tc, tr, parts``: into how many columns and rows of parts a tile is split so that none is crowded with ``pieces``.
+
+    Tiles that need no split are left out. There are at most as many rows as tiles, so the table does not grow with the data.
+    """
+    # Pieces that fill their tile meet everything there; a split would only multiply them.
+    crowd = pieces.where(~F.col(f"{tag}_full")).groupBy("tc", "tr").count()
+    return crowd.select("tc", "tr", F.ceil(F.sqrt(F.col("count") / CROWD)).cast("int").alias("parts")).where("parts > 1")
+
+
+def in_parts(pieces: DataFrame, tag: str, splits: DataFrame, lattice: TileLattice) -> DataFrame:
+    """Each tagged piece once for every part ``pc, pr`` of its tile that its bounding box meets."""
+    placed = pieces.join(F.broadcast(splits), ["tc", "tr"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    for part, low, high, tile, origin, size in (("pc", "x0", "x1", "tc", lattice.x0, lattice.dx), ("pr", "y0", "y1", "tr", lattice.y0, lattice.dy)):
+        first, last = (_part_of(F.col(f"{tag}_{c}"), tile, origin, size) for c in (low, high))
+        placed = placed.withColumn(part, F.explode(F.sequence(first, last)))
+    return placed
+
+
+def _part_of(at: Column, tile: str, origin: float, size: float) -> Column:
+    """The part of a split tile in which a coordinate lies; the tile's edges belong to its first and last part."""
+    part = F.floor((at - (F.col(tile) * size + origin)) / size * F.col("parts")).cast("int")
+    return F.least(F.greatest(part, F.lit(0)), F.col("parts") - 1)
+
+
+def meet_crowded(left: DataFrame, ltag: str, right: DataFrame, rtag: str, lattice: TileLattice) -> DataFrame:
+    """As ``meet``, for tiles where many pieces of ``right`` gather: such tiles are split into parts.
+
+    Pieces are only compared within a part, so the work grows with the pieces and not with their square. A pair
+    that shares several parts is taken where the lower left corner of the boxes' overlap lies.
+    """
+    splits = split_tiles(right, rtag)
+    a = in_parts(left, ltag, splits, lattice)
+    b = in_parts(right, rtag, splits, lattice).drop("parts").withColumnsRenamed({c: f"_{c}" for c in ("tc", "tr", "pc", "pr")})
+    same = F.lit(True)
+    for c in ("tc", "tr", "pc", "pr"):
+        same = same & (F.col(c) == F.col(f"_{c}"))
+    corner = ((_part_of(F.greatest(f"{ltag}_x0", f"{rtag}_x0"), "tc", lattice.x0, lattice.dx) == F.col("pc"))
+              & (_part_of(F.greatest(f"{ltag}_y0", f"{rtag}_y0"), "tr", lattice.y0, lattice.dy) == F.col("pr")))
+    return a.join(b, same & boxes_meet(ltag, rtag) & corner).drop("parts", "pc", "pr", "_tc", "_tr", "_pc", "_pr")
