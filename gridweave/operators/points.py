@@ -69,11 +69,11 @@ def site_regions(sites: DataFrame, regions: DataFrame, lattice: TileLattice,
                .select("feature_id", *carry, F.size("geom").alias("n_members"),
                        F.posexplode("geom").alias("member", "p")))
     members = members.withColumns({"tc": lattice.tile_col(F.col("p.x")), "tr": lattice.tile_row(F.col("p.y"))})
-    pieces = tag_pieces(region_pieces(regions, lattice), "r")
+    # A piece's edges are listed once, before it meets its points.
+    pieces = tag_pieces(region_pieces(regions, lattice), "r").withColumn("edges", piece_edges(F.col("r_piece"))).drop("r_piece")
     members = members.withColumns({"p_x0": F.col("p.x"), "p_x1": F.col("p.x"),
                                    "p_y0": F.col("p.y"), "p_y1": F.col("p.y")})
     tagged = (meet(members, "p", pieces, "r")
-              .withColumn("edges", piece_edges(F.col("r_piece")))
               .select("feature_id", *carry, "n_members", "member", "region_id",
                       member_status(F.col("p.x"), F.col("p.y"), F.col("edges"), F.col("r_full")).alias("status"))
               .where(F.col("status") > 0)

@@ -97,7 +97,9 @@ def normalize_files(spark: SparkSession, tables_dir: str, tolerance: float = P.S
     lines = t.external_surrogate_lines.join(manifest, "file_name", "left_semi")
     parsed = X.parse_lines(lines)
     good = parsed.where(F.col("kind") == "good")
-    normalized = P.normalize(good, t.region_exclusions, tolerance, group=["domain", "code", "region_id"])
+    group = ["domain", "code", "region_id"]
+    factors = P.scale_factors(good, t.region_exclusions, tolerance, group)
+    normalized = good.join(factors, group, "left").withColumn("frac", F.col("frac") * F.coalesce("factor", F.lit(1.0)))
     rendered = normalized.select("file_name", "line_no", X.surrogate_line(
         F.col("code"), F.col("region_id"), F.col("col"), F.col("row"), F.col("frac"),
         F.col("numer"), F.col("denom")).alias("line"))

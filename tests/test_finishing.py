@@ -97,6 +97,13 @@ def test_normalize(spark, run):
     near(fractions_of(P.normalize(residents, border)), {k: Fraction(*v) for k, v in RESIDENTS.items()})
 
 
+def test_scale_factors_do_what_normalize_does(spark, run):
+    border = spark.createDataFrame([(1, " 01001 ")], "line_no int, region_id string")
+    found = {(r["code"], r["region_id"]): r["factor"] for r in P.scale_factors(run, border).collect()}
+    assert found == {(100, B): pytest.approx(6 / 5), (200, B): pytest.approx(4 / 3), (300, B): pytest.approx(2.0)}
+    assert P.scale_factors(run.where("code = 100 and region_id = '01001'"), border.where("false")).count() == 0
+
+
 def test_summary(spark, run):
     expected = spark.createDataFrame([(100, A), (100, B), (100, "01005")], "code int, region_id string")
     found = {r["region_id"]: r for r in P.summary(run.where("code = 100"), expected=expected).collect()}
