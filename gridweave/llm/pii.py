@@ -24,7 +24,7 @@ Span = tuple[int, int, str]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]")
@@ -48,10 +48,10 @@ DIGIT_WORDS = {
 }
 _LOOKALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 _TO_ASCII = str.maketrans(LOOKALIKES)
-#: Written-out signs. A bare "at" counts only before a name with a written-out dot.
+#: Written-out signs. Blanks before a bracket are looked at once, from where they begin. A bare "at" counts only before a name with a written-out dot.
 _SIGNS = re.compile(
-    r"(?P<at>\s*[\[({<]\s*(?:at|ät|arroba|arobase)\s*[\])}>]\s*| (?:at|arroba|arobase) (?=[a-z0-9-]+(?: (?:dot|punkt|point|punto) [a-z0-9-]+)+))"
-    r"|(?P<dot>\s*[\[({<]\s*(?:dot|punkt|point|punto)\s*[\])}>]\s*|(?<=[a-z0-9]) (?:dot|punkt|point|punto) (?=[a-z0-9]))"
+    r"(?P<at>(?<!\s)\s*[\[({<]\s*(?:at|ät|arroba|arobase)\s*[\])}>]\s*| (?:at|arroba|arobase) (?=[a-z0-9-]+(?: (?:dot|punkt|point|punto) [a-z0-9-]+)+))"
+    r"|(?P<dot>(?<!\s)\s*[\[({<]\s*(?:dot|punkt|point|punto)\s*[\])}>]\s*|(?<=[a-z0-9]) (?:dot|punkt|point|punto) (?=[a-z0-9]))"
     r"|(?P<plus>\bplus (?=(?:[0-9]|" + "|".join(DIGIT_WORDS) + r")\b))"
     r"|\b(?P<digit>" + "|".join(DIGIT_WORDS) + r")\b", re.IGNORECASE)
 
@@ -99,7 +99,8 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     """Identifiers that only the normalised text shows, at their places in the source.
 
-    One that overlaps a known identifier of its kind is left out.
+    One that lies within a known identifier of its kind is left out. One that goes on where a known one ends is
+    kept beside it, so that masking leaves no part behind.
     """
     foreign = not text.isascii() and _LOOKALIKE.search(text)
     if not foreign and not _SIGNS.search(text):
@@ -118,7 +119,7 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     found = []
     for a, b, kind in plain_spans(clean):
         start, end = source(a, False), source(b - 1, True) + 1
-        if all(end <= x or y <= start for x, y in taken[kind]):
+        if not any(x <= start and end <= y for x, y in taken[kind]):
             found.append((start, end, kind))
     return found
 

@@ -26,7 +26,7 @@ LEAST_WORDS = 15
 #: Words in a run, and neighbouring places of which one is chosen to start a run. Wherever 51 words repeat, they
 #: hold this many places whose runs they hold too, so every copy has the same one. Sentences of a run's length are spans alone.
 RUN, PLACES = 36, 16
-_BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
+_BREAK = re.compile(r"(?<=[.!?])\s+|(?<!\s)\s*\n\s*")
 #: Whether each code point is blank; the last entry stands for all higher ones.
 _BLANK = np.array([chr(i).isspace() for i in range(0x3002)])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +172,21 @@ def test_texts_of_small_groups_are_judged_too(spark):
     junk = [(200, text("###$$$"), "en", "s1"), (201, text("###$$$"), "de", "s1"), (202, text("###$$$"), None, "s1")]
     found = quality.judge(spark.createDataFrame([*normal, *junk], "doc_id long, text string, lang string, source string")).collect()
     assert len(found) == 105 and {r["doc_id"] for r in found if not r["kept"]} == {200, 201, 202}
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "\n" * 1_000_000, "1" * 1_000_000, "(" + " " * 1_000_000 + "x", "a. " + "\t" * 1_000_000 + "b\n"])
+def test_long_runs_take_no_longer_than_other_texts(text):
+    start = time.perf_counter()
+    pii.disguised_spans(text, pii.plain_spans(text))
+    repeats.sentences(text)
+    assert time.perf_counter() - start < 5
+
+
+@pytest.mark.parametrize(("text", "left"), [  # invented identifiers, plain at first and disguised further on
+    ("write to jo@mail.exаmple.com today", "write to [EMAIL] today"),
+    ("call +49 30 1234 567 eight nine now", "call [PHONE] now"),
+    ("jo@mail.example.com and +49 30 1234567", "[EMAIL] and [PHONE]"),
+])
+def test_no_part_of_an_identifier_is_left(text, left):
+    plain_ones = pii.plain_spans(text)
+    assert pii.masked(text, plain_ones + pii.disguised_spans(text, plain_ones)) == left
