@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridweave.session import output_dir, ship_package
 
@@ -64,7 +65,22 @@ def chunks(batches: Iterable[pa.RecordBatch], size: str = "text") -> Iterator[pa
             yield batch.slice(start)
 
 
-def map_texts(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_texts(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Run an Arrow step over ``df`` with this package importable on the executors."""
     ship_package(df.sparkSession)
     return df.mapInArrow(step, schema)
+
+
+def filter_texts(df: DataFrame, test: Callable[[], Callable[[bytes | None], bool]]) -> DataFrame:
+    """The rows whose ``text`` (UTF-8) passes a test, in the pass that reads them: nothing is shuffled.
+
+    ``test`` makes the test, once in each task.
+    """
+    place = df.columns.index("text")
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = test()
+        for batch in chunks(batches):
+            yield batch.filter(pa.array([passes(t.as_py()) for t in batch.column(place).cast(pa.binary())], pa.bool_()))
+
+    return map_texts(df, step, df.schema)

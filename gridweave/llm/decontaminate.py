@@ -9,7 +9,7 @@ then verified: benchmark item and document are compared word by word along the h
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from gridweave.llm.common import chunks, map_texts, stored
+from gridweave.llm.common import chunks, filter_texts, map_texts, stored
 
 #: Word positions that each seed hashes.
 MASKS = ((0, 1, 3, 6, 8, 9), (0, 1, 2, 4, 5, 6), (0, 1, 2, 3, 4, 5))
@@ -115,7 +115,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` has item_id and text. Its words go to every task, ``PASS_WORDS`` of them in
     one pass over the documents and the rest in further passes, so any benchmark is searched
     in full with bounded memory. Nothing is shuffled, so common passages cost no more than rare ones.
-    Null and empty texts hold nothing; items of fewer than 7 words are too short to tell
+    Null and empty texts hold nothing; items of fewer than 6 words are too short to tell
     a leak from chance and are not looked for. Repeated rows of ``docs`` give repeated results.
     """
     kind, item_kind = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
@@ -141,6 +141,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    gone = leaks(docs, benchmark).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` without the documents that hold a benchmark item; each row is judged by its own text."""
+    def clean(block: list[tuple[int, list[bytes]]]) -> Callable[[], Callable[[bytes | None], bool]]:
+        def test() -> Callable[[bytes | None], bool]:
+            index = Passages(block)
+            return lambda text: not index.find(text)
+
+        return test
+
+    for block in _passes(benchmark):
+        docs = filter_texts(docs, clean(block))
+    return docs

@@ -9,14 +9,14 @@ the two ranks are, and the profile's length for an n-gram that the profile lacks
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridweave.llm.common import chunks, map_texts
+from gridweave.llm.common import chunks, filter_texts, map_texts
 
 #: N-grams in a profile.
 PROFILE = 300
@@ -80,14 +80,8 @@ def profiles(docs: DataFrame, size: int = PROFILE) -> DataFrame:
     return counts.withColumn("place", F.row_number().over(first)).where(F.col("place") <= size).select("lang", "gram", "place")
 
 
-def identify(docs: DataFrame, learned: DataFrame, size: int = PROFILE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, lang_pred, score) of every document.
-
-    ``learned`` comes from ``profiles``: ``size`` rows for each language, the one table that every
-    task holds. A text that is null or has no letter is ``und`` with score 0, and so is every text
-    if nothing was learned. The score is 1 less the distance as a share of the largest possible one.
-    Equal distances go to the language first in the alphabet.
-    """
+def nearest_profile(learned: DataFrame, size: int = PROFILE) -> Callable[[str | None], tuple[str, float]]:
+    """A function that tells a text's language and score, for use in tasks (see ``identify``)."""
     rows = sorted((r["lang"], r["gram"], r["place"]) for r in learned.collect())
     langs = sorted({lang for lang, _, _ in rows})
     grams = np.unique(np.array([g for _, g, _ in rows], np.int64).view(np.uint64))
@@ -108,6 +102,19 @@ def identify(docs: DataFrame, learned: DataFrame, size: int = PROFILE, id_col: s
         best = int(np.argmin(apart))
         return langs[best], 1 - float(apart[best]) / (size * len(found))
 
+    return nearest
+
+
+def identify(docs: DataFrame, learned: DataFrame, size: int = PROFILE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, lang_pred, score) of every document.
+
+    ``learned`` comes from ``profiles``: ``size`` rows for each language, the one table that every
+    task holds. A text that is null or has no letter is ``und`` with score 0, and so is every text
+    if nothing was learned. The score is 1 less the distance as a share of the largest possible one.
+    Equal distances go to the language first in the alphabet.
+    """
+    nearest = nearest_profile(learned, size)
+
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             best = [nearest(text) for text in batch.column(1).to_pylist()]
@@ -120,11 +127,11 @@ def identify(docs: DataFrame, learned: DataFrame, size: int = PROFILE, id_col: s
 
 
 def keep_identified(docs: DataFrame, learned: DataFrame, size: int = PROFILE, least: float = 0.05) -> DataFrame:
-    """``docs`` without texts that fit no learned language: those without letters, and scores under ``least``.
+    """``docs`` without texts that fit no learned language: null ones, those without letters, and scores under ``least``."""
+    nearest = nearest_profile(learned, size)
 
-    Rows without an id stay; rows that repeat an id go only together.
-    """
-    found = identify(docs, learned, size)
-    best = found.groupBy("doc_id").agg(F.max(F.when(F.col("lang_pred") != UNKNOWN, F.col("score")).otherwise(-1.0)).alias("_best"))
-    gone = best.where(F.col("_best") < least).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    def fits(text: bytes | None) -> bool:
+        lang, score = nearest(None if text is None else text.decode("utf-8", "surrogatepass"))
+        return lang != UNKNOWN and score >= least
+
+    return filter_texts(docs, lambda: fits)
