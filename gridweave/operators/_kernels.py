@@ -794,10 +794,11 @@ def repair_polygon(parts: list[list[np.ndarray]]):
     """Check one polygon and repair it if invalid.
 
     Returns ``(problems, parts)``: the problems found (``unclosed``,
-    ``repeated_vertex``, ``degenerate_ring``, ``self_crossing``) and the
-    repaired parts (the input parts, unchanged, when there is no problem).
-    Repair closes rings, drops repeated vertices and degenerate rings, and
-    splits self-crossing rings into their lobes; shells become
+    ``repeated_vertex``, ``degenerate_ring``, ``self_crossing``, ``stray_hole``)
+    and the repaired parts (the input parts, unchanged, when there is no problem).
+    Repair closes rings, drops repeated vertices and degenerate rings, splits
+    self-crossing rings into their lobes, and makes a hole outside its shell a
+    part of its own, as the even-odd rule has it; shells become
     counter-clockwise and holes clockwise.
     """
     problems: set[str] = set()
@@ -840,18 +841,92 @@ def repair_polygon(parts: list[list[np.ndarray]]):
             continue
         groups = [[s] for s in shells]
         for h in holes:
-            target = 0
-            for gi, s in enumerate(shells):
-                if _even_odd([s[:-1]], h[:1, 0], h[:1, 1])[0]:
-                    target = gi
-                    break
-            groups[target].append(h)
+            around = next((gi for gi, s in enumerate(shells) if _even_odd([s[:-1]], h[:, 0], h[:, 1]).any()), None)
+            if around is None:
+                problems.add("stray_hole")
+                groups.append([h[::-1]])
+            else:
+                groups[around].append(h)
         out.extend(groups)
     if not problems:
         return [], parts
     return sorted(problems), out
 
 
+#: Most pairs of edges compared in one vectorized call.
+CHUNK_PAIRS = 4_000_000
+
+
+def rings_that_cross(x: np.ndarray, y: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which rings may cross themselves: two edges of the ring, not neighbours, meet or come close.
+
+    Ring i is closed and has the vertices ``offsets[i]`` to ``offsets[i + 1]``. Edges of all rings are sorted by
+    their ring and western end, so each edge is compared only with those of its ring that begin before it ends.
+    """
+    n = np.diff(offsets)
+    ring = np.repeat(np.arange(len(n)), np.maximum(n - 1, 0))
+    edge = np.arange(len(ring)) - np.repeat(np.cumsum(np.maximum(n - 1, 0)) - np.maximum(n - 1, 0), np.maximum(n - 1, 0))
+    start = offsets[ring] + edge
+    ax, ay, bx, by = x[start], y[start], x[start + 1], y[start + 1]
+    west, east = np.minimum(ax, bx), np.maximum(ax, bx)
+    order = np.lexsort((west, ring))
+    ring, edge, ax, ay, bx, by, west, east = (v[order] for v in (ring, edge, ax, ay, bx, by, west, east))
+    low, high = np.minimum(ay, by), np.maximum(ay, by)
+    # For each edge, the edges after it that begin no further east than it ends.
+    first = np.concatenate(([0], np.cumsum(np.maximum(n - 1, 0))))
+    after = first[ring] + _count_below(ring, west, ring, np.nextafter(east, np.inf)) - np.arange(len(ring)) - 1
+    crossing = np.zeros(len(n), bool)
+    done = 0
+    total = np.cumsum(after)
+    while done < len(ring):
+        end = max(done + 1, int(np.searchsorted(total, (total[done - 1] if done else 0) + CHUNK_PAIRS, side="right")))
+        i = np.repeat(np.arange(done, end), after[done:end])
+        j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(after[done:end]) - after[done:end], after[done:end])
+        near = (low[i] <= high[j]) & (low[j] <= high[i])
+        i, j = i[near], j[near]
+        apart = np.abs(edge[i] - edge[j])
+        i, j = (v[(apart > 1) & (apart < n[ring[i]] - 2)] for v in (i, j))
+
+        def side(a, b):  # on which sides of edge a the ends of edge b lie; 0 if that is too close to tell
+            dx, dy = bx[a] - ax[a], by[a] - ay[a]
+            error = 1e-12 * (np.abs(dx) + np.abs(dy)) * (np.abs(ax[a]) + np.abs(ay[a]) + np.abs(dx) + np.abs(dy))
+            ends = [dx * (py[b] - ay[a]) - dy * (px[b] - ax[a]) for px, py in ((ax, ay), (bx, by))]
+            return [np.where(np.abs(e) <= error, 0, np.sign(e)) for e in ends]
+
+        (p, q), (r, s) = side(i, j), side(j, i)
+        crossing[ring[i[(p * q <= 0) & (r * s <= 0)]]] = True
+        done = end
+    return crossing
+
+
+def suspect_polygons(arr: pa.Array) -> np.ndarray:
+    """Which rows of an Arrow ``Polygons`` column may be invalid, told for the whole column at once.
+
+    Valid shapes with a single ring in each part pass, and so do null ones. All others are to be looked at one by one.
+    """
+    parts, rings = arr.values, arr.values.values
+    part_ends, ring_ends, ends = (np.asarray(a.offsets, np.int64) for a in (arr, parts, rings))
+    x, y = (np.asarray(rings.values.field(c).to_numpy(zero_copy_only=False), np.float64)[ends[0]:ends[-1]] for c in ("x", "y"))
+    if not len(x):
+        return np.diff(part_ends) > 0
+    ends = ends - ends[0]
+    n = np.diff(ends)
+    ring = np.repeat(np.arange(len(n)), n)
+    first, last = np.minimum(ends[:-1], len(x) - 1), np.maximum(ends[1:] - 1, 0)
+    bad = (n < 4) | (x[first] != x[last]) | (y[first] != y[last])
+    goes_on = ring[1:] == ring[:-1]
+    bad[ring[1:][goes_on & (x[1:] == x[:-1]) & (y[1:] == y[:-1])]] = True
+    u, v = x - x[first][ring], y - y[first][ring]
+    twice_area = np.bincount(ring[1:], np.where(goes_on, u[:-1] * v[1:] - u[1:] * v[:-1], 0.0), len(n))
+    size = np.bincount(ring, np.abs(u) + np.abs(v), len(n))
+    bad |= np.abs(twice_area) <= 1e-12 * size * size
+    bad |= rings_that_cross(x, y, ends)
+    bad_part = np.diff(ring_ends) != 1
+    bad_part[~bad_part] = bad[ring_ends[:-1][~bad_part]]
+    before = np.concatenate(([0], np.cumsum(bad_part)))
+    return before[part_ends[1:]] > before[part_ends[:-1]]
+
+
 def polygon_parts_column(arr: pa.Array) -> list[list[list[np.ndarray]] | None]:
     """Decode an Arrow ``Polygons`` column keeping parts: per row a list of parts, each a list of rings."""
     if isinstance(arr, pa.ChunkedArray):

@@ -170,24 +170,22 @@ def filter_rules(spark: SparkSession, tables_dir: str, include: Sequence[str] =
 def filter_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features passing each generated recipe's SQL filter on its weight layer: ``domain, code, feature_id``.
 
-    The recipe table is configuration: its few rows are read on the driver to
-    build one filtered scan per recipe, and the scans are stacked.
+    The recipe table is configuration: its few rows are read on the driver. Each layer is scanned once; a feature then
+    has one row for every recipe whose filter it passes.
     """
     t = Tables(spark, tables_dir)
     recipes = (selected(t.surrogate_recipes)
                .where(F.col("generate") & F.col("filter").isNotNull() & F.col("weight_layer").isin(list(FILTER_LAYERS)))
                .select("domain", "code", "weight_layer", "filter").distinct().collect())
-    out = None
-    for r in recipes:
-        layer = t(r["weight_layer"])
-        if r["weight_layer"] == "road_links":
+    out = spark.createDataFrame([], "domain string, code int, feature_id bigint")
+    for name in sorted({r["weight_layer"] for r in recipes}):
+        layer = spark.read.parquet(t.path(name))
+        if name == "road_links":
             layer = layer.withColumn("moves2014", L.as_int(F.col("moves2014")))
-        part = L.select_where(layer, r["filter"]).select(
-            F.lit(r["domain"]).alias("domain"), F.lit(r["code"]).cast("int").alias("code"),
-            F.col(FILTER_LAYERS[r["weight_layer"]]).cast("long").alias("feature_id"))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "domain string, code int, feature_id bigint")
+        passed = [F.when(F.expr(r["filter"]), F.struct(F.lit(r["domain"]).alias("domain"), F.lit(r["code"]).cast("int").alias("code")))
+                  for r in recipes if r["weight_layer"] == name]
+        rows = layer.select(F.col(FILTER_LAYERS[name]).cast("long").alias("feature_id"), F.explode(F.array_compact(F.array(*passed))).alias("r"))
+        out = out.unionByName(rows.select("r.domain", "r.code", "feature_id"))
     return out
 
 
