@@ -36,6 +36,11 @@ def field_paths(kind: DataType, prefix: str = "") -> list[str]:
     return [prefix]
 
 
+def _column(path: str) -> str:
+    """The column that a path begins with."""
+    return path.split(".")[0].split("[")[0]
+
+
 def fingerprint(paths: list[str]) -> str:
     """The hash of a record layout."""
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
@@ -57,7 +62,7 @@ class Mapping:
     order: str = ""
 
 
-#: The layouts known. Fields of a table that no mapping names, such as ids, are not part of the fingerprint.
+#: The layouts known. Fields that no mapping names, such as ids, are not part of the fingerprint.
 MAPPINGS = (
     Mapping(("prompt", "response"), turns=(("user", "prompt"), ("assistant", "response"))),
     Mapping(("prompt", "completion"), turns=(("user", "prompt"), ("assistant", "completion"))),
@@ -69,35 +74,48 @@ MAPPINGS = (
     Mapping(("conversations[].from", "conversations[].value"), each="conversations", role="from", text="value"),
     Mapping(("turn", "role", "text"), role="role", text="text", order="turn"),
 )
-BY_FINGERPRINT = {fingerprint(list(m.paths)): m for m in MAPPINGS}
 #: Other names of the three roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def canonical_turns(records: DataFrame, id_col: str) -> DataFrame:
-    """(conv_id, turn, role, text): the turns of ``records`` by the mapping its layout selects.
-
-    All columns but ``id_col`` count for the fingerprint; an unknown layout is an error that names its
-    paths. A null text or role is empty. Records of the instruction layouts leave out an empty input.
-    """
-    paths = [p for p in field_paths(records.schema) if p.split(".")[0].split("[")[0] != id_col]
-    mapping = BY_FINGERPRINT.get(fingerprint(paths))
-    if mapping is None:
-        raise ValueError(f"no mapping for records with the fields {', '.join(paths)}")
-    conv, none = F.col(f"`{id_col}`").alias("conv_id"), F.lit("")
+def _turns(mapping: Mapping) -> Column:
+    """A record's turns by one mapping: an array of (turn, role, text)."""
+    none = F.lit("")
 
-    def role(named: Column) -> Column:
-        known = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
-        return F.coalesce(known[F.coalesce(named, none)], named, none)
+    def turn(number: Column, role: Column, text: Column) -> Column:
+        return F.struct(number.cast("long").alias("turn"), F.coalesce(role, none).alias("role"), F.coalesce(text, none).alias("text"))
 
     if mapping.turns:
-        parts = F.array(*[F.struct(F.lit(r).alias("role"), F.coalesce(F.col(f), none).alias("text"), F.lit(f == "input").alias("optional")) for r, f in mapping.turns])
-        return records.select(conv, F.posexplode(parts).alias("turn", "t")).where("not (t.optional and t.text = '')").select(
-            "conv_id", F.col("turn").cast("long"), "t.role", "t.text")
+        every = [turn(F.lit(i), F.lit(role), F.col(f"`{field}`")) for i, (role, field) in enumerate(mapping.turns)]
+        optional = [i for i, (_, field) in enumerate(mapping.turns) if field == "input"]
+        return F.filter(F.array(*every), lambda t: ~(t["turn"].isin(optional) & (t["text"] == ""))) if optional else F.array(*every)
     if mapping.each:
-        turns = records.select(conv, F.posexplode(mapping.each).alias("turn", "t"))
-        return turns.select("conv_id", F.col("turn").cast("long"), role(F.col(f"t.{mapping.role}")).alias("role"), F.coalesce(f"t.{mapping.text}", none).alias("text"))
-    return records.select(conv, F.col(mapping.order).cast("long").alias("turn"), F.coalesce(mapping.role, none).alias("role"), F.coalesce(mapping.text, none).alias("text"))
+        names = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
+        return F.transform(F.col(f"`{mapping.each}`"), lambda t, i: turn(i, F.coalesce(names[F.coalesce(t[mapping.role], none)], t[mapping.role]), t[mapping.text]))
+    return F.array(turn(F.col(mapping.order), F.col(mapping.role), F.col(mapping.text)))
+
+
+def canonical_turns(records: DataFrame, id_col: str) -> DataFrame:
+    """(conv_id, turn, role, text): the turns of ``records``, each by the mapping that its own layout selects.
+
+    A table may hold records of several layouts, each with the other layouts' fields null. A record's fingerprint is
+    that of its filled fields; one with a field missing takes the mapping that fits it best. Columns of no known layout are
+    ignored; a table without a known layout is an error that names its fields. A null text or role is empty. Records of the
+    instruction layouts leave out an empty input.
+    """
+    paths = [p for p in field_paths(records.schema) if _column(p) != id_col]
+    fitting = [m for m in MAPPINGS if set(m.paths) <= set(paths)]
+    if not fitting:
+        raise ValueError(f"no mapping for records with the fields {', '.join(paths)}")
+    filled = {p: F.col(f"`{_column(p)}`").isNotNull() for p in sorted({p for m in fitting for p in m.paths})}
+    own = F.substring(F.sha2(F.array_join(F.array_compact(F.array(*[F.when(there, F.lit(p)) for p, there in filled.items()])), "\n"), 256), 1, 16)
+    # The most filled fields, then the fewest missing ones, then the first mapping.
+    fits = [F.struct(sum((F.when(filled[p], 1).otherwise(0) for p in m.paths), F.lit(0)).alias("filled"), F.lit(-len(m.paths)).alias("fields"), F.lit(-i).alias("place"))
+            for i, m in enumerate(fitting)]
+    known = F.coalesce(*[F.when(own == fingerprint(list(m.paths)), i) for i, m in enumerate(fitting)], -F.array_max(F.array(*fits))["place"])
+    chosen = records.select(F.col(f"`{id_col}`").alias("_id"), *{_column(p): F.col(f"`{_column(p)}`") for p in filled}.values(), known.alias("_mapping"))
+    turns = F.coalesce(*[F.when(F.col("_mapping") == i, _turns(m)) for i, m in enumerate(fitting)])
+    return chosen.select(F.col("_id").alias("conv_id"), F.explode(turns).alias("t")).select("conv_id", "t.turn", "t.role", "t.text")
 
 
 def formatted_turns(turns: DataFrame) -> DataFrame:

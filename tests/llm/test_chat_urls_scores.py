@@ -38,6 +38,21 @@ def test_layouts_lead_to_the_same_turns(spark, record, schema):
     assert [(r["conv_id"], r["role"], r["text"]) for r in turns] == [(5, "user", "hi"), (5, "assistant", "ho")]
 
 
+def test_records_of_many_layouts_in_one_table(spark):
+    # Made-up exchanges; every record fills the fields of its own layout.
+    schema = "id long, prompt string, response string, system string, instruction string, input string, output string, " \
+             "messages array<struct<role:string,content:string,name:string>>, source string, text string"
+    rows = [(1, "hi", "ho", None, None, None, None, None, "web", "x"), (2, None, None, None, "hi", None, "ho", None, None, None),
+            (3, None, None, None, "hi", "more", "ho", None, "web", "x"), (4, None, None, None, None, None, None, [("human", "hi", "n"), ("gpt", "ho", None), None], None, None),
+            (5, "hi", "ho", "be kind", None, None, None, None, None, None), (6, "hi", None, None, None, None, None, None, "web", None)]
+    found = {}
+    for r in sorted(chat.canonical_turns(spark.createDataFrame(rows, schema), "id").collect(), key=lambda r: (r["conv_id"], r["turn"])):
+        found.setdefault(r["conv_id"], []).append((r["role"], r["text"]))
+    plain = [("user", "hi"), ("assistant", "ho")]
+    assert found == {1: plain, 2: plain, 3: [("user", "hi"), ("user", "more"), ("assistant", "ho")], 4: [*plain, ("", "")],
+                     5: [("system", "be kind"), *plain], 6: [("user", "hi"), ("assistant", "")]}
+
+
 def test_unknown_layouts_are_named(spark):
     with pytest.raises(ValueError, match="a, b.c"):
         chat.canonical_turns(spark.createDataFrame([(1, 2, (3,))], "id long, a long, b struct<c:long>"), "id")
