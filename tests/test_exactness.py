@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridweave.model import OVERLAY_LATTICE, POLYGONS, Grid, TileLattice
 from gridweave.operators.allocate import surrogate
-from gridweave.plans import batch, recipes
+from gridweave.plans import batch, recipes, run_files
 from gridweave.sources import text as X
 from gridweave.sources.tables import Tables
 
@@ -74,5 +74,5 @@ def test_only_whole_listed_files_of_a_stopped_run_are_kept(spark):
     listed = spark.createDataFrame([(f"USA_{i}_NOFILL.txt", "USA", i, 3) for i in (1, 2, 4, 5)], "file_name string, domain string, surrogate_code int, n_lines int")
     assert [tuple(r) for r in batch.complete_files(lines, listed).collect()] == [("USA", 1, "USA_1_NOFILL.txt")]
     assert X.good_rows(batch.uncommented(lines)).where("file_name = 'USA_1_NOFILL.txt'").count() == 2
-    again = batch.manifest_of(lines)
+    again = run_files.manifest_of(lines)
     assert {r["file_name"] for r in batch.complete_files(lines, again).collect()} == set(files) - {"USA_4_NOFILL.txt"}
