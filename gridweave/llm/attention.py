@@ -24,8 +24,12 @@ SHAPES = {
     "classes": (WIDTH, CLASSES), "class_bias": (CLASSES,), "members": (CLASSES, WIDTH, MEMBERS), "member_bias": (CLASSES, MEMBERS),
 }
 _BACK = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
-_SEEN = (_BACK >= 0).astype(np.float32)
+_UNSEEN = np.where(_BACK >= 0, 0, -np.inf).astype(np.float32)
 _BACK = np.maximum(_BACK, 0)
+#: The largest exponent taken as it is; sums of exponentials stay within float32's range.
+LARGEST = 60
+#: Subwords whose rows one product sums.
+BLOCK = 16
 
 
 def new_weights(seed: int = 7) -> Weights:
@@ -40,22 +44,28 @@ def flat(weights: Weights) -> np.ndarray:
 
 
 def shaped(vector: np.ndarray) -> Weights:
-    """The inverse of ``flat``."""
+    """The inverse of ``flat``; the arrays of a float32 vector share its memory."""
     cuts = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])[:-1]
-    return {n: part.reshape(s).astype(np.float32) for (n, s), part in zip(SHAPES.items(), np.split(vector, cuts))}
+    return {n: part.reshape(s).astype(np.float32, copy=False) for (n, s), part in zip(SHAPES.items(), np.split(vector, cuts))}
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, kept with length one; a product with ones is faster than ``sum``."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], np.float32)).reshape(*x.shape[:-1], 1)
 
 
-def _chosen(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Log probability of one column in each row."""
-    logits -= logits.max(axis=-1, keepdims=True)
+def _total(x: np.ndarray) -> np.ndarray:
+    """The sum of all rows."""
+    return np.ones(len(x), np.float32) @ x
+
+
+def _softmax(logits: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of one column in each row, and all exponentials over their sum, in place of ``logits``."""
+    if max(logits.max(initial=0), -logits.min(initial=0)) > LARGEST:
+        logits -= logits.max(axis=-1, keepdims=True)
     picked = logits[np.arange(len(at)), at]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=-1))
+    total = _sums(np.exp(logits, out=logits))
+    return picked - np.log(total[:, 0]), total
 
 
 def _heads(x: np.ndarray, windows: int) -> np.ndarray:
@@ -66,68 +76,96 @@ def _joined(x: np.ndarray) -> np.ndarray:
     return x.transpose(0, 2, 1, 3).reshape(-1, WIDTH)
 
 
-def log_probabilities(w: Weights, windows: np.ndarray, targets: np.ndarray, scored: np.ndarray, gradient: bool = False) -> tuple[np.ndarray, Weights]:
-    """Natural log probabilities of ``targets`` where ``scored``, and the gradient of minus their mean.
+def _sums_by_subword(subwords: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the ``rows`` of each subword: one small product for each ``BLOCK`` subwords, of their places and rows."""
+    block, place = np.divmod(subwords, BLOCK)
+    order = np.argsort(block.astype(np.uint8), kind="stable")
+    blocks = -(-(VOCABULARY + 1) // BLOCK)
+    cuts = np.searchsorted(block.take(order), np.arange(blocks + 1)).tolist()
+    places, rows = np.eye(BLOCK, dtype=np.float32).take(place.take(order), axis=0), rows.take(order, axis=0)
+    sums = np.empty((blocks, BLOCK, rows.shape[1]), np.float32)
+    for one, i, j in zip(sums, cuts, cuts[1:]):
+        np.matmul(places[i:j].T, rows[i:j], out=one)
+    return sums.reshape(-1, rows.shape[1])[: VOCABULARY + 1]
+
+
+def log_probabilities(w: Weights, windows: np.ndarray, targets: np.ndarray, scored: np.ndarray, gradient: Weights | None = None) -> np.ndarray:
+    """Natural log probabilities of ``targets`` where ``scored``; ``gradient`` is filled with that of minus their mean.
 
     All three are (windows, WINDOW) arrays: the subwords so far, the next ones, and which of those count.
+    Queries, keys and values depend on the subword alone, so they are computed once for each and looked up.
     """
-    n, x = len(windows), w["embed"][windows.ravel()]
-    q, k, v = (_heads(x @ w[name], n) for name in ("query", "key", "value"))
+    n, subwords = len(windows), windows.ravel()
     scale = np.float32((WIDTH // HEADS) ** -0.5)
-    near = np.matmul(q * scale, k.transpose(0, 1, 3, 2))
-    near += w["distance"][:, _BACK]
-    np.minimum(near, 60, out=near)  # of float32's range for exp
+    x, q, k, v = (t.take(subwords, axis=0) for t in (w["embed"], w["embed"] @ (w["query"] * scale), w["embed"] @ w["key"], w["embed"] @ w["value"]))
+    q, k, v = (_heads(part, n) for part in (q, k, v))
+    near = np.matmul(q, k.transpose(0, 1, 3, 2))
+    near += w["distance"][:, _BACK] + _UNSEEN
+    if near.max(initial=0) > LARGEST:
+        np.minimum(near, LARGEST, out=near)
     np.exp(near, out=near)
-    near *= _SEEN
-    total = near.sum(axis=-1, keepdims=True) + np.float32(1e-30)
-    mixed = x + _joined(np.matmul(near, v) / total)
+    part = 1 / (_sums(near) + np.float32(1e-30))
+    seen = _joined(np.matmul(near, v) * part)
+
+    # the scored positions, in the order of their targets' classes
     at = np.flatnonzero(scored.ravel())
-    h = mixed[at]
-    hidden = np.maximum(h @ w["up"] + w["up_bias"], 0)
-    out = h + hidden @ w["down"]
-    target = targets.ravel()[at]
-    kind, member = np.divmod(target, MEMBERS)
-    order = np.argsort(kind, kind="stable")
-    cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    result = _chosen(out @ w["classes"] + w["class_bias"], kind)
-    g = {name: np.zeros(s, np.float32) for name, s in SHAPES.items()} if gradient else {}
-    d_out = np.zeros_like(out) if gradient else out
-    share = np.float32(1 / max(1, len(at)))
-    for c in range(CLASSES):
-        own = order[cuts[c]: cuts[c + 1]]
-        if len(own):
-            logits = out[own] @ w["members"][c] + w["member_bias"][c]
-            if gradient:
-                p = _softmax(logits)
-                p[np.arange(len(own)), member[own]] -= 1
-                p *= share
-                g["members"][c], g["member_bias"][c] = out[own].T @ p, p.sum(axis=0)
-                d_out[own] = p @ w["members"][c].T
-            result[own] += _chosen(logits, member[own])
-    if not gradient:
-        return result, g
-    near /= total
-    of_class = _softmax(out @ w["classes"] + w["class_bias"])
-    of_class[np.arange(len(at)), kind] -= 1
-    of_class *= share
-    g["classes"], g["class_bias"] = out.T @ of_class, of_class.sum(axis=0)
-    d_out += of_class @ w["classes"].T
-    d_hidden = (d_out @ w["down"].T) * (hidden > 0)
-    g["down"], g["up"], g["up_bias"] = hidden.T @ d_out, h.T @ d_hidden, d_hidden.sum(axis=0)
-    d_mixed = np.zeros_like(mixed)
-    d_mixed[at] = d_out + d_hidden @ w["up"].T
-    d_o = _heads(d_mixed, n)
-    d_near = np.matmul(d_o, v.transpose(0, 1, 3, 2))
-    d_scores = near * (d_near - (d_near * near).sum(axis=-1, keepdims=True))
-    by_pair = d_scores.sum(axis=0)
-    g["distance"] = np.stack([np.bincount(_BACK.ravel(), head.ravel(), WINDOW) for head in by_pair]).astype(np.float32)
-    d_x = d_mixed.copy()
-    for name, d in (("query", np.matmul(d_scores, k) * scale), ("key", np.matmul(d_scores.transpose(0, 1, 3, 2), q) * scale), ("value", np.matmul(near.transpose(0, 1, 3, 2), d_o))):
-        d = _joined(d)
-        g[name] = x.T @ d
-        d_x += d @ w[name].T
-    np.add.at(g["embed"], windows.ravel(), d_x)
-    return result, g
+    kind, member = np.divmod(targets.ravel().take(at), MEMBERS)
+    order = np.argsort(kind.astype(np.uint8), kind="stable")
+    at, kind, member = at.take(order), kind.take(order), member.take(order)
+    cuts = np.searchsorted(kind, np.arange(CLASSES + 1)).tolist()
+    groups = [(c, slice(i, j)) for c, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+    h = x.take(at, axis=0)
+    h += seen.take(at, axis=0)
+    hidden = h @ w["up"]
+    hidden += w["up_bias"]
+    np.maximum(hidden, 0, out=hidden)
+    out = hidden @ w["down"]
+    out += h
+    of_class = out @ w["classes"]
+    of_class += w["class_bias"]
+    of_member = np.empty((len(at), MEMBERS), np.float32)
+    for c, own in groups:
+        np.matmul(out[own], w["members"][c], out=of_member[own])
+        of_member[own] += w["member_bias"][c]
+    found, class_total = _softmax(of_class, kind)
+    found_member, member_total = _softmax(of_member, member)
+    result = np.empty(len(at), np.float32)
+    result[order] = found + found_member
+    if gradient is None:
+        return result
+
+    g, share, rows = gradient, np.float32(1 / max(1, len(at))), np.arange(len(at))
+    for p, total, column in ((of_class, class_total, kind), (of_member, member_total, member)):
+        p *= share / total
+        p[rows, column] -= share
+    g["classes"][:], g["class_bias"][:] = out.T @ of_class, _total(of_class)
+    d_out = of_class @ w["classes"].T
+    g["members"][:], g["member_bias"][:] = 0, 0
+    for c, own in groups:
+        g["members"][c], g["member_bias"][c] = out[own].T @ of_member[own], _total(of_member[own])
+        d_out[own] += of_member[own] @ w["members"][c].T
+    d_hidden = d_out @ w["down"].T
+    d_hidden *= hidden > 0
+    g["down"][:], g["up"][:], g["up_bias"][:] = hidden.T @ d_out, h.T @ d_hidden, _total(d_hidden)
+    d_out += d_hidden @ w["up"].T
+    parts = np.zeros((len(subwords), 4 * WIDTH), np.float32)
+    d_x, d_q, d_k, d_v = np.split(parts, 4, axis=1)
+    d_x[at] = d_out
+    d_seen = _heads(d_x, n)
+    near *= part
+    d_near = np.matmul(d_seen, v.transpose(0, 1, 3, 2))
+    d_near -= _sums(d_seen * _heads(seen, n))
+    d_near *= near
+    g["distance"][:] = [np.bincount(_BACK.ravel(), head, WINDOW) for head in _total(d_near.reshape(n, -1)).reshape(HEADS, -1)]
+    np.matmul(d_near, k, out=_heads(d_q, n))
+    np.matmul(d_near.transpose(0, 1, 3, 2), q, out=_heads(d_k, n))
+    np.matmul(near.transpose(0, 1, 3, 2), d_seen, out=_heads(d_v, n))
+    d_embed, d_q, d_k, d_v = np.split(_sums_by_subword(subwords, parts), 4, axis=1)
+    g["embed"][:] = d_embed
+    for name, d in (("query", d_q * scale), ("key", d_k), ("value", d_v)):
+        g[name][:] = w["embed"].T @ d
+        g["embed"] += d @ w[name].T
+    return result
 
 
 def cut_windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -152,14 +190,14 @@ def cut_windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nda
 def train(w: Weights, windows: np.ndarray, targets: np.ndarray, scored: np.ndarray, steps: int, rate: float, seed: int = 7, batch: int = 64) -> Weights:
     """Adam steps at a rate that falls to a tenth, on batches that go through all windows in random order, again and again."""
     order = np.random.default_rng(seed).permutation(len(windows))
-    w = {n: v.copy() for n, v in w.items()}
-    mean, square = ({n: np.zeros_like(v) for n, v in w.items()} for _ in range(2))
+    vector = flat(w)
+    w, change = shaped(vector), np.zeros_like(vector)
+    g, mean, square = shaped(change), np.zeros_like(vector), np.zeros_like(vector)
     for step in range(1, steps + 1):
         at = order.take(range((step - 1) * batch, step * batch), mode="wrap")
-        _, g = log_probabilities(w, windows[at], targets[at], scored[at], gradient=True)
+        log_probabilities(w, windows[at], targets[at], scored[at], gradient=g)
         now = rate * (1 - 0.9 * step / steps)
-        for n in w:
-            mean[n] += 0.1 * (g[n] - mean[n])
-            square[n] += 0.01 * (g[n] ** 2 - square[n])
-            w[n] -= (now / (1 - 0.9 ** step)) * mean[n] / (np.sqrt(square[n] / (1 - 0.99 ** step)) + 1e-8)
+        mean += np.float32(0.1) * (change - mean)
+        square += np.float32(0.01) * (change * change - square)
+        vector -= np.float32(now / (1 - 0.9 ** step)) * mean / (np.sqrt(square * np.float32(1 / (1 - 0.99 ** step))) + np.float32(1e-8))
     return w

@@ -136,7 +136,7 @@ def score_documents(docs: DataFrame, learn_from: DataFrame, vocabulary_path: str
             windows, targets, scored, of = attention.cut_windows([number[x] for x in ids])
             for at in range(0, len(windows), BATCH):
                 part = slice(at, at + BATCH)
-                found, _ = attention.log_probabilities(model, windows[part], targets[part], scored[part])
+                found = attention.log_probabilities(model, windows[part], targets[part], scored[part])
                 scores += np.bincount(np.repeat(of[part], scored[part].sum(axis=1)), found, len(texts))
             rows = []
             for words in (t.lower().split() for t in texts):

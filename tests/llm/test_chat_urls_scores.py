@@ -86,13 +86,14 @@ def test_gradients_equal_differences():
     w = {n: v + rng.standard_normal(v.shape).astype(np.float32) * 0.1 for n, v in attention.new_weights().items()}
     data = attention.cut_windows([rng.integers(0, attention.END, n) for n in (0, 5, 100)])[:3]
     assert data[2].sum() == 1 + 6 + 101
-    _, gradient = attention.log_probabilities(w, *data, gradient=True)
+    gradient = attention.new_weights()
+    attention.log_probabilities(w, *data, gradient=gradient)
     for name in w:
         at = np.unravel_index(np.argmax(np.abs(gradient[name])), w[name].shape)
         loss, value = [], w[name][at]
         for change in (0.01, -0.01):
             w[name][at] = value + change
-            loss.append(-attention.log_probabilities(w, *data)[0].mean(dtype=float))
+            loss.append(-attention.log_probabilities(w, *data).mean(dtype=float))
         w[name][at] = value
         assert (loss[0] - loss[1]) / 0.02 == pytest.approx(float(gradient[name][at]), rel=0.05, abs=1e-4)
 
@@ -102,7 +103,7 @@ def test_next_subwords_have_probabilities_that_sum_to_one():
     windows = np.full((attention.VOCABULARY, attention.WINDOW), attention.BEGIN)
     scored = np.zeros(windows.shape, bool)
     scored[:, 0] = True
-    found, _ = attention.log_probabilities(w, windows, np.repeat(np.arange(attention.VOCABULARY)[:, None], attention.WINDOW, 1), scored)
+    found = attention.log_probabilities(w, windows, np.repeat(np.arange(attention.VOCABULARY)[:, None], attention.WINDOW, 1), scored)
     assert np.exp(found.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
