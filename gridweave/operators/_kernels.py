@@ -30,6 +30,17 @@ ROUNDING = 8 * np.finfo(np.float64).eps
 
 # --------------------------------------------------------------------------- arrow
 
+def bounded_ranges(sizes: list[int], most: int) -> list[tuple[int, int]]:
+    """Consecutive (start, stop) ranges over all ``sizes`` that add up to ``most`` at most; a larger one stands alone."""
+    ranges, start, total = [], 0, 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most:
+            ranges.append((start, i))
+            start, total = i, 0
+        total += size
+    return ranges + [(start, len(sizes))] if sizes else []
+
+
 def polygons_column(arr: pa.Array) -> list[list[np.ndarray] | None]:
     """Decode an Arrow ``Polygons`` column into per-row lists of (n, 2) rings (parts flattened).
 

@@ -31,6 +31,10 @@ from gridweave.operators import _kernels as K
 from gridweave.operators.overlay import meet, region_pieces, tagged
 
 
+#: Most region edges that segments are cut by in one vectorized call; bounds the temporary arrays of a task.
+CHUNK_EDGES = 200_000
+
+
 def segments(layer: DataFrame, carry: list[str]) -> DataFrame:
     """One row per non-degenerate segment of every path: ``carry`` plus ``ax, ay, bx, by``."""
     paths = layer.select(*carry, F.explode("geom").alias("path"))
@@ -93,6 +97,7 @@ def cut_by_regions(segs: DataFrame, regions: DataFrame, lattice: TileLattice, gr
     out_schema = T.StructType([pairs.schema[c] for c in keep] + SUB_FIELDS)
     lat = (lattice.x0, lattice.y0, lattice.dx, lattice.dy)
     gt = (grid.xorig, grid.xcell, grid.yorig, grid.ycell) if grid is not None else None
+    most = CHUNK_EDGES
 
     def run(batches):
         for b in batches:
@@ -104,16 +109,18 @@ def cut_by_regions(segs: DataFrame, regions: DataFrame, lattice: TileLattice, gr
             tiles = np.column_stack((lat[0] + tc * lat[2], lat[1] + tr * lat[3],
                                      lat[0] + (tc + 1) * lat[2], lat[1] + (tr + 1) * lat[3]))
             rings = [None if full[i] else pieces[i] for i in range(b.num_rows)]
-            res = K.cut_segments(*(cols[c].astype(np.float64) for c in ("ax", "ay", "bx", "by")), tiles, rings, gt)
-            sel = res[2] > 0
-            take = pa.array(res[0][sel], pa.int64())
-            arrays = [b.column(c).take(take) for c in keep]
-            for j, f in enumerate(SUB_FIELDS):
-                vals = res[j + 1][sel]
-                if j >= 2:
-                    vals = vals + (1 if gt is not None else 0)
-                arrays.append(pa.array(vals, pa.float64() if j == 0 else pa.int32()))
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + [f.name for f in SUB_FIELDS])
+            ends = [cols[c].astype(np.float64) for c in ("ax", "ay", "bx", "by")]
+            for i, j in K.bounded_ranges([sum(map(len, rr or [])) for rr in rings], most):
+                res = K.cut_segments(*(v[i:j] for v in ends), tiles[i:j], rings[i:j], gt)
+                sel = res[2] > 0
+                take = pa.array(res[0][sel] + i, pa.int64())
+                arrays = [b.column(c).take(take) for c in keep]
+                for n, f in enumerate(SUB_FIELDS):
+                    vals = res[n + 1][sel]
+                    if n >= 2:
+                        vals = vals + (1 if gt is not None else 0)
+                    arrays.append(pa.array(vals, pa.float64() if n == 0 else pa.int32()))
+                yield pa.RecordBatch.from_arrays(arrays, names=keep + [f.name for f in SUB_FIELDS])
 
     return pairs.mapInArrow(run, out_schema)
 
