@@ -46,23 +46,42 @@ def rule_for(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def _shared_start(pages: DataFrame) -> DataFrame:
+    """``pages`` with the segments that all of ``NAMED_TIMES`` or more pages below a template share moved to the template.
+
+    Lists of segments sort like words, so what the first and the last have in common all have in common.
+    """
+    same = F.zip_with("first", "last", lambda a, b: a.eqNullSafe(b))
+    differs = F.array_position(same, False).cast("int")
+    ends = pages.groupBy("host", "template").agg(F.sum("times").alias("all"), F.min("rest").alias("first"), F.max("rest").alias("last"))
+    starts = ends.where(F.col("all") >= NAMED_TIMES).select("host", "template", F.when(differs == 0, F.size("first")).otherwise(differs - 1).alias("shared"))
+    shared = F.coalesce("shared", F.lit(0))
+    return pages.join(stored(starts.where("shared > 0"), "shared"), ["host", "template"], "left").select(
+        "host", "path", "times", F.slice("rest", shared + 1, F.size("rest")).alias("rest"),
+        F.concat_ws("/", F.array("template"), F.slice("rest", 1, shared)).alias("template"))
+
+
 def templates(pages: DataFrame) -> DataFrame:
     """``pages`` (host, path, ...) with ``template``: the path with its varying segments as ``*``.
 
-    Goes down the hosts' trees one depth at a time, so that siblings are those below the same template.
+    Goes down the hosts' trees from one branching to the next, so that siblings are those below the same
+    template; a long path without branches takes one step. Names are stored before pages look theirs up, so
+    Spark can split the pages of a large host over many tasks.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     paths = pages.groupBy("host", "path").agg(F.count("*").alias("times")).select("host", "path", "times", segments.alias("rest"), F.lit("").alias("template"))
     below, done = stored(paths, "paths"), []
     while True:
+        below = stored(_shared_start(below), "paths")
         done.append(below.where("size(rest) = 0"))
         below = below.where("size(rest) > 0").withColumn("segment", F.col("rest")[0])
-        seen = below.groupBy("host", "template", "segment").agg(F.sum("times").alias("times"))
-        parents = stored(seen.groupBy("host", "template").agg(F.count("*").alias("siblings"), F.sum("times").alias("all")).where(F.col("all") >= NAMED_TIMES), "parents")
+        seen = stored(below.groupBy("host", "template", "segment").agg(F.sum("times").alias("times")), "segments")
+        parents = seen.groupBy("host", "template").agg(F.count("*").alias("siblings"), F.sum("times").alias("all")).where(F.col("all") >= NAMED_TIMES)
         if parents.isEmpty():  # nothing further down can keep its name
             done.append(below.withColumn("template", F.concat("template", F.expr("repeat('/*', size(rest))"))))
             break
-        named = seen.join(parents, ["host", "template"]).where(F.col("times") >= NAMED_TIMES * (1 + F.log10("siblings"))).select("host", "template", "segment", F.lit(True).alias("named"))
+        enough = F.col("times") >= NAMED_TIMES * (1 + F.log10("siblings"))
+        named = stored(seen.join(parents, ["host", "template"]).where(enough).select("host", "template", "segment", F.lit(True).alias("named")), "named")
         general = F.concat("template", F.lit("/"), F.when(F.col("named"), F.col("segment")).otherwise("*"))
         below = stored(below.join(named, ["host", "template", "segment"], "left").select(
             "host", "path", "times", F.expr("slice(rest, 2, size(rest))").alias("rest"), general.alias("template")), "paths")
