@@ -31,6 +31,9 @@ VECTOR = {
 #: The least standard deviation of each number: smaller differences say nothing about quality. Those of repetition
 #: are low enough that half the words repeated, or a repeated line in ten words, is too far where neither is usual.
 LEAST_SPREAD = (0.3, 0.03, 0.05, 0.1)
+#: Standard deviations that count like those of one text more in each group: the fewer texts show what is usual, the farther
+#: another may be from them. Of thirty texts on they hardly matter.
+UNCERTAIN = (2.0, 0.15, 0.2, 0.3)
 #: Texts of a group that the estimate rests on, and what scales their covariance to that of all normal texts.
 HALF, CONSISTENCY = 0.75, 1.49
 #: The squared distance that one in a million normal texts exceeds.
@@ -107,11 +110,12 @@ def _distance() -> Column:
 
 
 def _precisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From each group's covariance (c0_0..) its inverse, after the least spread is added."""
+    """From each group's covariance (c0_0..) its inverse, after the least spread and the uncertainty of few texts are added."""
     for batch in batches:
         c = {pair: batch.column(batch.schema.get_field_index(f"c{pair[0]}_{pair[1]}")).to_numpy() for pair in _PAIRS}
         full = np.array([[c[min(i, j), max(i, j)] for j in range(len(VECTOR))] for i in range(len(VECTOR))]).transpose(2, 0, 1)
-        full = full + np.diag(np.square(LEAST_SPREAD))
+        texts = batch.column(batch.schema.get_field_index("texts")).to_numpy()
+        full = full + np.diag(np.square(LEAST_SPREAD)) + np.diag(np.square(UNCERTAIN)) / texts[:, None, None]
         inverse = np.linalg.inv(full)
         yield pa.RecordBatch.from_arrays(
             [batch.column(i) for i in range(2 + len(VECTOR))] + [pa.array(inverse[:, i, j]) for i, j in _PAIRS] + [pa.array(np.linalg.slogdet(full)[1])],
@@ -156,7 +160,7 @@ def judge(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFram
 
     Texts under 50 words, or with over half their words repeated, fail at once and teach the
     estimates nothing; their distance is null. Null texts have no words. A null language or source
-    is a group like any other. If under ``LEAST_TEXTS`` texts in all did not fail, nothing shows what is usual, and they are kept.
+    is a group like any other. A table of any size is judged; a text that is the only one to pass the limits is kept.
     """
     rows = stored(measured(docs, by), "statistics").withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
@@ -166,5 +170,5 @@ def judge(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFram
     vectors = stored(_met(vectors, judges.select("group").distinct()), "vectors")
     judged = _met(rows.withColumns({x: F.expr(f"if(base_failed, null, {e})") for x, e in VECTOR.items()}), judges, "left", "groups")
     far = _met(judged, tightest(vectors), "left").withColumn("distance", _distance())
-    kept = F.expr(f"not base_failed and (texts < {LEAST_TEXTS} or distance <= {FARTHEST})")
+    kept = F.expr(f"not base_failed and distance <= {FARTHEST}")
     return far.select(*rows.columns, "distance", F.coalesce(kept, F.lit(False)).alias("kept")).drop("groups", "part")

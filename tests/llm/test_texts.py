@@ -174,6 +174,18 @@ def test_texts_of_small_groups_are_judged_too(spark):
     assert len(found) == 105 and {r["doc_id"] for r in found if not r["kept"]} == {200, 201, 202}
 
 
+@pytest.mark.parametrize("n", [1, 2, 7, 20])
+def test_tables_of_few_texts_are_judged_too(documents, n):
+    rng = random.Random(n)
+    words = [["a", "to", "river", "runs", "through", "green", "hills"], ["wasser", "unter", "der", "brücke", "zwischen", "hügeln"]]
+    normal = [(i, " ".join(rng.choices(words[i % 2], k=100 + i)) + f" {i}") for i in range(n)]
+    normal = [(i, " ".join(w + rng.choice("aeiou") + rng.choice("nrst") for w in t.split())) for i, t in normal]
+    junk = [(100, " ".join(f"{rng.choice(words[0])}{rng.randint(0, 999)}###$$$" for _ in range(80)))] if n > 2 else []
+    found = quality.judge(documents([*normal, *junk])).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert {r["doc_id"] for r in found if r["kept"]} == {i for i, _ in normal}
+
+
 @pytest.mark.parametrize("text", [" " * 1_000_000, "\n" * 1_000_000, "1" * 1_000_000, "(" + " " * 1_000_000 + "x", "a. " + "\t" * 1_000_000 + "b\n"])
 def test_long_runs_take_no_longer_than_other_texts(text):
     start = time.perf_counter()
