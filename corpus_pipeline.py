@@ -1,7 +1,7 @@
 """A training corpus from raw documents, stage by stage.
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame, which is written as
-Parquet and read back as the next one's documents. The last returns the packed sequences' pieces.
+Parquet and read back as the next one's documents. The last returns the packed sequences.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document among sequences of 2048 tokens."""
-    return packing.pack_documents(docs, size=2048)
+    """All documents' tokens in sequences of at most 2048."""
+    return packing.sequences(docs, size=2048)
 
 
 STAGES = [

@@ -217,14 +217,12 @@ def pack(items: DataFrame, size: int = SIZE) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, size: int = SIZE, vocabulary_path: str | None = None) -> DataFrame:
-    """Where each piece of each document goes: (doc_id, piece, start, length, ids_crc32, sequence_id, offset)."""
-    cut = pieces(docs, vocabulary(vocabulary_path), size)
-    return pack(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size)
+    """The pieces of every document with their ids and places: (doc_id, piece, start, length, ids, sequence_id, offset, ids_crc32)."""
+    return pack(pieces(docs, vocabulary(vocabulary_path), size), size).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def sequences(docs: DataFrame, size: int = SIZE, vocabulary_path: str | None = None) -> DataFrame:
     """The training sequences themselves: (sequence_id, doc_ids, ids), ids as in ``pieces``, of at most ``size`` tokens."""
-    placed = pack(pieces(docs, vocabulary(vocabulary_path), size), size)
     members = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return placed.groupBy("sequence_id").agg(members.alias("m")).select(
+    return pack_documents(docs, size, vocabulary_path).groupBy("sequence_id").agg(members.alias("m")).select(
         "sequence_id", F.col("m.doc_id").alias("doc_ids"), F.aggregate("m.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"))

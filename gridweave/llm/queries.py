@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridweave.llm import clustering, decontaminate, language, packing, pii, quality, repeats, resampling, scoring, simhash, topk, urls
 from gridweave.llm.common import in_remainder, table
+from gridweave.llm.tokens import vocabulary
 from gridweave.llm.vectors import whole_numbers
 
 
@@ -30,8 +31,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document among training sequences of 2048 tokens."""
-    return packing.pack_documents(table(spark, folder, "documents"), size=2048)
+    """The place of every piece of every document among training sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.pieces(table(spark, folder, "documents"), vocabulary(), size=2048)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size=2048)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

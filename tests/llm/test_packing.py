@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridweave.llm import packing, tokens
 
 
@@ -75,5 +76,13 @@ def test_sequences_hold_the_ids(documents):
     assert len(rows) == 1 and bytes(rows[0]["ids"]) == b"".join(texts[i] + bytes(4) for i in rows[0]["doc_ids"])
 
 
+def test_the_corpus_ends_as_sequences_of_tokens(spark, documents):
+    texts = ["a b", "long " * 3000, None]
+    rows = corpus_pipeline.packed(spark, documents([*enumerate(texts)]), "").collect()
+    ids = Counter(x for text in whole([t or "" for t in texts]) for x in np.frombuffer(text + bytes(4), np.uint32).tolist())
+    assert Counter(x for r in rows for x in np.frombuffer(r["ids"], np.uint32).tolist()) == ids
+    assert max(len(r["ids"]) for r in rows) <= 4 * 2048
+
+
 def test_no_documents(documents):
     assert packing.pack_documents(documents([])).count() == 0
