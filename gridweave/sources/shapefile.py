@@ -38,7 +38,7 @@ SHAPE_KINDS = {0: None, 1: "point", 8: "point", 3: "line", 5: "polygon"}
 RECORDS_PER_TASK = 50_000
 
 #: Bytes of geometry decoded at once, unless a single record is larger.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 2_000_000
 
 
 def open_location(path: str) -> tuple[FileSystem, str]:
@@ -128,18 +128,22 @@ def _decode_shape(buf: bytes):
     return paths
 
 
-def _geom_arrow(kind: str, shapes: list) -> pa.Array:
-    def xy(a: np.ndarray):
-        return [{"x": float(p[0]), "y": float(p[1])} for p in a]
+def _nested(rows: list, depth: int) -> pa.Array:
+    """Lists of lists of (n, 2) vertex arrays, ``depth`` levels with the vertices' own, as an Arrow array."""
+    present = [r for r in rows if r is not None]
+    if depth == 1:
+        xy = np.concatenate([np.zeros((0, 2)), *present])
+        values = pa.StructArray.from_arrays([pa.array(xy[:, 0]), pa.array(xy[:, 1])], names=["x", "y"])
+    else:
+        values = _nested([inner for r in present for inner in r], depth - 1)
+    ends = np.cumsum([0, *(0 if r is None else len(r) for r in rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=pa.array([r is None for r in rows], pa.bool_()))
+
 
+def _geom_arrow(kind: str, shapes: list) -> pa.Array:
     if kind == "point":
-        values = [None if s is None else xy(s[0]) for s in shapes]
-        return pa.array(values, to_arrow_type(POINTS))
-    if kind == "line":
-        values = [None if s is None else [xy(p) for p in s] for s in shapes]
-        return pa.array(values, to_arrow_type(LINES))
-    values = [None if s is None else [[xy(r) for r in part] for part in s] for s in shapes]
-    return pa.array(values, to_arrow_type(POLYGONS))
+        return _nested([None if s is None else s[0] for s in shapes], 1).cast(to_arrow_type(POINTS))
+    return _nested(shapes, 2).cast(to_arrow_type(LINES)) if kind == "line" else _nested(shapes, 3).cast(to_arrow_type(POLYGONS))
 
 
 def read_shapefile(spark: SparkSession, path: str, filesystem: FileSystem | None = None) -> DataFrame:
