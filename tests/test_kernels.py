@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridweave.functions.projection import forward, inverse
 from gridweave.model import LAMBERT_40N97W
 from gridweave.operators import _kernels as K
+from gridweave.operators import overlay
 
 from one_item_area import slab_areas
 
@@ -198,3 +200,12 @@ def test_batch_slab_measuring_skips_polygons_without_width():
     totals, item, _, _, _ = K.slab_areas_many([[flat, square], [square]], (0.0, 0.0, 1.0, 1.0))
     assert totals[0] == 0.0 and math.isclose(totals[1], 4.0)
     assert set(item.tolist()) == {1}
+
+
+def test_batches_are_cut_where_they_hold_too_many_vertices(monkeypatch):
+    monkeypatch.setattr(overlay, "CHUNK_VERTICES", 10)
+    sizes = [3, 3, None, 4, 25, 0, 9, 3]
+    shapes = pa.array([None if n is None else [[[{"x": float(i), "y": 0.0} for i in range(n)]]] for n in sizes])
+    cut = list(overlay.few_vertices([pa.RecordBatch.from_arrays([shapes, pa.array(range(8))], ["geom", "id"])], ["geom"]))
+    assert [b.column("id").to_pylist() for b in cut] == [[0, 1, 2, 3], [4], [5, 6], [7]]
+    assert pa.Table.from_batches(cut).column("geom").to_pylist() == shapes.to_pylist()
