@@ -35,8 +35,24 @@ def test_split_tiles_give_the_same_pairs(spark, n):
 def test_ten_times_the_shapes_are_compared_about_ten_times_as_often(spark):
     def compared(n):
         left, right = boxes(spark, n, 1, "a", "l", 90.0).where("a >= 0"), boxes(spark, n, 2, "b", "r", 90.0).where("b >= 0")
-        splits = O.split_tiles(right, "r")
+        splits = O.split_tiles(right, "r", LATTICE)
         parts = [O.in_parts(side, tag, splits, LATTICE).groupBy("tc", "tr", "pc", "pr").count() for side, tag in ((left, "l"), (right, "r"))]
         return parts[0].join(parts[1].withColumnRenamed("count", "others"), ["tc", "tr", "pc", "pr"]).selectExpr("sum(count * others)").first()[0]
 
     assert compared(4000) < 20 * compared(400)
+
+
+def test_shapes_inside_a_region_do_not_carry_its_outline(spark):
+    """Only a shape at the border keeps the region's outline; one in its hole or beside it is no longer paired."""
+    def square(x, y, side):
+        return [{"x": float(a), "y": float(b)} for a, b in ((x, y), (x + side, y), (x + side, y + side), (x, y + side))]
+
+    kind = POLYGONS.simpleString()
+    region = spark.createDataFrame([("r", [[square(0, 0, 60), square(20, 20, 20)], [square(80, 80, 5)]])], f"region_id string, geom {kind}")
+    shapes = {"inside": square(5, 5, 5), "hole": square(25, 25, 5), "border": square(55, 5, 10), "beside": square(70, 70, 5)}
+    layer = spark.createDataFrame([(name, [[ring]]) for name, ring in shapes.items()], f"name string, geom {kind}")
+    pairs = O.meet(O.tagged(O.polygon_tiles(layer, LATTICE), "t"), "t", O.tagged(O.polygon_tiles(region, LATTICE), "r"), "r")
+    found = O.settled(pairs, "r", "t")
+    assert {r["name"]: (r["r_full"], len(r["r_piece"])) for r in found.collect()} == {"inside": (True, 0), "border": (False, 2)}
+    areas = O.measure_pairs(found, LATTICE, None, [("t_piece", "t_full"), ("r_piece", "r_full")], ["name"])
+    assert {r["name"]: r["area"] for r in areas.collect()} == {"inside": pytest.approx(25), "border": pytest.approx(50)}
