@@ -11,14 +11,21 @@ import functools
 import json
 import os
 import re
+from itertools import compress, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from tokenizers import Tokenizer
 
-#: Words remembered by one Python worker: those it met first, which the frequent ones are among.
-REMEMBERED = 250_000
+#: Words, and lower-case parts of words, remembered by one Python worker: those it met first, which the frequent ones
+#: are among. A word is quickly put together from its parts, so mostly parts are kept.
+REMEMBERED, REMEMBERED_PARTS = 50_000, 400_000
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: The parts of plain words, one word a line; the line ends are parts too.
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ\n]+|\n")
+#: Stands between the ids of two words; no id has such a byte at its end.
+_BETWEEN = b"\xff" * 4
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -40,39 +47,52 @@ class WordEncoder:
         vocab = rules["model"]["vocab"]
         self.ends = np.zeros(max(vocab.values()) + 1, bool)
         self.ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.known_parts: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
+        self.known_parts: dict[str, bytes] = {"\n": _BETWEEN}
 
-    def _learn(self, words: set[bytes]) -> None:
-        plain, other = {}, []
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            if _PLAIN.fullmatch(text) and "<|" not in text:
-                plain[word] = _PARTS.findall(text.lower())
-            else:
-                other.append((word, text))
-        new = [p for p in dict.fromkeys(p for parts in plain.values() for p in parts) if p not in self.known_parts]
+    def _ids_of_parts(self, parts: list[str]) -> list[bytes]:
+        found = list(map(self.known_parts.get, parts))
+        new = list(dict.fromkeys(part for part, ids in zip(parts, found) if ids is None))
+        if not new:
+            return found
+        learned: dict[str, bytes] = {}
         for at in range(0, len(new), 2000):
             block = new[at: at + 2000]
             ids = np.array(self.parts.encode_batch_fast([" ".join(block)], add_special_tokens=False)[0].ids, np.uint32)
             cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
             data = ids.tobytes()
-            self.known_parts.update(zip(block, (data[i:j] for i, j in zip([0, *cuts], cuts)), strict=True))
-        for word, parts in plain.items():
-            self.known[word] = b"".join(map(self.known_parts.__getitem__, parts))
-        for (word, _), found in zip(other, self.whole.encode_batch([t for _, t in other], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            learned.update(zip(block, (data[i:j] for i, j in zip([0, *cuts], cuts)), strict=True))
+        self.known_parts.update(islice(learned.items(), max(0, REMEMBERED_PARTS - len(self.known_parts))))
+        return [learned[part] if ids is None else ids for part, ids in zip(parts, found)]
+
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
+        texts = b"\n".join(words).decode("utf-8", "replace").split("\n")
+        plain = [_PLAIN.fullmatch(text) is not None and "<|" not in text for text in texts]
+        parts = _PARTS.findall("\n".join(compress(texts, plain)).lower())
+        of_plain = iter(b"".join(self._ids_of_parts(parts)).split(_BETWEEN))
+        others = self.whole.encode_batch([text for text, is_plain in zip(texts, plain) if not is_plain], add_special_tokens=False)
+        of_others = (np.array(found.ids, np.uint32).tobytes() for found in others)
+        return [next(of_plain if is_plain else of_others) for is_plain in plain]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text."""
-        split = [text.split() for text in texts]
-        before, parts_before = len(self.known), len(self.known_parts)
-        self._learn(set().union(*split).difference(self.known))
-        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for known, size in ((self.known, before), (self.known_parts, parts_before)):
-            while len(known) > max(size, REMEMBERED):  # forget the newest
-                known.popitem()
-        return found
+        """The ids of each text. Each distinct word is looked up once."""
+        split = pa.compute.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        distinct = split.values.dictionary_encode()
+        words = distinct.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, words))
+        new = [word for word, ids in zip(words, found) if ids is None]
+        if new:
+            learned = self._ids_of_words(new)
+            self.known.update(islice(zip(new, learned), max(0, REMEMBERED - len(self.known))))
+            rest = iter(learned)
+            found = [next(rest) if ids is None else ids for ids in found]
+        ids = pa.array(found, pa.large_binary()).take(distinct.indices)
+        if not len(ids):
+            return [b""] * len(texts)
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [data[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(maxsize=1)

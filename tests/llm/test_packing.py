@@ -34,6 +34,33 @@ def test_forgetting_words_changes_nothing(monkeypatch):
     assert [encoder.encode([t.encode()])[0] for t in texts] == whole(texts)
 
 
+def test_forgetting_parts_of_words_changes_nothing(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 2)
+    monkeypatch.setattr(tokens, "REMEMBERED_PARTS", 3)
+    encoder, texts = tokens.WordEncoder(tokens.vocabulary()), ["river-bed river's, 12", "", "bed's bank bank 日本 river", " bank12 <|x "]
+    assert encoder.encode([t.encode() for t in texts]) == whole(texts)
+    assert [encoder.encode([t.encode()])[0] for t in texts] == whole(texts)
+    assert (len(encoder.known), len(encoder.known_parts)) == (2, 3)
+
+
+def test_a_word_is_looked_up_once_however_often_it_occurs():
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, word):
+            self.looked_up += 1
+            return super().get(word)
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    encoder, texts = tokens.WordEncoder(tokens.vocabulary()), ["river bank " * 500, "bank"]
+    encoder.known = Counted()
+    assert encoder.encode([t.encode() for t in texts]) == whole(texts)
+    assert encoder.known.looked_up <= 4
+
+
 @pytest.mark.parametrize("size", [16, 2048])
 def test_every_document_is_packed_whole(spark, documents, size):
     rng = random.Random(2)
