@@ -36,3 +36,26 @@ def test_few_edges_at_a_time_give_the_same_pieces(spark, monkeypatch):
     whole = pieces()
     monkeypatch.setattr(L, "CHUNK_EDGES", 7)
     assert len(whole) > 500 and pieces() == whole
+
+
+def test_region_pieces_are_decoded_a_few_edges_at_a_time(spark, monkeypatch):
+    region = spark.createDataFrame([("01001", [[_ring(50, 50, 40, 100)]])], f"region_id string, geom {POLYGONS.simpleString()}")
+    paths = [[{"x": 20.0 + i, "y": 5.0}, {"x": 20.0 + i, "y": 95.0}] for i in range(30)]
+    layer = spark.createDataFrame([(i, 1.0, [path]) for i, path in enumerate(paths)], f"feature_id long, k double, geom {LINES.simpleString()}")
+    steps, run, decode, sizes = [], type(layer).mapInArrow, K.rings_column, []
+
+    def noted(pairs, step, *more):
+        steps.append((pairs, step))
+        return run(pairs, step, *more)
+
+    def decoded(pieces):
+        sizes.append(int(K.vertex_counts(pieces).sum()))
+        return decode(pieces)
+
+    monkeypatch.setattr(L, "CHUNK_EDGES", 250)
+    monkeypatch.setattr(type(layer), "mapInArrow", noted)
+    L.cut_by_regions(L.segments(layer, ["feature_id", "k"]), region, TileLattice(-10.0, -10.0, 200.0, 200.0), None, ["feature_id", "k"])
+    pairs, step = steps[-1]
+    monkeypatch.setattr(K, "rings_column", decoded)
+    assert sum(b.num_rows for b in step(pairs.toArrow().combine_chunks().to_batches())) >= 30
+    assert sum(sizes) == 3000 and max(sizes) <= 250
