@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweave.functions import measure as M
-from gridweave.model import OVERLAY_LATTICE, TileLattice, geometry_kind
+from gridweave.functions.projection import transform_xy
+from gridweave.model import OVERLAY_LATTICE, Crs, TileLattice, geometry_kind
 
 #: Bounding box columns, smallest x and y first.
 BOX = ["min_x", "min_y", "max_x", "max_y"]
@@ -26,14 +27,28 @@ def with_box(layer: DataFrame) -> DataFrame:
     return layer.withColumns(dict(zip(BOX, (F.array_min(x), F.array_min(y), F.array_max(x), F.array_max(y)))))
 
 
-def store_layer(layer: DataFrame, path: str, overwrite: bool = True, lattice: TileLattice = OVERLAY_LATTICE) -> DataFrame:
+def gathered(layer: DataFrame, source: Crs, target: Crs, lattice: TileLattice = OVERLAY_LATTICE) -> DataFrame:
+    """The rows of a raw layer brought together by place: by the tile in which each shape's first vertex lies in ``target``.
+
+    To cut the places into ranges Spark reads its input twice. Here that costs one vertex of each shape; after the
+    layer is prepared it would prepare every shape twice.
+    """
+    first = transform_xy(source, target)(F.get(M.vertices(F.col("geom"), geometry_kind(layer)), 0))
+    placed = layer.withColumn("_first", first)
+    placed = placed.withColumns({"_row": lattice.tile_row(F.col("_first.y")), "_col": lattice.tile_col(F.col("_first.x"))})
+    return placed.repartitionByRange("_row", "_col").drop("_first", "_row", "_col")
+
+
+def store_layer(layer: DataFrame, path: str, overwrite: bool = True, lattice: TileLattice = OVERLAY_LATTICE, by_place: bool = False) -> DataFrame:
     """Write a layer ordered by the tile of each feature's middle; returns (usable, count) of what was written.
 
-    ``usable`` is a column of the layer that tells whether a row came with a shape.
+    ``usable`` is a column of the layer that tells whether a row came with a shape. ``by_place`` says that the layer was
+    ``gathered`` before it was prepared, so its rows only need their order within each file.
     """
     boxed = with_box(layer)
     tile = [lattice.tile_row((F.col("min_y") + F.col("max_y")) / 2), lattice.tile_col((F.col("min_x") + F.col("max_x")) / 2)]
-    placed = boxed.withColumns({"_row": tile[0], "_col": tile[1]}).repartitionByRange("usable", "_row", "_col")
+    placed = boxed.withColumns({"_row": tile[0], "_col": tile[1]})
+    placed = placed if by_place else placed.repartitionByRange("usable", "_row", "_col")
     (placed.sortWithinPartitions("usable", "_row", "_col").drop("_row", "_col")
      .write.mode("overwrite" if overwrite else "error").partitionBy("usable").parquet(path))
     return layer.sparkSession.read.parquet(path).groupBy(F.col("usable").cast("boolean").alias("usable")).count()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from collections import defaultdict
 
 import pytest
 
-from gridweave.plans import batch, model_run
+from gridweave.plans import batch, layers, model_run
 from gridweave.plans.layers import ingest
 from gridweave.plans.recipes import recipe_inputs, selected
 from gridweave.sources.layers import stored_layer
@@ -110,3 +111,24 @@ def test_reads_of_an_area_return_all_features_that_meet_it(spark, small, tmp_pat
         if points and min(p["x"] for p in points) <= 900_000 and max(p["x"] for p in points) >= 0 and min(p["y"] for p in points) <= 500_000 and max(p["y"] for p in points) >= -500_000:
             want.add(r["link_fid"])
     assert found == want and want
+
+
+def test_each_shape_is_prepared_once(spark, small, tmp_path, monkeypatch):
+    """Ordering a layer by place does not prepare its shapes a second time."""
+    prepare, notes = layers.ingest_layer, tmp_path / "notes"
+    notes.mkdir()
+    folder = str(notes)
+
+    def counted(layer, *more):
+        def note(batches):
+            for b in batches:
+                with tempfile.NamedTemporaryFile("w", dir=folder, delete=False) as file:
+                    file.write(str(b.num_rows))
+                yield b
+
+        ready = prepare(layer, *more)
+        return ready.mapInArrow(note, ready.schema)
+
+    monkeypatch.setattr(layers, "ingest_layer", counted)
+    report = ingest(Tables(spark, small), ["block_groups"], str(tmp_path / "layers"))
+    assert sum(int(file.read_text()) for file in notes.iterdir()) == report[0][1] > 0
